@@ -44,3 +44,19 @@ def over_parsed_people_lines(name: str) -> str:
         f"FROM ({load('parsed_people_lines')}) p JOIN people_lines l ON p.seq = l.seq"
     )
     return _with_view(load(name), "people_events", body)
+
+
+def parsed_sensor_lines_with_arrival() -> str:
+    """Good sensor lines with their arrival time."""
+    return (
+        f"SELECT p.seq, p.id, p.ts_ms, p.temperature, l.arrival_time "
+        f"FROM ({load('parsed_sensor_lines')}) p JOIN sensor_lines l ON p.seq = l.seq"
+    )
+
+
+def parsed_people_lines_with_arrival() -> str:
+    """Good people lines with their arrival time."""
+    return (
+        f"SELECT p.seq, p.id, p.name, p.score, l.arrival_time "
+        f"FROM ({load('parsed_people_lines')}) p JOIN people_lines l ON p.seq = l.seq"
+    )

@@ -1,5 +1,220 @@
-def _todo(spark, folder):
-    raise NotImplementedError
-checkpoint_resume_job = stream_window_tumbling_max = stream_window_arrival_count = stream_sliding_max_count = _todo
-stream_jump_alert = stream_rise_alert_rearming = stream_rise_alert_latched = stream_wordcount_totals = _todo
-stream_people_count_retract = stream_table_append = stream_running_sum_global = stream_readings_dedup = _todo
+"""Streaming forms of the operators, each backfilled from a table.
+
+Every function takes (spark, folder), streams the named table through the
+job in arrival-order chunks -- stopping and restarting the job from its
+checkpoint between chunks -- and returns the job's final output. The result
+does not depend on where the chunks are cut.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from rivulet.functions.text import epoch_ms, split_words
+from rivulet.operators.aggregates import floor_int
+from rivulet.operators.tables import select_filter
+from rivulet.sources.tables import read_table
+from rivulet.streaming import batches, keyed
+from rivulet.streaming.runner import replay
+
+CHUNKS = 3
+
+
+def _read(spark: SparkSession, base: str, sub: str = "out") -> DataFrame:
+    return spark.read.parquet(f"{base}/{sub}")
+
+
+def _parquet_sink(df: DataFrame, out: str, mode: str = "append"):
+    return df.writeStream.outputMode(mode).format("parquet").option("path", out)
+
+
+def stream_table_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append stream of the people rows with a score above 80."""
+    table = read_table(spark, folder, "people_events")
+    base = replay(
+        spark, table, "seq", lambda s, out: _parquet_sink(select_filter(s), out), "table_append", CHUNKS
+    )
+    return _read(spark, base)
+
+
+def stream_jump_alert(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
+    """Jump alerts with the previous reading kept as keyed state."""
+    table = read_table(spark, folder, "sensor_readings")
+
+    def build(stream: DataFrame, out: str):
+        rows = keyed.with_null_flags(stream.select("seq", "id", "temperature"), "temperature")
+        alerts = keyed.apply_keyed(rows, ["id"], keyed.jump_step(threshold), keyed.JUMP_OUTPUT, keyed.JUMP_STATE)
+        return _parquet_sink(alerts, out)
+
+    return _read(spark, replay(spark, table, "seq", build, "stream_jump_alert", CHUNKS))
+
+
+def _stream_rise(spark: SparkSession, folder: str, delay_ms: int, rearm: bool, name: str) -> DataFrame:
+    table = read_table(spark, folder, "sensor_readings")
+
+    def build(stream: DataFrame, out: str):
+        rows = keyed.with_null_flags(
+            stream.select("seq", "id", "ts_ms", "temperature", "arrival_time"), "temperature"
+        ).withColumn("ts_null", F.col("ts_ms").isNull())
+        rows = rows.withWatermark("arrival_time", "0 seconds")
+        alerts = keyed.apply_keyed(
+            rows, ["id"], keyed.rise_step(delay_ms, rearm), keyed.RISE_OUTPUT, keyed.RISE_STATE,
+            GroupStateTimeout.EventTimeTimeout,
+        )
+        return _parquet_sink(alerts, out)
+
+    base = replay(spark, table, "seq", build, name, CHUNKS, close_with_time="arrival_time")
+    return _read(spark, base)
+
+
+def stream_rise_alert_latched(spark: SparkSession, folder: str, delay_ms: int = 1000) -> DataFrame:
+    """Latched rise alerts with per-key timers; silent keys fire at end of input."""
+    return _stream_rise(spark, folder, delay_ms, False, "stream_rise_latched")
+
+
+def stream_rise_alert_rearming(spark: SparkSession, folder: str, delay_ms: int = 5000) -> DataFrame:
+    """Re-arming rise alerts with per-key timers; silent keys fire at end of input."""
+    return _stream_rise(spark, folder, delay_ms, True, "stream_rise_rearming")
+
+
+def _keyed_running_sum(spark: SparkSession, folder: str, name: str, chunks: int) -> DataFrame:
+    table = read_table(spark, folder, "people_events")
+
+    def build(stream: DataFrame, out: str):
+        rows = keyed.with_null_flags(stream.select("seq", "id", "name", "score"), "score")
+        sums = keyed.apply_keyed(rows, ["id"], keyed.running_sum_step, keyed.SUM_OUTPUT, keyed.SUM_STATE)
+        return _parquet_sink(sums, out)
+
+    return _read(spark, replay(spark, table, "seq", build, name, chunks))
+
+
+def checkpoint_resume_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed running score sum run as an incremental job over several stops and restarts."""
+    return _keyed_running_sum(spark, folder, "checkpoint_resume", CHUNKS)
+
+
+def stream_people_count_retract(spark: SparkSession, folder: str) -> DataFrame:
+    """Retract changelog of the per-id count of people rows above 80, as a stream."""
+    table = read_table(spark, folder, "people_events")
+
+    def build(stream: DataFrame, out: str):
+        kept = select_filter(stream).select("seq", "id")
+        changes = keyed.apply_keyed(kept, ["id"], keyed.retract_count_step, keyed.RETRACT_OUTPUT, keyed.COUNT_STATE)
+        return _parquet_sink(changes, out)
+
+    return _read(spark, replay(spark, table, "seq", build, "stream_count_retract", CHUNKS))
+
+
+def stream_readings_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """First arrival of each reading, with the seen readings kept as keyed state."""
+    table = read_table(spark, folder, "sensor_readings")
+    cols = ["seq", "id", "ts_ms", "temperature", "arrival_time"]
+    output = "seq long, id string, ts_ms long, temperature double, arrival_time timestamp"
+
+    def build(stream: DataFrame, out: str):
+        firsts = keyed.apply_keyed(
+            stream.select(*cols), ["id", "ts_ms", "temperature"], keyed.first_arrival_step(cols),
+            output, keyed.DEDUP_STATE,
+        )
+        return _parquet_sink(firsts, out)
+
+    return _read(spark, replay(spark, table, "seq", build, "stream_dedup", CHUNKS))
+
+
+def stream_sliding_max_count(
+    spark: SparkSession, folder: str, size_ms: int = 5000, slide_ms: int = 3000
+) -> DataFrame:
+    """Running count per sensor chained into sliding-window maxima.
+
+    Each micro-batch emits, per sensor, the largest running count per window
+    among its rows; the output is the maximum of those partial maxima.
+    """
+    table = read_table(spark, folder, "sensor_readings")
+
+    def build(stream: DataFrame, out: str):
+        rows = stream.select("seq", "id", epoch_ms(F.col("arrival_time")).alias("t"))
+        partial = keyed.apply_keyed(
+            rows, ["id"], keyed.sliding_count_step(size_ms, slide_ms), keyed.SLIDING_OUTPUT, keyed.COUNT_STATE
+        )
+        return _parquet_sink(partial, out)
+
+    partials = _read(spark, replay(spark, table, "seq", build, "stream_sliding_max", CHUNKS))
+    return partials.groupBy("id", "window_start_ms", "window_end_ms").agg(F.max("max_count").alias("max_count"))
+
+
+def stream_window_arrival_count(spark: SparkSession, folder: str, size_ms: int = 5000) -> DataFrame:
+    """Readings per sensor per arrival-time window, each window appended once closed."""
+    table = read_table(spark, folder, "sensor_readings")
+
+    def build(stream: DataFrame, out: str):
+        counted = (
+            stream.withWatermark("arrival_time", "1 second")
+            .groupBy("id", F.window("arrival_time", f"{size_ms} milliseconds"))
+            .agg(F.count(F.lit(1)).alias("cnt"))
+            .select(
+                "id",
+                F.unix_millis(F.col("window.start")).alias("window_start_ms"),
+                F.unix_millis(F.col("window.end")).alias("window_end_ms"),
+                "cnt",
+            )
+        )
+        return _parquet_sink(counted, out)
+
+    base = replay(spark, table, "seq", build, "stream_arrival_count", CHUNKS, close_with_time="arrival_time")
+    # The end-of-input record's own window has no key. Dropping it inside the
+    # stream would let the optimizer push the filter into the scan, and the
+    # record would never move the watermark.
+    return _read(spark, base).where(F.col("id").isNotNull())
+
+
+def stream_window_tumbling_max(
+    spark: SparkSession, folder: str, size_ms: int = 8000, bound_ms: int = 1000
+) -> DataFrame:
+    """Window maximum under a per-row watermark, closed windows appended once."""
+    table = read_table(spark, folder, "sensor_readings")
+    holder: dict[str, str] = {}
+
+    def build(stream: DataFrame, out: str):
+        state = out.rsplit("/", 1)[0] + "/state"
+        holder["out"] = out
+        step = batches.watermark_window_batches(out, state, size_ms=size_ms, bound_ms=bound_ms)
+        return stream.writeStream.foreachBatch(step)
+
+    replay(spark, table, "seq", build, "stream_window_max", CHUNKS, close_with_time="arrival_time")
+    return spark.read.parquet(holder["out"]).drop("batch")
+
+
+def stream_running_sum_global(spark: SparkSession, folder: str) -> DataFrame:
+    """Running sum of the rounded-down score over the whole stream, across restarts."""
+    table = read_table(spark, folder, "people_events")
+    holder: dict[str, str] = {}
+
+    def build(stream: DataFrame, out: str):
+        holder["out"] = out
+        state = out.rsplit("/", 1)[0] + "/state"
+        rows = stream.select("seq", floor_int(F.col("score")).alias("b"))
+        return rows.writeStream.foreachBatch(batches.running_total_batches(out, state))
+
+    replay(spark, table, "seq", build, "stream_running_sum", CHUNKS)
+    return spark.read.parquet(holder["out"]).drop("batch")
+
+
+def stream_wordcount_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Word totals kept in the state store; each micro-batch writes the words it changed."""
+    table = read_table(spark, folder, "text_lines")
+    holder: dict[str, str] = {}
+
+    def build(stream: DataFrame, out: str):
+        holder["out"] = out
+        counts = (
+            stream.select(F.explode(split_words(F.col("value"))).alias("word"))
+            .groupBy("word")
+            .agg(F.count(F.lit(1)).alias("cnt"))
+        )
+        return counts.writeStream.outputMode("update").foreachBatch(batches.update_batches(out))
+
+    replay(spark, table, "line_id", build, "stream_wordcount", CHUNKS)
+    updates = spark.read.parquet(holder["out"])
+    return updates.groupBy("word").agg(F.max_by("cnt", "batch").alias("cnt"))
