@@ -61,23 +61,13 @@ def text_or_null(col: Column) -> Column:
 
 
 def jvm_string_hash(col: Column) -> Column:
-    """The 32-bit ``String.hashCode`` of ``col``: h = 31 * h + c over UTF-16 units.
+    """The 32-bit ``String.hashCode`` of ``col`` (h = 31 * h + c over UTF-16 units).
 
-    The string is encoded as UTF-16BE, read four hex digits per code unit, and
-    folded with ``aggregate``; the result is signed, as on the JVM.
+    Spark's ``reflect`` hands the value to ``java.util.Objects.hashCode`` as a
+    JVM string, so this is the platform's own hash, computed JVM-side.
+    A null value hashes to 0.
     """
-    hexed = F.hex(F.encode(col, "UTF-16BE"))
-    units = F.length(hexed) / 4
-    idx = F.sequence(F.lit(0), (units - 1).cast("int"))
-    folded = F.aggregate(
-        F.when(units > 0, idx).otherwise(F.array().cast("array<int>")),
-        F.lit(0).cast("long"),
-        lambda h, i: F.pmod(
-            h * 31 + F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("long"),
-            F.lit(1 << 32),
-        ),
-    )
-    return F.when(folded >= F.lit(1 << 31), folded - F.lit(1 << 32)).otherwise(folded).cast("int")
+    return F.call_function("reflect", F.lit("java.util.Objects"), F.lit("hashCode"), col).cast("int")
 
 
 def split_words(col: Column) -> Column:

@@ -140,3 +140,34 @@ def update_batches(out: str):
         _write_batch(batch, out, batch_id)
 
     return process
+
+
+def first_arrivals(stream: DataFrame, identity: list[str], order: str = "seq") -> DataFrame:
+    """Streaming aggregate keeping each identity's first arrival (smallest ``order``).
+
+    ``current_timestamp()`` is fixed per micro-batch, so ``since`` is the batch
+    that first touched the identity and ``touched`` the latest one. The state
+    store holds one row per identity, JVM-side, and the aggregate is partial
+    on every task, so a reading delivered many times is reduced before the
+    shuffle.
+    """
+    cols = stream.columns
+    rest = [c for c in cols if c != order]
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*identity).agg(
+        F.min(F.struct(order, *rest)).alias("first"),
+        F.min("_batch_time").alias("since"),
+        F.max("_batch_time").alias("touched"),
+    ).select(*[F.col(f"first.{c}").alias(c) for c in cols], "since", "touched")
+
+
+def new_first_arrivals(out: str):
+    """foreachBatch step for ``first_arrivals`` in update mode: write the
+    identities this batch saw for the first time; copies seen later are not
+    written again."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.where(F.col("since") == F.col("touched")).drop("since", "touched")
+        _write_batch(fresh, out, batch_id)
+
+    return process

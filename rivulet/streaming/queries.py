@@ -108,19 +108,17 @@ def stream_people_count_retract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_readings_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """First arrival of each reading, with the seen readings kept as keyed state."""
+    """First arrival of each reading, with the seen readings kept in the state store."""
     table = read_table(spark, folder, "sensor_readings")
-    cols = ["seq", "id", "ts_ms", "temperature", "arrival_time"]
-    output = "seq long, id string, ts_ms long, temperature double, arrival_time timestamp"
+    holder: dict[str, str] = {}
 
     def build(stream: DataFrame, out: str):
-        firsts = keyed.apply_keyed(
-            stream.select(*cols), ["id", "ts_ms", "temperature"], keyed.first_arrival_step(cols),
-            output, keyed.DEDUP_STATE,
-        )
-        return _parquet_sink(firsts, out)
+        holder["out"] = out
+        firsts = batches.first_arrivals(stream, ["id", "ts_ms", "temperature"], "seq")
+        return firsts.writeStream.outputMode("update").foreachBatch(batches.new_first_arrivals(out))
 
-    return _read(spark, replay(spark, table, "seq", build, "stream_dedup", CHUNKS))
+    replay(spark, table, "seq", build, "stream_dedup", CHUNKS)
+    return spark.read.parquet(holder["out"]).drop("batch")
 
 
 def stream_sliding_max_count(
