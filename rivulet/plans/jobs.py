@@ -43,13 +43,13 @@ def _sensor_feed(spark: SparkSession, src: str, folder: str, trim_ts: bool = Tru
     return parsed.good
 
 
-def sensor_window_max_job(spark: SparkSession, src: str) -> DataFrame:
+def sensor_window_max_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Sensor feed -> maximum per sensor per 8 s event-time window, 1 s out-of-order bound.
 
     The time field is read untrimmed. Rows whose window closed before they
     arrived are dropped; at the end of input every window is emitted.
     """
-    folder = run_folder(spark, "sensor_window_max")
+    folder = out or run_folder(spark, "sensor_window_max")
     good = _sensor_feed(spark, src, folder, trim_ts=False)
     result = windows.watermarked_window_max(good, "id", "seq", "ts_ms", "temperature", 8000, 1000)
     out = _finish(spark, result, folder)
@@ -57,21 +57,21 @@ def sensor_window_max_job(spark: SparkSession, src: str) -> DataFrame:
     return out
 
 
-def sensor_arrival_window_max_job(spark: SparkSession, src: str) -> DataFrame:
+def sensor_arrival_window_max_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Sensor feed stamped with arrival time -> maximum per sensor per 10 s window.
 
     Arrival times never decrease along the feed, so no row is late.
     """
-    folder = run_folder(spark, "sensor_arrival_window_max")
+    folder = out or run_folder(spark, "sensor_arrival_window_max")
     good = _sensor_feed(spark, src, folder).withColumn("t", epoch_ms(F.col("arrival_time")))
     out = _finish(spark, windows.window_max(good, "id", "t", "temperature", 10000), folder)
     text.write_labelled(out, f"{folder}/labelled", "window")
     return out
 
 
-def char_window_count_job(spark: SparkSession, src: str) -> DataFrame:
+def char_window_count_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Every character of every line counted per 5 s arrival-time window."""
-    folder = run_folder(spark, "char_window_count")
+    folder = out or run_folder(spark, "char_window_count")
     lines = read_table(spark, src, "sensor_lines")
     chars = lines.select(
         F.explode(F.regexp_extract_all(F.col("value"), F.lit("(?s)."), 0)).alias("ch"),
@@ -82,9 +82,9 @@ def char_window_count_job(spark: SparkSession, src: str) -> DataFrame:
     return out
 
 
-def line_count_sliding_max_job(spark: SparkSession, src: str) -> DataFrame:
+def line_count_sliding_max_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Running count per distinct line, then its maximum per 5 s window sliding by 3 s."""
-    folder = run_folder(spark, "line_count_sliding_max")
+    folder = out or run_folder(spark, "line_count_sliding_max")
     lines = read_table(spark, src, "sensor_lines").select(
         "seq", "value", epoch_ms(F.col("arrival_time")).alias("t")
     )
@@ -101,17 +101,18 @@ def line_count_sliding_max_job(spark: SparkSession, src: str) -> DataFrame:
     return out
 
 
-def jump_alert_job(spark: SparkSession, src: str) -> DataFrame:
+def jump_alert_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Sensor feed -> alert when a reading differs from the previous by more than 10."""
-    folder = run_folder(spark, "jump_alert")
+    folder = out or run_folder(spark, "jump_alert")
     good = _sensor_feed(spark, src, folder)
     out = _finish(spark, alerts.jump_alert(good), folder)
     text.write_labelled(out, f"{folder}/labelled", "alert")
     return out
 
 
-def _rise_job(spark: SparkSession, src: str, name: str, delay_ms: int, rearm: bool) -> DataFrame:
-    folder = run_folder(spark, name)
+def _rise_job(spark: SparkSession, src: str, name: str, delay_ms: int, rearm: bool,
+              out: str | None = None) -> DataFrame:
+    folder = out or run_folder(spark, name)
     good = _sensor_feed(spark, src, folder)
     out = _finish(spark, alerts.rise_alert(good, delay_ms, rearm), folder)
     message = F.concat(F.lit("FBI-WARNING "), F.col("id"), F.col("alert_ms").cast("string"),
@@ -120,19 +121,19 @@ def _rise_job(spark: SparkSession, src: str, name: str, delay_ms: int, rearm: bo
     return out
 
 
-def rise_alert_latched_job(spark: SparkSession, src: str) -> DataFrame:
+def rise_alert_latched_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Sensor feed -> alert after a rise with no fall for 1 s; silent until the next fall."""
-    return _rise_job(spark, src, "rise_alert_latched", 1000, rearm=False)
+    return _rise_job(spark, src, "rise_alert_latched", 1000, rearm=False, out=out)
 
 
-def rise_alert_rearming_job(spark: SparkSession, src: str) -> DataFrame:
+def rise_alert_rearming_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Sensor feed -> alert after each rise with no fall for 5 s; each alert re-arms."""
-    return _rise_job(spark, src, "rise_alert_rearming", 5000, rearm=True)
+    return _rise_job(spark, src, "rise_alert_rearming", 5000, rearm=True, out=out)
 
 
-def cold_side_output_job(spark: SparkSession, src: str) -> DataFrame:
+def cold_side_output_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Sensor feed -> main output of warm readings and side output of cold ones."""
-    folder = run_folder(spark, "cold_side_output")
+    folder = out or run_folder(spark, "cold_side_output")
     good = _sensor_feed(spark, src, folder)
     routed = routing.route_by_threshold(good, "temperature", 30.0)
     out = _finish(spark, routed.select("seq", "route", "id", "ts_ms", "temperature"), folder)
@@ -144,28 +145,28 @@ def cold_side_output_job(spark: SparkSession, src: str) -> DataFrame:
     return out
 
 
-def socket_wordcount_job(spark: SparkSession, src: str) -> DataFrame:
+def socket_wordcount_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Text lines -> every word with its count so far (empty tokens dropped)."""
-    folder = run_folder(spark, "socket_wordcount")
+    folder = out or run_folder(spark, "socket_wordcount")
     result = wordcount.running_wordcount(read_table(spark, src, "text_lines"))
     out = _finish(spark, result, folder)
     text.write_labelled(out.select("word", "count"), f"{folder}/labelled", "word")
     return out
 
 
-def file_wordcount_csv_job(spark: SparkSession, src: str) -> DataFrame:
+def file_wordcount_csv_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Text files -> every token of the non-empty lines with its running count, as CSV."""
-    folder = run_folder(spark, "file_wordcount_csv")
+    folder = out or run_folder(spark, "file_wordcount_csv")
     result = wordcount.running_wordcount(read_table(spark, src, "text_lines"), keep_inner_empty=True)
     out = _finish(spark, result, folder)
     text.write_csv(out.select("word", "count"), f"{folder}/csv")
     return out
 
 
-def table_sql_job(spark: SparkSession, src: str) -> DataFrame:
+def table_sql_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """People feed as a table: append output of scores above 80 and a retract
     changelog of the count per id."""
-    folder = run_folder(spark, "table_sql")
+    folder = out or run_folder(spark, "table_sql")
     parsed = parse_people_lines(read_table(spark, src, "people_lines"))
     parsed.bad.write.mode("overwrite").parquet(f"{folder}/quarantine")
     kept = tables.select_filter(parsed.good)
@@ -177,9 +178,9 @@ def table_sql_job(spark: SparkSession, src: str) -> DataFrame:
     return out
 
 
-def split_select_job(spark: SparkSession, src: str) -> DataFrame:
+def split_select_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """People stream labelled high or low by id, both routes selected and printed."""
-    folder = run_folder(spark, "split_select")
+    folder = out or run_folder(spark, "split_select")
     people = read_table(spark, src, "people_events")
     labelled = routing.label_routes(
         people, {"high": F.col("id") > F.lit(8), "low": ~(F.col("id") > F.lit(8))}
@@ -192,42 +193,42 @@ def split_select_job(spark: SparkSession, src: str) -> DataFrame:
     return out
 
 
-def connect_comap_job(spark: SparkSession, src: str) -> DataFrame:
+def connect_comap_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """A number stream and a text stream merged into one output, each side mapped."""
     from rivulet.plans.people import connect_comap
 
-    folder = run_folder(spark, "connect_comap")
+    folder = out or run_folder(spark, "connect_comap")
     out = _finish(spark, connect_comap(spark, src), folder)
     text.write_labelled(out, f"{folder}/labelled", "connected")
     return out
 
 
-def keyed_running_sum_job(spark: SparkSession, src: str) -> DataFrame:
+def keyed_running_sum_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """People stream keyed by id -> running score sum per record."""
-    folder = run_folder(spark, "keyed_running_sum")
+    folder = out or run_folder(spark, "keyed_running_sum")
     out = _finish(spark, aggregates.keyed_running_sum(read_table(spark, src, "people_events")), folder)
     text.write_labelled(out.select("id", "name", "score_sum"), f"{folder}/labelled", "sum",
                         name="People")
     return out
 
 
-def filter_function_job(spark: SparkSession, src: str) -> DataFrame:
+def filter_function_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Integer records (people ids) kept by a user predicate: greater than five."""
     from rivulet.plans.people import filter_function
 
-    folder = run_folder(spark, "filter_function")
+    folder = out or run_folder(spark, "filter_function")
     out = _finish(spark, filter_function(spark, src), folder)
     text.write_labelled(out.select("id"), f"{folder}/labelled", "kept")
     return out
 
 
-def repartition_layout_job(spark: SparkSession, src: str, n: int = 8) -> DataFrame:
+def repartition_layout_job(spark: SparkSession, src: str, n: int = 8, out: str | None = None) -> DataFrame:
     """The raw line stream under four layouts: round robin, neighbour rescale,
     seeded random shuffle and the JVM string hash of the line.
 
     Output: ``layout, seq, part`` for every line under every layout.
     """
-    folder = run_folder(spark, "repartition_layout")
+    folder = out or run_folder(spark, "repartition_layout")
     lines = read_table(spark, src, "sensor_lines").select("seq", "value")
     layouts = {
         "rebalance": partitioning.rebalance(lines, n),
@@ -242,14 +243,14 @@ def repartition_layout_job(spark: SparkSession, src: str, n: int = 8) -> DataFra
     return _finish(spark, result, folder)
 
 
-def kafka_relay_job(spark: SparkSession, src: str) -> DataFrame:
+def kafka_relay_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """Sensor topic -> every record once to the sink topic, event time from field two.
 
     Without a broker the published records go to a Parquet topic archive; the
     source partition and offset travel in record headers so that readers can
     drop a record delivered twice.
     """
-    folder = run_folder(spark, "kafka_relay")
+    folder = out or run_folder(spark, "kafka_relay")
     frame = topic_plans.relay_frame(topic_plans.archive(spark, src))
     frame.bad.write.mode("overwrite").parquet(f"{folder}/quarantine")
     out = _finish(spark, frame.good, folder)
@@ -260,9 +261,9 @@ def kafka_relay_job(spark: SparkSession, src: str) -> DataFrame:
     return out
 
 
-def kafka_consume_job(spark: SparkSession, src: str, topic: str = "sensor-source") -> DataFrame:
+def kafka_consume_job(spark: SparkSession, src: str, topic: str = "sensor-source", out: str | None = None) -> DataFrame:
     """One topic from the earliest offsets -> each record's value as text, once."""
-    folder = run_folder(spark, "kafka_consume")
+    folder = out or run_folder(spark, "kafka_consume")
     recs = topic_source.decoded(topic_source.topic_records(topic_plans.archive(spark, src), topic))
     out = _finish(spark, recs.select("topic", "partition", "offset", "timestamp", "value_text"), folder)
     text.write_labelled(out.select("value_text"), f"{folder}/labelled", "record")
@@ -278,18 +279,18 @@ def people_text(df: DataFrame) -> DataFrame:
     return df.select("seq", value.alias("value"))
 
 
-def kafka_people_sink_job(spark: SparkSession, src: str, topic: str = "console-topic") -> DataFrame:
+def kafka_people_sink_job(spark: SparkSession, src: str, topic: str = "console-topic", out: str | None = None) -> DataFrame:
     """People stream rendered as text and published, unkeyed, to a topic."""
-    folder = run_folder(spark, "kafka_people_sink")
+    folder = out or run_folder(spark, "kafka_people_sink")
     rendered = people_text(read_table(spark, src, "people_events"))
     out = _finish(spark, rendered.select("seq", F.lit(topic).alias("topic"), "value"), folder)
     topic_sink.publish(topic_sink.outgoing(out, topic), archive=f"{folder}/{topic}")
     return out
 
 
-def jdbc_upsert_job(spark: SparkSession, src: str, jdbc_url: str | None = None) -> DataFrame:
+def jdbc_upsert_job(spark: SparkSession, src: str, jdbc_url: str | None = None, out: str | None = None) -> DataFrame:
     """People stream upserted into the keyed people table (name-only updates)."""
-    folder = run_folder(spark, "jdbc_upsert")
+    folder = out or run_folder(spark, "jdbc_upsert")
     final = upsert.upsert_name(read_table(spark, src, "people_store"), read_table(spark, src, "people_events"))
     out = _finish(spark, final, folder)
     keyed.write_table(out, path=None if jdbc_url else f"{folder}/people", jdbc_url=jdbc_url)
@@ -302,9 +303,9 @@ def redis_hash_of_people(people: DataFrame) -> DataFrame:
     return upsert.last_write_hash(people, "HASH_NAME", F.col("id").cast("string"), value)
 
 
-def redis_people_sink_job(spark: SparkSession, src: str) -> DataFrame:
+def redis_people_sink_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """People stream written into the hash ``HASH_NAME``; the last write per id wins."""
-    folder = run_folder(spark, "redis_people_sink")
+    folder = out or run_folder(spark, "redis_people_sink")
     out = _finish(spark, redis_hash_of_people(read_table(spark, src, "people_events")), folder)
     keyed.write_hash(out, path=f"{folder}/hash")
     return out
@@ -316,13 +317,13 @@ def peoples_hash(people: DataFrame) -> DataFrame:
     return upsert.last_write_hash(people, "peoples", field, double_text(F.col("score")))
 
 
-def jdbc_redis_fanout_job(spark: SparkSession, src: str) -> DataFrame:
+def jdbc_redis_fanout_job(spark: SparkSession, src: str, out: str | None = None) -> DataFrame:
     """One people stream into the keyed table and the ``peoples`` hash.
 
     The input is read once and kept for both writes; the two targets share no
     transaction, and each is written whole, so a replay leaves both unchanged.
     """
-    folder = run_folder(spark, "jdbc_redis_fanout")
+    folder = out or run_folder(spark, "jdbc_redis_fanout")
     people = read_table(spark, src, "people_events").select("seq", "id", "name", "score")
     people.write.mode("overwrite").parquet(f"{folder}/input")
     shared = spark.read.parquet(f"{folder}/input")

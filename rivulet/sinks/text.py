@@ -29,6 +29,16 @@ def write_labelled(df: DataFrame, path: str, label: str, columns: Sequence[str]
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
-    """Write rows as headerless CSV lines; ``single_file`` funnels them through one writer."""
+    """Write rows as headerless CSV lines; ``single_file`` funnels them through one writer.
+
+    Values are written unchanged: Spark's CSV writer trims white space around
+    values unless told not to, and tokens may begin or end with a tab.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", "false").csv(path)
+    (
+        out.write.mode(mode)
+        .option("header", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
