@@ -114,3 +114,8 @@ def union_all(spark: SparkSession, folder: str) -> DataFrame:
         },
         cols,
     )
+
+
+def kafka_sensor_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor-topic records that cannot be read as a reading: null values and bad lines."""
+    return sensor_records(archive(spark, folder)).bad.select("partition", "offset", "timestamp", "value_text")
