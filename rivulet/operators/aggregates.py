@@ -51,7 +51,7 @@ def global_running_sum(
     order: str = "seq",
     value: Column | None = None,
     out: str = "running_sum",
-    block_span: int = DEFAULT_BLOCK_SPAN,
+    block_span: int | None = None,
 ) -> DataFrame:
     """Running sum over the whole table in ``order``, one row per input row.
 

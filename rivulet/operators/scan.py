@@ -29,6 +29,11 @@ from pyspark.sql import functions as F
 # small enough that one block of one key fits a task.
 DEFAULT_BLOCK_SPAN = 1 << 24
 
+# Width used when the whole table is one group. Its carry table has one row
+# per block however many keys there are, so blocks can be finer, and they are
+# what gives the scan its parallelism.
+GLOBAL_BLOCK_SPAN = 1 << 20
+
 _BLK = "_scan_block"
 
 _RUNNING = ("sum", "count", "max", "min")
@@ -72,7 +77,7 @@ def keyed_scan(
     previous: dict[str, Column] | None = None,
     first: dict[str, Column] | None = None,
     exclusive: Sequence[str] = (),
-    block_span: int = DEFAULT_BLOCK_SPAN,
+    block_span: int | None = None,
 ) -> DataFrame:
     """Add ordered per-key columns to ``df``.
 
@@ -84,16 +89,22 @@ def keyed_scan(
               ``expr`` over the key's rows up to this row. Null handling is
               Spark's: nulls are skipped, a sum of nothing is null.
     exclusive names from ``running`` that should cover earlier rows only.
+    block_span width of a block of the first order column; by default
+              ``DEFAULT_BLOCK_SPAN`` with keys and ``GLOBAL_BLOCK_SPAN`` without.
     previous  name -> expr: ``expr`` on the key's previous row (null on the
               first row); ``_has_prev_<name>`` tells the two nulls apart.
     first     name -> expr: ``expr`` on the key's first row, null included.
     """
+    if block_span is None:
+        block_span = DEFAULT_BLOCK_SPAN if keys else GLOBAL_BLOCK_SPAN
     running = dict(running or {})
     previous = dict(previous or {})
     first = dict(first or {})
     keys = list(keys)
     order = list(order)
-    ordering = F.struct(*[F.col(c) for c in order])
+    # A single order column is used as is, which keeps max_by/min_by in a hash
+    # aggregate; several are compared as a struct.
+    ordering = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
 
     data = df.withColumn(_BLK, _block_of(F.col(order[0]), block_span))
     part = [*keys, _BLK]

@@ -100,7 +100,7 @@ def with_lateness(
     time_ms: str,
     size_ms: int,
     bound_ms: int,
-    block_span: int = DEFAULT_BLOCK_SPAN,
+    block_span: int | None = None,
 ) -> DataFrame:
     """Flag rows that arrive after their window closed.
 
@@ -134,7 +134,7 @@ def late_drop_window_max(
     value: str,
     size_ms: int,
     bound_ms: int,
-    block_span: int = DEFAULT_BLOCK_SPAN,
+    block_span: int | None = None,
 ) -> DataFrame:
     """Window maximum with late rows dropped, and counts of what happened.
 
@@ -162,7 +162,7 @@ def watermarked_window_max(
     value: str,
     size_ms: int,
     bound_ms: int,
-    block_span: int = DEFAULT_BLOCK_SPAN,
+    block_span: int | None = None,
 ) -> DataFrame:
     """Window maximum over the rows a bounded-out-of-order watermark keeps."""
     rows = df.where(F.col(time_ms).isNotNull() & F.col(value).isNotNull()).select(

@@ -64,11 +64,19 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 60
         query.stop()
 
 
+def _run_all(built, checkpoint: str) -> None:
+    if isinstance(built, dict):
+        for name, writer in built.items():
+            run_available(writer, f"{checkpoint}/{name}")
+    else:
+        run_available(built, checkpoint)
+
+
 def replay(
     spark: SparkSession,
     table: DataFrame,
     order: str,
-    build: Callable[[DataFrame, str], DataStreamWriter],
+    build: Callable[[DataFrame, str], DataStreamWriter | dict[str, DataStreamWriter]],
     name: str,
     chunks: int = 3,
     close_with_time: str | None = None,
@@ -76,8 +84,9 @@ def replay(
 ) -> str:
     """Backfill a streaming job from ``table`` in ``chunks`` arrival-order ranges.
 
-    ``build(stream, out)`` turns the source stream into an unstarted writer
-    whose output goes below ``out``. With ``close_with_time`` an end-of-input
+    ``build(stream, out)`` turns the source stream into an unstarted writer,
+    or a dict of named writers (each its own query and checkpoint), whose
+    output goes below ``out``. With ``close_with_time`` an end-of-input
     record is fed last. Returns the run folder; the output is in ``<run>/out``.
     """
     base = folder or run_folder(spark, name)
@@ -88,7 +97,7 @@ def replay(
     for piece in pieces:
         piece.write.mode("append").parquet(src)
         stream = spark.readStream.schema(schema).parquet(src)
-        run_available(build(stream, out), ck)
+        _run_all(build(stream, out), ck)
     if close_with_time:
         # The first record moves the watermark; a micro-batch acts only on a
         # watermark set by an earlier batch of the same run, so a second
@@ -98,5 +107,5 @@ def replay(
         later = END_OF_INPUT + timedelta(days=1)
         end_of_input(table, close_with_time, later).write.mode("append").parquet(src)
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-        run_available(build(stream, out), ck)
+        _run_all(build(stream, out), ck)
     return base
