@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.scan import DEFAULT_BLOCK_SPAN, keyed_scan
@@ -109,6 +109,73 @@ def _walk_runs(delay_ms: int, rearm: bool):
     return walk
 
 
+def _not_nan(*cols):
+    cond = None
+    for c in cols:
+        part = ~F.isnan(c)
+        cond = part if cond is None else cond & part
+    return cond
+
+
+def clock_prev_and_run(rows: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Add ``now``, ``prev`` and ``run`` to rows of ``id, seq, t, v`` in one pass.
+
+    ``now`` is the key's largest ``t`` so far, ``prev`` the previous ``v``
+    (0.0 before the first), and ``run`` the number of falls (``v < prev``)
+    before the row. One window per (key, block of seq) computes the local
+    values; a table with one row per (key, block) carries the clock, the last
+    value and the fall count from earlier blocks -- the first row of a block
+    falls or not against the previous block's last value -- and is joined
+    back on (key, block), the partitioning the window already has.
+    """
+    # Never null, so the join infers no extra filter on one branch and the
+    # window's shuffle is computed once and reused by the block table.
+    blk = F.coalesce(F.floor(F.col("seq") / F.lit(block_span)).cast("long"), F.lit(-1))
+    data = rows.withColumn("_blk", blk)
+    w = Window.partitionBy("id", "_blk").orderBy("seq")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    local_prev = F.lag("v", 1).over(w)
+    data = data.withColumns(
+        {"_now": F.max("t").over(upto), "_lp": local_prev, "_first": F.row_number().over(w) == 1}
+    )
+    local_fall = F.when(
+        ~F.col("_first") & (F.col("v") < F.col("_lp")) & _not_nan(F.col("v"), F.col("_lp")), 1
+    ).otherwise(0)
+    data = data.withColumn("_lf", local_fall)
+    data = data.withColumn("_lf_before", F.coalesce(F.sum("_lf").over(before), F.lit(0)))
+
+    blocks = data.groupBy("id", "_blk").agg(
+        F.max("t").alias("_bt"),
+        F.min_by("v", "seq").alias("_bfirst"),
+        F.max_by("v", "seq").alias("_blast"),
+        F.sum("_lf").alias("_binner"),
+    )
+    wb = Window.partitionBy("id").orderBy("_blk")
+    earlier = wb.rowsBetween(Window.unboundedPreceding, -1)
+    first_prev = F.coalesce(F.lag("_blast", 1).over(wb), F.lit(0.0))
+    carry = blocks.select(
+        "id", "_blk", "_bt", "_bfirst", "_binner",
+        F.max("_bt").over(earlier).alias("_cnow"),
+        first_prev.alias("_fprev"),
+    )
+    first_fall = F.when((F.col("_bfirst") < F.col("_fprev")) & _not_nan(F.col("_bfirst"), F.col("_fprev")), 1).otherwise(0)
+    carry = carry.withColumn("_ffall", first_fall)
+    carry = carry.withColumn(
+        "_cfalls", F.coalesce(F.sum(F.col("_binner") + F.col("_ffall")).over(earlier), F.lit(0))
+    ).select("id", "_blk", "_cnow", "_fprev", "_ffall", "_cfalls")
+
+    out = data.join(carry, on=["id", "_blk"], how="inner")
+    first = F.col("_first")
+    return out.select(
+        "id", "seq", "t", "v",
+        F.greatest(F.col("_cnow"), F.col("_now")).alias("now"),
+        F.when(first, F.col("_fprev")).otherwise(F.col("_lp")).alias("prev"),
+        (F.col("_cfalls") + F.when(first, F.lit(0)).otherwise(F.col("_ffall") + F.col("_lf_before")))
+        .cast("long").alias("run"),
+    )
+
+
 def rise_alert(
     df: DataFrame,
     delay_ms: int,
@@ -128,33 +195,13 @@ def rise_alert(
 
     Every fall (a value below the previous one) clears the timer, so a key's
     rows split into runs that each start with no timer. The clock, previous
-    value and run number come from scans; runs are hashed over tasks and
-    each task walks its runs in order in one pass.
+    value and run number come from one blocked scan; runs are hashed over
+    tasks and each task walks its runs in order in one pass.
     """
     rows = df.where(F.col(time_ms).isNotNull() & F.col(value).isNotNull()).select(
         F.col(key).alias("id"), F.col(order).alias("seq"), F.col(time_ms).alias("t"), F.col(value).alias("v")
     )
-    scanned = keyed_scan(
-        rows,
-        ["id"],
-        ["seq"],
-        running={"now": ("max", F.col("t"))},
-        previous={"_p": F.col("v")},
-        block_span=block_span,
-    )
-    # The previous value is missing only on a key's first row; NaN stays NaN.
-    scanned = scanned.withColumn(
-        "prev", F.when(F.col("_has_prev__p"), F.col("_p")).otherwise(F.lit(0.0))
-    )
-    fall = (F.col("v") < F.col("prev")) & ~F.isnan(F.col("v")) & ~F.isnan(F.col("prev"))
-    runs = keyed_scan(
-        scanned.withColumn("_fall", fall.cast("int")),
-        ["id"],
-        ["seq"],
-        running={"run": ("sum", F.col("_fall"))},
-        exclusive=["run"],
-        block_span=block_span,
-    ).withColumn("run", F.coalesce(F.col("run"), F.lit(0)))
+    runs = clock_prev_and_run(rows, block_span)
     return (
         runs.select("id", "run", "seq", "now", "v", "prev")
         .repartition("id", "run")

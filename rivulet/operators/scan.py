@@ -40,7 +40,9 @@ _RUNNING = ("sum", "count", "max", "min")
 
 
 def _block_of(col: Column, span: int) -> Column:
-    return F.floor(col / F.lit(span)).cast("long")
+    # Never null, so a join on it infers no extra filter that would keep the
+    # two uses of the same shuffle from being reused.
+    return F.coalesce(F.floor(col / F.lit(span)).cast("long"), F.lit(-1))
 
 
 def _agg(fn: str, col: Column) -> Column:

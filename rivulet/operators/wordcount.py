@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import split_words, split_words_keep_inner
-from rivulet.operators.scan import DEFAULT_BLOCK_SPAN, keyed_scan
+from rivulet.operators.scan import keyed_scan
+
+# Blocks of line ids for the running counts. A line holds many tokens and the
+# most frequent word is about a tenth of them, so blocks are narrower than
+# for one-row-per-seq feeds: 2**20 lines keep a hot word's share of a block to
+# a few million tokens.
+LINE_BLOCK_SPAN = 1 << 20
 
 
 def tokens(
@@ -43,7 +49,7 @@ def running_wordcount(
     line_id: str = "line_id",
     value: str = "value",
     keep_inner_empty: bool = False,
-    block_span: int = DEFAULT_BLOCK_SPAN,
+    block_span: int = LINE_BLOCK_SPAN,
 ) -> DataFrame:
     """Each token with the count of its word so far, in (line, position) order.
 
