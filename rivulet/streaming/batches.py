@@ -171,3 +171,49 @@ def new_first_arrivals(out: str):
         _write_batch(fresh, out, batch_id)
 
     return process
+
+
+def running_count_batches(
+    out: str,
+    state: str,
+    key: str,
+    order: list[str],
+    rows_of,
+    block_span: int | None = None,
+    after=None,
+):
+    """foreachBatch step: running count per key across the whole stream.
+
+    ``rows_of(batch)`` gives the rows to count (with ``key`` and ``order``).
+    Within a batch the counts come from a blocked scan; the totals of earlier
+    batches, one row per key, are read from the previous batch's state and
+    added. The new totals are written as this batch's state. ``after(rows,
+    batch_id)`` may write more outputs from the counted rows.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = rows_of(batch)
+        scanned = keyed_scan(rows, [key], order, running={"_c": ("count", F.lit(1))}, block_span=block_span)
+        prior = _carried(spark, state, batch_id)
+        if prior is None:
+            counted = scanned.withColumnRenamed("_c", "count")
+        else:
+            counted = scanned.join(prior, on=key, how="left").withColumn(
+                "count", F.col("_c") + F.coalesce(F.col("_total"), F.lit(0))
+            ).drop("_c", "_total")
+        counted = counted.persist()
+        _write_batch(counted, out, batch_id)
+        if after is not None:
+            after(counted, batch_id)
+        batch_totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        if prior is None:
+            totals = batch_totals.select(key, F.col("_n").alias("_total"))
+        else:
+            totals = prior.join(batch_totals, on=key, how="full_outer").select(
+                key, (F.coalesce(F.col("_total"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).alias("_total")
+            )
+        _write_batch(totals, state, batch_id)
+        counted.unpersist()
+
+    return process

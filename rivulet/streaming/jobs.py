@@ -24,7 +24,8 @@ from rivulet.sinks import topics as topic_sink
 from rivulet.sources import topics as topic_source
 from rivulet.sources.tables import read_table
 from rivulet.streaming import batches, keyed
-from rivulet.streaming.runner import replay
+from rivulet.streaming import sinks as keyed_sinks
+from rivulet.streaming.runner import replay, replay_sources
 
 CHUNKS = 3
 
@@ -357,3 +358,174 @@ def kafka_consume_job(spark: SparkSession, src: str, topic: str = "sensor-source
 
     return _result(spark, replay(spark, _archive(spark, src), "offset", build, "kafka_consume_job", CHUNKS))
 
+
+
+def _people(spark: SparkSession, src: str) -> DataFrame:
+    return read_table(spark, src, "people_events")
+
+
+def kafka_people_sink_job(spark: SparkSession, src: str, topic: str = "console-topic",
+                          servers: str | None = None) -> DataFrame:
+    """People stream rendered as ``People(id,name,score)`` and published, unkeyed."""
+    from rivulet.plans.jobs import people_text
+
+    def build(stream: DataFrame, out: str):
+        rendered = people_text(stream).select("seq", F.lit(topic).alias("topic"), "value")
+        return rendered.writeStream.foreachBatch(keyed_sinks.publish_batches(f"{out}/result", topic, servers))
+
+    return _result(spark, replay(spark, _people(spark, src), "seq", build, "kafka_people_sink_job", CHUNKS))
+
+
+def jdbc_upsert_job(spark: SparkSession, src: str, jdbc_url: str | None = None) -> DataFrame:
+    """People stream upserted into the keyed people table, one table version per batch."""
+    store = read_table(spark, src, "people_store")
+
+    def build(stream: DataFrame, out: str):
+        step = keyed_sinks.upsert_batches(f"{out}/people", store, jdbc_url=jdbc_url)
+        return stream.select("seq", "id", "name", "score").writeStream.foreachBatch(step)
+
+    base = replay(spark, _people(spark, src), "seq", build, "jdbc_upsert_job", CHUNKS)
+    return keyed_sinks.latest_version(spark, f"{base}/out/people")
+
+
+def redis_people_sink_job(spark: SparkSession, src: str, client_factory=None) -> DataFrame:
+    """People stream written into the hash ``HASH_NAME``; the last write per id wins."""
+    from rivulet.plans.jobs import redis_hash_of_people
+
+    def build(stream: DataFrame, out: str):
+        step = keyed_sinks.hash_batches(f"{out}/hash", redis_hash_of_people, client_factory)
+        return stream.select("seq", "id", "name", "score").writeStream.foreachBatch(step)
+
+    base = replay(spark, _people(spark, src), "seq", build, "redis_people_sink_job", CHUNKS)
+    return keyed_sinks.latest_version(spark, f"{base}/out/hash")
+
+
+def jdbc_redis_fanout_job(spark: SparkSession, src: str) -> DataFrame:
+    """One people stream into the keyed table and the ``peoples`` hash; returns the hash."""
+    from rivulet.plans.jobs import peoples_hash
+
+    store = read_table(spark, src, "people_store")
+
+    def build(stream: DataFrame, out: str):
+        step = keyed_sinks.fanout_batches(f"{out}/people", f"{out}/hash", store, peoples_hash)
+        return stream.select("seq", "id", "name", "score").writeStream.foreachBatch(step)
+
+    base = replay(spark, _people(spark, src), "seq", build, "jdbc_redis_fanout_job", CHUNKS)
+    return keyed_sinks.latest_version(spark, f"{base}/out/hash")
+
+
+def connect_comap_job(spark: SparkSession, src: str) -> DataFrame:
+    """A number stream (people ids) and a text stream merged into one output,
+    each side mapped by its own function; nothing is matched."""
+    tables = {
+        "numbers": (_people(spark, src), "seq"),
+        "lines": (read_table(spark, src, "text_lines"), "line_id"),
+    }
+
+    def build(streams: dict[str, DataFrame], out: str):
+        merged = routing.connect_map(
+            streams["numbers"],
+            streams["lines"],
+            {
+                "side": F.lit("number"),
+                "src_id": F.col("seq"),
+                "number_first": F.lit(0).cast("int"),
+                "number_second": F.col("id"),
+            },
+            {
+                "side": F.lit("line"),
+                "src_id": F.col("line_id"),
+                "line_text": F.col("value"),
+                "line_one": F.lit(1).cast("int"),
+            },
+        ).select("side", "src_id", "number_first", "number_second", "line_text", "line_one")
+        return merged.writeStream.foreachBatch(result_batches(out, "connected"))
+
+    return _result(spark, replay_sources(spark, tables, build, "connect_comap_job", CHUNKS))
+
+
+def socket_wordcount_job(spark: SparkSession, src: str) -> DataFrame:
+    """Stream of text lines -> every word with its count so far, one row per occurrence.
+
+    Counts continue across micro-batches and restarts through a totals table
+    written per batch id (one row per word), so no word is a Python state key.
+    """
+    from rivulet.operators.wordcount import LINE_BLOCK_SPAN, tokens
+
+    def build(stream: DataFrame, out: str):
+        def labelled(counted: DataFrame, batch_id: int) -> None:
+            text.labelled(counted.select("word", "count"), "word").write.mode("overwrite").text(
+                f"{out}/labelled/batch={batch_id}"
+            )
+
+        step = batches.running_count_batches(
+            f"{out}/result", f"{out}/state", "word", ["line_id", "position"],
+            lambda b: tokens(b.where(F.col("line_id").isNotNull())), LINE_BLOCK_SPAN, labelled,
+        )
+        return stream.writeStream.foreachBatch(step)
+
+    base = replay(spark, read_table(spark, src, "text_lines"), "line_id", build, "socket_wordcount_job", CHUNKS)
+    return _result(spark, base).select("line_id", "position", "word", "count")
+
+
+def line_count_sliding_max_job(spark: SparkSession, src: str) -> DataFrame:
+    """Running count per distinct raw line, then its largest value per 5 s window
+    sliding by 3 s of arrival time. Each batch writes the running counts of its
+    rows and its partial window maxima; the result is the maximum per window."""
+    from rivulet.functions.text import epoch_ms
+    from rivulet.operators.windows import with_sliding_windows
+
+    def build(stream: DataFrame, out: str):
+        def windows(counted: DataFrame, batch_id: int) -> None:
+            text.labelled(counted.select("value", "count"), "count").write.mode("overwrite").text(
+                f"{out}/running_text/batch={batch_id}"
+            )
+            partial = (
+                with_sliding_windows(counted, "t", 5000, 3000)
+                .groupBy("value", "window_start_ms", "window_end_ms")
+                .agg(F.max("count").alias("max_count"))
+            )
+            partial.write.mode("overwrite").parquet(f"{out}/partial/batch={batch_id}")
+
+        def rows_of(batch: DataFrame) -> DataFrame:
+            return batch.where(F.col("seq").isNotNull()).select(
+                "seq", "value", epoch_ms(F.col("arrival_time")).alias("t")
+            )
+
+        step = batches.running_count_batches(f"{out}/running", f"{out}/state", "value", ["seq"], rows_of,
+                                             after=windows)
+        return stream.writeStream.foreachBatch(step)
+
+    base = replay(spark, _sensor_lines(spark, src), "seq", build, "line_count_sliding_max_job", CHUNKS)
+    partials = spark.read.parquet(f"{base}/out/partial").drop("batch")
+    return partials.groupBy("value", "window_start_ms", "window_end_ms").agg(F.max("max_count").alias("max_count"))
+
+
+def repartition_layout_job(spark: SparkSession, src: str, n: int = 8) -> DataFrame:
+    """The raw line stream under four layouts, applied to each micro-batch:
+    round robin, neighbour rescale, seeded shuffle and the JVM string hash.
+    Output: ``layout, seq, part`` for every line under every layout."""
+    from rivulet.operators import partitioning
+
+    def process_for(out: str):
+        def process(batch: DataFrame, batch_id: int) -> None:
+            lines = batch.where(F.col("seq").isNotNull()).select("seq", "value").persist()
+            layouts = {
+                "rebalance": partitioning.rebalance(lines, n),
+                "rescale": partitioning.rescale(lines, max(1, n // 4)),
+                "shuffle": partitioning.shuffle(lines, n),
+                "custom": partitioning.custom(lines, n, partitioning.string_hash_partition(F.col("value"), n)),
+            }
+            for name, df in layouts.items():
+                df.select(F.lit(name).alias("layout"), "seq", "part").write.mode("overwrite").parquet(
+                    f"{out}/result/batch={batch_id}/layout_run={name}"
+                )
+            lines.unpersist()
+
+        return process
+
+    def build(stream: DataFrame, out: str):
+        return stream.writeStream.foreachBatch(process_for(out))
+
+    base = replay(spark, _sensor_lines(spark, src), "seq", build, "repartition_layout_job", CHUNKS)
+    return _result(spark, base).drop("layout_run")

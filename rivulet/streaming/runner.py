@@ -109,3 +109,39 @@ def replay(
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
         _run_all(build(stream, out), ck)
     return base
+
+
+def replay_sources(
+    spark: SparkSession,
+    tables: dict[str, tuple[DataFrame, str]],
+    build: Callable[[dict[str, DataFrame], str], DataStreamWriter | dict[str, DataStreamWriter]],
+    name: str,
+    chunks: int = 3,
+) -> str:
+    """Backfill a job that reads several streams at once.
+
+    ``tables`` maps a source name to (table, order column); each table is cut
+    into ``chunks`` ranges of its own order, and range i of every table
+    arrives before the job's i-th run. ``build(streams, out)`` gets one
+    stream per source name.
+    """
+    base = run_folder(spark, name)
+    ck, out = f"{base}/checkpoint", f"{base}/out"
+    plans = {}
+    for source, (table, order) in tables.items():
+        schema = StructType([StructField(f.name, f.dataType, True) for f in table.schema.fields])
+        ranges = order_ranges(table, order, chunks)
+        plans[source] = (table, order, schema, ranges)
+    for i in range(chunks):
+        for source, (table, order, _, ranges) in plans.items():
+            if i < len(ranges):
+                lo, hi = ranges[i]
+                table.where((F.col(order) >= lo) & (F.col(order) < hi)).write.mode("append").parquet(
+                    f"{base}/source/{source}"
+                )
+        streams = {
+            source: spark.readStream.schema(schema).parquet(f"{base}/source/{source}")
+            for source, (_, _, schema, _) in plans.items()
+        }
+        _run_all(build(streams, out), ck)
+    return base

@@ -21,6 +21,13 @@ NAMES = [
     "filter_function_job",
     "kafka_relay_job",
     "kafka_consume_job",
+    "kafka_people_sink_job",
+    "jdbc_upsert_job",
+    "redis_people_sink_job",
+    "jdbc_redis_fanout_job",
+    "connect_comap_job",
+    "socket_wordcount_job",
+    "line_count_sliding_max_job",
 ]
 
 
