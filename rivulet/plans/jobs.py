@@ -115,6 +115,7 @@ def _rise_job(spark: SparkSession, src: str, name: str, delay_ms: int, rearm: bo
     folder = out or run_folder(spark, name)
     good = _sensor_feed(spark, src, folder)
     out = _finish(spark, alerts.rise_alert(good, delay_ms, rearm), folder)
+    # Alert line of the timer jobs: fixed prefix, sensor id, deadline in ms, fixed suffix.
     message = F.concat(F.lit("FBI-WARNING "), F.col("id"), F.col("alert_ms").cast("string"),
                        F.lit(" 此时高温报警！～"))
     out.select(message.alias("value")).write.mode("overwrite").text(f"{folder}/labelled")

@@ -72,6 +72,7 @@ def jump_alert_job(spark: SparkSession, src: str) -> DataFrame:
 
 def _rise_job(spark: SparkSession, src: str, delay_ms: int, rearm: bool, name: str) -> DataFrame:
     def alert_text(df: DataFrame) -> DataFrame:
+        # Alert line of the timer jobs: fixed prefix, sensor id, deadline in ms, fixed suffix.
         msg = F.concat(F.lit("FBI-WARNING "), F.col("id"), F.col("alert_ms").cast("string"), F.lit(" 此时高温报警！～"))
         return df.select(msg.alias("value"))
 
