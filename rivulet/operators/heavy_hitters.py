@@ -36,7 +36,13 @@ def _summaries(k: int):
             batch = pdf["word"].value_counts()
             counts = batch if counts.empty else counts.add(batch, fill_value=0).astype("int64")
             counts = _prune(counts, k)
-        yield pd.DataFrame({"word": counts.index.astype(object), "cnt": counts.to_numpy("int64")})
+        if len(counts):
+            yield pd.DataFrame(
+                {
+                    "word": pd.Series(counts.index, dtype="string"),
+                    "cnt": pd.Series(counts.to_numpy("int64"), dtype="int64"),
+                }
+            )
 
     return summarize
 

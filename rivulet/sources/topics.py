@@ -8,6 +8,7 @@ restarted and read a range again.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +25,30 @@ def read_topic_stream(
     servers: str,
     topic: str,
     group_prefix: str,
-    starting: str = "earliest",
+    starting: str | Mapping[int, int] = "earliest",
+    starting_timestamp_ms: int | None = None,
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A live topic as a streaming frame (needs the Kafka connector on the classpath)."""
+    """A live topic as a streaming frame (needs the Kafka connector on the classpath).
+
+    ``starting`` is ``"earliest"``, ``"latest"`` or a mapping partition ->
+    offset; ``starting_timestamp_ms`` starts every partition at its first
+    record at or after that time instead. The start applies to a new query
+    only; a restarted one resumes from its checkpoint.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("groupIdPrefix", group_prefix)
-        .option("startingOffsets", starting)
     )
+    if starting_timestamp_ms is not None:
+        reader = reader.option("startingTimestamp", str(int(starting_timestamp_ms)))
+    elif isinstance(starting, Mapping):
+        offsets = {topic: {str(int(p)): int(o) for p, o in starting.items()}}
+        reader = reader.option("startingOffsets", json.dumps(offsets))
+    else:
+        reader = reader.option("startingOffsets", starting)
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()

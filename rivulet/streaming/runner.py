@@ -64,6 +64,18 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 60
         query.stop()
 
 
+def start_live(built, checkpoint: str, every: str = "60 seconds") -> list:
+    """Start a job's writers on a live source, committing state and source
+    position every ``every``; returns the running queries."""
+    writers = built.items() if isinstance(built, dict) else [("", built)]
+    return [
+        w.option("checkpointLocation", f"{checkpoint}/{name}" if name else checkpoint)
+        .trigger(processingTime=every)
+        .start()
+        for name, w in writers
+    ]
+
+
 def _run_all(built, checkpoint: str) -> None:
     if isinstance(built, dict):
         for name, writer in built.items():
