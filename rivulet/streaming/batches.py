@@ -97,7 +97,12 @@ def watermark_window_batches(
         spark = batch.sparkSession
         prior = _carried(spark, f"{state}/clock", batch_id)
         max_ts = prior.first()["max_ts"] if prior is not None else None
-        ending = batch.where(F.col(key).isNull() & F.col(end_marker).isNotNull()).limit(1).count() > 0
+        usable = F.col(key).isNotNull() & F.col(time_ms).isNotNull() & F.col(value).isNotNull()
+        seen = batch.agg(
+            F.max(F.when(usable, F.col(time_ms))).alias("t"),
+            F.max(F.col(key).isNull() & F.col(end_marker).isNotNull()).alias("end"),
+        ).first()
+        ending, batch_max = bool(seen["end"]), seen["t"]
         rows = batch.where(
             F.col(key).isNotNull() & F.col(time_ms).isNotNull() & F.col(value).isNotNull()
         ).select(key, order, time_ms, value)
@@ -115,7 +120,6 @@ def watermark_window_batches(
         merged = merged.groupBy(key, "window_start_ms", "window_end_ms").agg(
             F.max("max_temperature").alias("max_temperature")
         )
-        batch_max = rows.agg(F.max(time_ms)).first()[0]
         known = [v for v in (max_ts, batch_max) if v is not None]
         new_max = max(known) if known else None
         if ending or new_max is None:
