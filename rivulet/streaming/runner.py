@@ -53,15 +53,23 @@ def end_of_input(df: DataFrame, time_col: str = "arrival_time", at: datetime = E
 
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 600) -> None:
     """Run a streaming query until it has read everything available, then stop it."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    run_all_available({"": (writer, checkpoint)}, timeout_s)
+
+
+def run_all_available(writers: dict[str, tuple[DataStreamWriter, str]], timeout_s: int = 600) -> None:
+    """Start several queries together, each until it has read everything
+    available, wait for all of them, and stop them; the first failure is raised."""
+    queries = [w.option("checkpointLocation", ck).trigger(availableNow=True).start() for w, ck in writers.values()]
     try:
-        finished = query.awaitTermination(timeout_s)
-        if query.exception() is not None:
-            raise query.exception()
-        if not finished:
-            raise TimeoutError(f"streaming query did not finish in {timeout_s} s")
+        for query in queries:
+            finished = query.awaitTermination(timeout_s)
+            if query.exception() is not None:
+                raise query.exception()
+            if not finished:
+                raise TimeoutError(f"streaming query did not finish in {timeout_s} s")
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 def start_live(built, checkpoint: str, every: str = "60 seconds") -> list:
@@ -78,8 +86,7 @@ def start_live(built, checkpoint: str, every: str = "60 seconds") -> list:
 
 def _run_all(built, checkpoint: str) -> None:
     if isinstance(built, dict):
-        for name, writer in built.items():
-            run_available(writer, f"{checkpoint}/{name}")
+        run_all_available({name: (w, f"{checkpoint}/{name}") for name, w in built.items()})
     else:
         run_available(built, checkpoint)
 
