@@ -32,17 +32,20 @@ def _prune(counts: pd.Series, k: int) -> pd.Series:
 def _summaries(k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
+        seen = 0
         for pdf in batches:
+            seen += len(pdf)
             batch = pdf["word"].value_counts()
             counts = batch if counts.empty else counts.add(batch, fill_value=0).astype("int64")
             counts = _prune(counts, k)
-        if len(counts):
-            yield pd.DataFrame(
-                {
-                    "word": pd.Series(counts.index, dtype="string"),
-                    "cnt": pd.Series(counts.to_numpy("int64"), dtype="int64"),
-                }
-            )
+        # The task's counters, then its token count under a null word.
+        words = list(counts.index) + [None]
+        yield pd.DataFrame(
+            {
+                "word": pd.Series(words, dtype="string"),
+                "cnt": pd.Series(list(counts.to_numpy("int64")) + [seen], dtype="int64"),
+            }
+        )
 
     return summarize
 
@@ -62,12 +65,17 @@ def heavy_hitters(
     """
     k = math.ceil(1.0 / error)
     words = lines.select(F.explode(split_words(F.col(value))).alias("word"))
-    total = words.count()
-    merged = (
+    # One pass over the tokens: at most k + 1 rows per task, summed per word.
+    # The merged table is bounded by tasks x (k + 1) rows, so it is kept for
+    # the two small reads below and the result.
+    summed = (
         words.mapInPandas(_summaries(k), "word string, cnt long")
         .groupBy("word")
         .agg(F.sum("cnt").alias("cnt"))
+        .persist()
     )
+    total = summed.where(F.col("word").isNull()).agg(F.sum("cnt")).first()[0] or 0
+    merged = summed.where(F.col("word").isNotNull())
     # The (k+1)-th largest merged counter; fewer than k+1 counters means none is cut.
     top = merged.orderBy(F.desc("cnt")).limit(k + 1).agg(
         F.count(F.lit(1)).alias("n"), F.min("cnt").alias("low")
