@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import split_words, split_words_keep_inner
 from rivulet.operators.scan import keyed_scan
+from rivulet.sources.lines import nonempty
 
 # Blocks of line ids for the running counts. A line holds many tokens and the
 # most frequent word is about a tenth of them, so blocks are narrower than
@@ -29,7 +30,7 @@ def tokens(
     trailing ones dropped, as a JVM ``split(" ")`` does.
     """
     if keep_inner_empty:
-        src = lines.where(F.length(value) > 0)
+        src = nonempty(lines, value)
         arr = split_words_keep_inner(F.col(value))
     else:
         src = lines
