@@ -22,14 +22,16 @@ SPACES, SYMBOLS = " \t\n\x0b\x0c\r", "#*$%&|<>"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED = 0.3
-#: Each rule: a measure, from where on it votes bad, and up to where it votes good.
+#: Each rule: a measure, from where on it votes bad, and up to where it votes good (never, if null).
+#: Most rules know one fault only, so the lack of that fault says nothing and they abstain.
 RULES = {
-    "symbols": (F.col("n_symbols") / F.col("n_words"), 0.1, 0.02),
-    "repeats": (F.col("n_repeat_words") / F.col("n_words"), 0.2, 0.05),
-    "lines": (F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), 0.3, 0.1),
-    "capitals": (F.col("n_capitals") / F.greatest(F.col("word_chars"), F.lit(1)), 0.3, 0.1),
-    "marks": (F.col("n_marks") / F.col("n_words"), 0.5, 0.25),
-    "long words": (F.col("word_chars") / F.col("n_words"), 15.0, 10.0),
+    "noise": ("(n_symbols + n_marks) / greatest(n_words, 1)", 0.3, 0.1),
+    "symbols": ("n_symbols / greatest(n_words, 1)", 0.2, None),
+    "marks": ("n_marks / greatest(n_words, 1)", 0.5, None),
+    "capitals": ("n_capitals / greatest(word_chars, 1)", 0.3, None),
+    "repeats": ("n_repeat_words / greatest(n_words, 1)", 0.2, None),
+    "lines": ("n_dup_lines / greatest(n_lines, 1)", 0.3, None),
+    "long words": ("word_chars / greatest(n_words, 1)", 15.0, None),
 }
 ITERATIONS = 25
 
@@ -38,8 +40,8 @@ def _without(text: Column, characters: str) -> Column:
     return F.length(F.translate(text, characters, ""))
 
 
-def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Measures of each whole text beside its row: ``row`` and counts.
+def measures(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
+    """Measures of each whole text: ``row`` with the columns ``keep``, and counts.
 
     Words are separated by ASCII white space. ``n_repeat_words`` counts the
     words inside windows of eight that occur twice or more in the text, the
@@ -49,10 +51,10 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: _without(line, SPACES) > 0)
     rows = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*keep).alias("row"),
         _without(text, SPACES).alias("word_chars"),
         (F.length(text) - _without(text, SYMBOLS)).alias("n_symbols"),
-        (F.length(text) - _without(text, "!?;:")).alias("n_marks"),
+        (F.length(text) - _without(text, "!?")).alias("n_marks"),
         (F.length(text) - _without(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")).alias("n_capitals"),
         F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"),
         F.transform(words, lambda w: F.xxhash64(w)).alias("words"),
@@ -83,62 +85,71 @@ def failed(rows: DataFrame) -> Column:
 
 def votes(rules: dict = RULES) -> Column:
     """An array of each rule's vote: 1 good, -1 bad, 0 abstains."""
-    vote = lambda value, bad, good: F.when(value >= bad, -1).when(value <= good, 1).otherwise(0)
+    vote = lambda measure, bad, good: F.when(F.expr(measure) >= bad, -1).when(F.expr(measure) <= F.lit(good), 1).otherwise(0)
     return F.array(*(vote(*rule).cast("int") for rule in rules.values()))
 
 
-def _log_odds(accuracy: list[float], prior: float, votes_col: str = "votes") -> Column:
-    weights = [F.get(votes_col, F.lit(j)) * math.log(a / (1 - a)) for j, a in enumerate(accuracy)]
-    return sum(weights, F.lit(math.log(prior / (1 - prior))))
+#: Where the estimate starts: how often a rule votes bad, abstains and votes good on bad and on good documents.
+START = {"bad": [0.5, 0.3, 0.2], "good": [0.02, 0.28, 0.7]}
 
 
-def fit(patterns: DataFrame, n_rules: int, iterations: int = ITERATIONS) -> tuple[list[float], float]:
-    """Accuracy of each rule and share of good documents, from (votes, count).
+def _quality(rates: list[dict], prior: float) -> Column:
+    """Probability that a document with these ``votes`` is good."""
+    odds = F.lit(math.log(prior / (1 - prior)))
+    for j, rate in enumerate(rates):
+        evidence = [math.log(g / b) for g, b in zip(rate["good"], rate["bad"], strict=True)]
+        odds += F.get(F.array(*map(F.lit, evidence)), F.get("votes", F.lit(j)) + 1)
+    return 1 / (1 + F.exp(-odds))
 
-    Starts from rules that are right four times in five and stops when nothing
-    moves any more. A rule is never taken for worse than chance or for perfect.
-    Without any votes the start values stay.
+
+def fit(patterns: DataFrame, n_rules: int, iterations: int = ITERATIONS) -> tuple[list[dict], float]:
+    """How often each rule casts each vote on bad and on good documents, and the share of good ones.
+
+    ``patterns`` counts the documents of each array of ``votes``. The rates say
+    how accurate a rule is on either kind; they start from ``START``, so that
+    bad stays the side that bad votes point to. One document's worth of the
+    start values is kept in every estimate. Without any votes they stay.
     """
-    accuracy, prior = [0.8] * n_rules, 0.8
-    good = lambda: 1 / (1 + F.exp(-_log_odds(accuracy, prior)))
+    rates, prior = [START] * n_rules, 0.8
+    cell = lambda j, vote, weight: F.sum(F.expr(f"if(votes[{j}] = {vote}, {weight} * count, 0)"))
+    cells = [cell(j, vote, weight) for j in range(n_rules) for weight in ("(1 - good)", "good") for vote in (-1, 0, 1)]
     for _ in range(iterations):
-        right = [F.sum(F.expr(f"case votes[{j}] when 1 then good when -1 then 1 - good else 0 end * count")) for j in range(n_rules)]
-        cast = [F.sum(F.expr(f"abs(votes[{j}]) * count")) for j in range(n_rules)]
-        sums = patterns.withColumn("good", good()).agg(F.sum("count"), F.sum(F.expr("good * count")), *right, *cast).first()
-        if not sums[0]:
+        good, n, *sums = patterns.withColumn("good", _quality(rates, prior)).agg(F.sum(F.expr("good * count")), F.sum("count"), *cells).first()
+        if not n:
             break
-        before = [*accuracy, prior]
-        prior = min(max(sums[1] / sums[0], 0.01), 0.99)
-        accuracy = [min(max((r + 8) / (c + 10), 0.55), 0.99) for r, c in zip(sums[2 : 2 + n_rules], sums[2 + n_rules :], strict=True)]
-        if max(abs(a - b) for a, b in zip(before, [*accuracy, prior], strict=True)) < 1e-4:
+        share = lambda side, at: [(x + s) / (sum(sums[at : at + 3]) + 1) for x, s in zip(sums[at : at + 3], START[side], strict=True)]
+        rates = [{"bad": share("bad", 6 * j), "good": share("good", 6 * j + 3)} for j in range(n_rules)]
+        before, prior = prior, (good + 0.8) / (n + 1)
+        if abs(before - prior) < 1e-5:
             break
-    return accuracy, prior
+    return rates, prior
 
 
-def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Measures, ``base_failed``, ``votes``, ``quality`` (probability of being good) and ``kept`` beside each ``row``.
+def judge(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
+    """Measures, ``base_failed``, ``votes``, ``quality`` (probability of being good) and ``kept``
+    beside each ``row``, which holds the columns ``keep``.
 
     Each row is judged by its own text; repeated rows get equal results, and
     an empty table an empty one. Texts that fail the base checks have no votes
     in the estimate and are never kept.
     """
-    base = measures(docs, text_col)
+    base = measures(docs, keep, text_col)
     voted = base.withColumn("base_failed", failed(base)).withColumn(
         "votes", F.when(~F.col("base_failed"), votes()))
     voted = written(voted, "votes")
     patterns = written(voted.where("not base_failed").groupBy("votes").count(), "vote-patterns")
-    accuracy, prior = fit(patterns, len(RULES))
-    quality = F.coalesce(1 / (1 + F.exp(-_log_odds(accuracy, prior))), F.lit(0.0))
+    rates, prior = fit(patterns, len(RULES))
+    quality = F.coalesce(_quality(rates, prior), F.lit(0.0))
     return voted.withColumn("quality", quality).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that the rules keep, with their columns as they were."""
-    return judge(docs).where("kept").select("row.*")
+    return judge(docs, docs.columns).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of each document and whether the rules keep it."""
-    judged = judge(read_table(spark, folder, "documents").select("doc_id", "text").withColumn("text", F.col("text")))
+    judged = judge(read_table(spark, folder, "documents"), ["doc_id"])
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("row.doc_id", *(F.col(c).cast("long").alias(c) for c in counts), "base_failed", "kept", "quality")
