@@ -110,10 +110,13 @@ def _merged(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 _ANCHOR = "name long, at int, first int, last int, core long, stretch long"
 
 
-def _named(docs: DataFrame, text_col: str, *others: str) -> DataFrame:
-    """Documents with a null text as empty, under a name of id and text; rows that repeat both share it."""
+def _named(docs: DataFrame, keep: list[str], text_col: str) -> DataFrame:
+    """``row`` with the columns to keep, and the text, null as empty, under its hash as name.
+
+    Rows with equal texts share the name: what repeats in one repeats in the other.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(*others, F.xxhash64(*others, text).alias("name"), text.alias("text"))
+    return docs.select(F.struct(*keep).alias("row"), F.xxhash64(text).alias("name"), text.alias("text"))
 
 
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
@@ -174,50 +177,64 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+_RUNS = "array<struct<start:int,end:int>>"
+
+
+def without_repeats(docs: DataFrame, keep: list[str], length: int = LENGTH, text_col: str = "text",
+                    as_text: bool = False) -> DataFrame:
     """Cut every byte that a repeated window of ``length`` bytes covers.
 
-    Returns one row per row of ``docs``: its id, ``text``, ``removed`` (the
-    maximal cut runs as byte offsets, end exclusive) and ``kept`` (the other
-    bytes, joined). Windows never cross documents, and all are judged on the
-    input, so every copy of a passage goes, the first included. A null text
-    counts as empty; texts below ``length`` bytes stay whole; repeated rows are
-    copies of each other. A cut may fall inside a character of several bytes.
+    Returns one row per row of ``docs``: ``row`` with the columns ``keep``,
+    ``n_bytes``, ``removed`` (the maximal cut runs as byte offsets, end
+    exclusive) and ``kept`` (the other bytes, joined). Windows never cross
+    documents, and all are judged on the input, so every copy of a passage
+    goes, the first included. A null text counts as empty; texts below
+    ``length`` bytes stay whole; repeated rows are copies of each other. A cut
+    may fall inside a character of several bytes; ``as_text`` returns ``kept``
+    as a string without such characters.
     """
-    named = _named(docs, text_col, id_col)
-    spans = repeated_windows(named, length).groupBy("name").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    spans = written(spans, "spans")
+    named = _named(docs, keep, text_col)
+    spans = written(repeated_windows(named, length).groupBy("name").agg(
+        F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
+    marked = mark_listed(named, spans, "name")
+    kind = pa.string() if as_text else pa.binary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, removed = [], []
+            sizes, removed, kept = [], [], []
             for text, found in zip(batch.column(1), batch.column(2), strict=True):
                 data = text.as_py().encode()
                 start, end = (c.to_numpy() for c in found.values.flatten()) if found.is_valid else (np.zeros(0, int),) * 2
                 start, end = (x.tolist() for x in _merged(start, end))
-                kept.append(b"".join(data[a:b] for a, b in zip([0, *end], [*start, len(data)], strict=True)))
+                parts = [data[a:b] for a, b in zip([0, *end], [*start, len(data)], strict=True)]
+                sizes.append(len(data))
                 removed.append([{"start": a, "end": b} for a, b in zip(start, end, strict=True)])
+                kept.append("".join(p.decode(errors="ignore") for p in parts) if as_text else b"".join(parts))
             runs = pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), runs, pa.array(kept, pa.binary())], ["id", "text", "removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int32()), runs, pa.array(kept, kind)],
+                                             ["row", "n_bytes", "removed", "kept"])
 
-    schema = "id long, text string, removed array<struct<start:int,end:int>>, kept binary"
-    marked = mark_listed(named, spans, "name")
-    cut = marked.where("listed").join(spans, "name", "left").select(F.col(id_col).cast("long"), "text", "spans")
+    cut = marked.where("listed").join(spans, "name", "left").select("row", "text", "spans")
     whole = marked.where("not listed").select(
-        F.col(id_col).cast("long").alias("id"), "text", F.expr("cast(array() as array<struct<start:int,end:int>>)").alias("removed"),
-        F.encode("text", "UTF-8").alias("kept"))
-    return cut.mapInArrow(run, schema).unionByName(whole).withColumnRenamed("id", id_col)
+        "row", F.octet_length("text").alias("n_bytes"), F.array().cast(_RUNS).alias("removed"),
+        (F.col("text") if as_text else F.encode("text", "UTF-8")).alias("kept"))
+    return cut.mapInArrow(run, whole.schema).unionByName(whole)
+
+
+def cut_texts(docs: DataFrame, length: int = LENGTH, text_col: str = "text") -> DataFrame:
+    """``docs`` without repeated passages in their texts; null texts and all other columns stay as they are."""
+    cut = without_repeats(docs, docs.columns, length, text_col, as_text=True)
+    clean = F.when(F.col("row")[text_col].isNotNull(), F.col("kept"))
+    return cut.select(*((clean if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What the removal of repeated passages does to each document, with a hash of the bytes that stay."""
-    cut = without_repeats(read_table(spark, folder, "documents"))
+    cut = without_repeats(read_table(spark, folder, "documents"), ["doc_id"])
     return cut.select(
-        "doc_id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        (F.octet_length("text") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        "row.doc_id",
+        F.col("n_bytes").cast("long").alias("n_bytes"),
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )

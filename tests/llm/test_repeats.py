@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from rivulet.llm.repeats import without_repeats
+from rivulet.llm.repeats import cut_texts, without_repeats
 
 
 def slow_removed(texts, length):
@@ -25,12 +25,12 @@ def test_removes_exactly_what_repeated_windows_cover(spark):
         for i, (t, gone) in enumerate(zip(data, slow_removed(data, length))):
             runs = sorted(j for j in gone if j - 1 not in gone)
             expected.append((i % 17 if i else None, bytes(b for j, b in enumerate(t) if j not in gone), runs))
-        found = [(r.doc_id, bytes(r.kept), [s.start for s in r.removed]) for r in without_repeats(docs, length).collect()]
+        found = [(r.row.doc_id, bytes(r.kept), [s.start for s in r.removed]) for r in without_repeats(docs, ["doc_id"], length).collect()]
         assert sorted(found, key=str) == sorted(expected, key=str)
 
 
 def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "x1y2" * 3), (1, "x1y2" * 3), (2, "nothing shared")], "doc_id long, text string")
-    assert without_repeats(docs.limit(0), 10).count() == 0
-    found = {(r.doc_id, bytes(r.kept)) for r in without_repeats(docs, 10).collect()}
-    assert found == {(1, b""), (2, b"nothing shared")}
+    assert without_repeats(docs.limit(0), ["doc_id"], 10).count() == 0
+    found = {(r.doc_id, r.text) for r in cut_texts(docs, 10).collect()}
+    assert found == {(1, ""), (2, "nothing shared")}
