@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rivulet.sources.tables import read_table
 
-DIMENSIONS = 1024
+DIMENSIONS = 512
 SEED = 7919
 UNKNOWN = "und"
 
