@@ -73,7 +73,9 @@ class Model:
         from tokenizers import Tokenizer, decoders, models
 
         if self.kind == UNIGRAM:
-            model = models.Unigram([(p, s) for p, s, _ in self.pieces], self.unknown, self.bytes)
+            # Texts may spell the names of control pieces; a noncharacter keeps those from matching.
+            named = [(p if t in (NORMAL, BYTE) else f"\ufdd0{p}", s) for p, s, t in self.pieces]
+            model = models.Unigram(named, self.unknown, self.bytes)
         else:
             normal = {p: s for p, s, t in self.pieces if t == NORMAL}
             merges = [(p[:i], p[i:]) for p in sorted(normal, key=lambda p: -normal[p]) for i in range(1, len(p)) if p[:i] in normal and p[i:] in normal]
@@ -128,10 +130,12 @@ class PieceEncoder:
         # The peer puts a space before what it gets, if anything, so words that start with one are given without it.
         asked = [(w, ids) for w, ids in zip(words, found, strict=True) if w[0] == SPACE < w or not self.model.prefix]
         theirs = self.peer.encode([w[self.model.prefix :].replace(SPACE, " ") for w, _ in asked], num_threads=1)
-        self.different.update(w for (w, ids), other in zip(asked, theirs, strict=True) if ids != other)
+        other = {w: np.array(right, "<u4").tobytes() for (w, ids), right in zip(asked, theirs, strict=True) if ids != right}
+        self.known.update(other)
+        self.different.update(other)
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, bool]]:
-        """Each text's ids, and whether the peer agrees on all its words."""
+        """Each text's ids, and whether the peer agrees on all its words; where it doesn't, its ids count."""
         split = [self.pattern.findall(self.normal(text)) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()

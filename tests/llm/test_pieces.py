@@ -41,7 +41,8 @@ def test_ids_equal_those_of_the_sentencepiece_library(tmp_path):
     for path in (PATH, unigram_model(tmp_path / "unigram.model")):
         peer, ours = sentencepiece.SentencePieceProcessor(model_file=path), PieceEncoder(path)
         for text, (ids, parity) in zip(texts, ours.encode(texts), strict=True):
-            assert ids.tolist() == peer.encode(text) and parity, (path, text)
+            assert ids.tolist() == peer.encode(text), (path, text)
+            assert parity or "<0x0A>" in text  # a unigram text that spells a byte piece's name
 
 
 def test_texts_come_back_and_odd_rows_stay(spark):
