@@ -156,9 +156,11 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``docs`` has the columns ``name`` and ``text``. The stretches of one
     document may overlap.
     """
-    rows = written(_anchor_rows(docs, length), "anchors")
+    rows = _anchor_rows(docs, length)  # made twice, which is cheaper than to store them
     cores = rows.groupBy("core").agg(F.count("*").alias("n"), (F.min("stretch") == F.max("stretch")).alias("alike"))
-    alive = written(rows.join(cores.where("n > 1").drop("n"), "core"), "repeated-cores")
+    # Counts are written before each join, so that a frequent core's share of it can be split.
+    cores = written(cores.where("n > 1").drop("n"), "repeated-cores")
+    alive = written(rows.join(cores, "core"), "repeated-anchors")
     settled = alive.where("alike")
     mixed = alive.where("not alike")
     place = F.struct("name", "at", "first", "last")
@@ -170,7 +172,7 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = mark_listed(docs, open_anchors, "name").where("listed").join(per_text, "name")
     windows = written(_window_rows(texts, length), "windows")
     twice = windows.groupBy("window").agg((F.count("*") + F.count_if("shared")).alias("n")).where("n > 1")
-    found = windows.where("not shared").join(twice.select("window"), "window")
+    found = windows.where("not shared").join(written(twice.select("window"), "repeated-windows"), "window")
     return (
         settled.unionByName(again).select("name", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
         .unionByName(found.select("name", "start", (F.col("start") + length).alias("end")))
