@@ -35,46 +35,65 @@ _WS = r"\t-\r \x85\xa0  -     　"
 _LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
 #: A word before white space or common punctuation, else all up to the next white space, else white space.
 _CHUNK = re.compile(rf" ?[{_LATIN}]++(?![^ .,\n|&%$#*!-])| ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
-#: Chunks whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+#: How the tokenizer itself cuts a text before it merges.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Chunks whose ids a Python worker remembers, and characters that it cuts into chunks at a time.
+REMEMBERED, TOGETHER = 500_000, 2_000_000
+
+
+def _ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """Tokens as bytes: printable ones stand for themselves, the rest, in order, for characters from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    named = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    return {bytes(map(named.__getitem__, token)): i for token, i in vocabulary.items()}
 
 
 class ChunkEncoder:
     """Ids of whole texts from a byte-level BPE file, encoding each different word once.
 
     Such a tokenizer never merges across the start of a word or of white space,
-    so a text's ids are those of its chunks in a row. Texts that spell one of
-    the special tokens are encoded as a whole.
+    so a text's ids are those of its chunks in a row. New chunks are encoded by
+    merge ranks taken from the same file, several times faster than by the
+    file's own library. That encodes texts that spell a special token.
     """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ranks = _ranks({t: i for t, i in self.tokenizer.get_vocab().items() if t not in self.special})
+        self.words = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> np.ndarray:
-        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, "<u4")
-
     def _learn(self, chunks: set[str]) -> None:
         """Encode new chunks together, one a line; white space, which would join the line ends, one by one."""
         blank = {c for c in chunks if c.isspace()}
-        self.known.update((c, self._encode(c).tobytes()) for c in blank)
+        self.known.update((c, self.words.encode_to_numpy(c).astype("<u4").tobytes()) for c in blank)
         if words := list(chunks - blank):
-            ids = self._encode("\n".join(words) + "\n")
-            ends = np.flatnonzero(ids == self._encode("\n")[0]).tolist()
+            ids = self.words.encode_to_numpy("\n".join(words) + "\n").astype("<u4")
+            ends = np.flatnonzero(ids == self.words.encode_single_token("\n")).tolist()
             self.known.update((w, ids[a + 1 : b].tobytes()) for w, a, b in zip(words, [-1, *ends], ends, strict=False))
 
     def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        at = 0
+        while at < len(texts):
+            start, size = at, 0
+            while at < len(texts) and size < TOGETHER:
+                at, size = at + 1, size + len(texts[at])
+            yield from self._together(texts[start:at])
+
+    def _together(self, texts: list[str]) -> Iterator[np.ndarray]:
         chunks = [None if any(s in text for s in self.special) else _CHUNK.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self._learn({c for found in chunks for c in found or ()} - self.known.keys())
+        self._learn(set().union(*(found for found in chunks if found)) - self.known.keys())
         for text, found in zip(texts, chunks, strict=True):
-            joined = self._encode(text).tobytes() if found is None else b"".join(map(self.known.__getitem__, found))
-            yield np.frombuffer(joined, "<u4")
+            if found is None:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            else:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, found)), "<u4")
 
 
 @cache
