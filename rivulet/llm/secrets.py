@@ -84,7 +84,9 @@ def labelled_strings(scanned: DataFrame, texts: DataFrame, samples: int = SAMPLE
     """
     secret = scanned.select(F.explode("known").alias("s")).select(
         F.when(F.col("s.kind") == "assign", F.regexp_extract("s.value", ASSIGNED, 2)).otherwise(F.col("s.value")).alias("value"))
-    few = texts.select("text").orderBy(F.xxhash64("text"), "text").limit(sample_docs)
+    hashed = texts.select("text", F.xxhash64("text").alias("hash")).where("text is not null")
+    last = hashed.select("hash").distinct().orderBy("hash").limit(sample_docs).agg(F.max("hash")).first()[0]
+    few = hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.any_value("text").alias("text"))
     word = scan(few).where("size(known) = 0").select(
         F.explode(F.regexp_extract_all("text", F.lit("([A-Za-z0-9_-]{6,})"), F.lit(1))).alias("value"))
     pick = lambda rows: rows.distinct().orderBy(F.xxhash64("value"), "value").limit(samples)
