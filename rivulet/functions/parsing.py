@@ -86,7 +86,7 @@ def parse_people_lines(
 
 
 # A people message: the text People( ... ) around exactly three fields.
-PEOPLE_MESSAGE_PATTERN = r"(?s)^People\((.*)\)$"
+PEOPLE_MESSAGE_PATTERN = r"(?s)^People\((.*)\)\z"
 
 
 def parse_people_message(

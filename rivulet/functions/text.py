@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 JVM_BLANKS = "".join(chr(c) for c in range(0x21))
 
 # A base-10 integer with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A decimal number with optional sign, fraction and exponent, or NaN or
 # Infinity with an optional sign.
-DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 
 def jvm_trim(col: Column) -> Column:
@@ -34,7 +34,7 @@ def split_fields(col: Column, sep: str = ",") -> Column:
     record needs, which is all the parsers look at.
     """
     quoted = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    return F.split(F.regexp_replace(col, f"({quoted})+$", ""), quoted, -1)
+    return F.split(F.regexp_replace(col, f"({quoted})+\\z", ""), quoted, -1)
 
 
 def parse_long(text: Column) -> Column:
@@ -78,7 +78,7 @@ def split_words(col: Column) -> Column:
 def split_words_keep_inner(col: Column) -> Column:
     """Tokens split at every single space; leading and inner empty tokens kept,
     trailing ones dropped, so a line of spaces gives none."""
-    stripped = F.regexp_replace(col, " +$", "")
+    stripped = F.regexp_replace(col, r" +\z", "")
     return F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, " ", -1)
     )

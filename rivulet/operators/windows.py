@@ -16,14 +16,17 @@ from rivulet.operators.scan import DEFAULT_BLOCK_SPAN, keyed_scan
 
 def window_start(t: Column, size_ms: int) -> Column:
     """Start of the tumbling window of ``size_ms`` that holds ``t``."""
-    return t - F.pmod(t, F.lit(size_ms))
+    return F.try_subtract(t, F.pmod(t, F.lit(size_ms)))
 
 
 def with_tumbling_window(df: DataFrame, time_ms: str, size_ms: int) -> DataFrame:
-    """Add ``window_start_ms`` and ``window_end_ms`` for a tumbling window."""
+    """Add ``window_start_ms`` and ``window_end_ms`` for a tumbling window.
+
+    A start or end beyond the range of 64 bits is null.
+    """
     start = window_start(F.col(time_ms), size_ms)
     return df.withColumns(
-        {"window_start_ms": start, "window_end_ms": start + F.lit(size_ms)}
+        {"window_start_ms": start, "window_end_ms": F.try_add(start, F.lit(size_ms))}
     )
 
 

@@ -82,7 +82,7 @@ def _rise_job(spark: SparkSession, src: str, delay_ms: int, rearm: bool, name: s
         # Bad lines stay in the stream under a null key, which the step skips:
         # a filter here would be pushed below the watermark and hide the
         # end-of-input record from it.
-        rows = stream.withWatermark("arrival_time", "0 seconds").select(
+        rows = stream.withWatermark("arrival_time", "1 millisecond").select(
             "seq", F.when(ok, cols["id"]).alias("id"), cols["ts_ms"].alias("ts_ms"),
             cols["temperature"].alias("temperature"), "arrival_time",
         )

@@ -154,7 +154,8 @@ def running_sum_step(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
     nulls = rows["score_null"].to_numpy(bool)
     scores = np.where(nulls, 0.0, rows["score"].to_numpy(np.float64))
     seen = np.cumsum(~nulls) + (1 if has_total else 0)
-    sums = (total if has_total else 0.0) + np.cumsum(scores)
+    # Added one by one from the carried total, so that restarts don't change how the sum rounds.
+    sums = np.cumsum(np.r_[total if has_total else 0.0, scores])[1:]
     state.update((float(sums[-1]), bool(seen[-1] > 0), name, True))
     yield pd.DataFrame({
         "seq": pd.Series(rows["seq"].to_numpy(np.int64), dtype="int64"),

@@ -23,10 +23,13 @@ CHUNKS = 3
 
 
 def _read(spark: SparkSession, base: str, sub: str = "out") -> DataFrame:
-    return spark.read.parquet(f"{base}/{sub}")
+    """The stream's output; a stream that wrote no rows gives an empty table with its columns."""
+    schema = spark.read.parquet(f"{base}/{sub}-columns").schema
+    return spark.read.schema(schema).parquet(f"{base}/{sub}")
 
 
 def _parquet_sink(df: DataFrame, out: str, mode: str = "append"):
+    df.sparkSession.createDataFrame([], df.schema).write.mode("ignore").parquet(f"{out}-columns")
     return df.writeStream.outputMode(mode).format("parquet").option("path", out)
 
 
@@ -58,7 +61,7 @@ def _stream_rise(spark: SparkSession, folder: str, delay_ms: int, rearm: bool, n
         rows = keyed.with_null_flags(
             stream.select("seq", "id", "ts_ms", "temperature", "arrival_time"), "temperature"
         ).withColumn("ts_null", F.col("ts_ms").isNull())
-        rows = rows.withWatermark("arrival_time", "0 seconds")
+        rows = rows.withWatermark("arrival_time", "1 millisecond")
         alerts = keyed.apply_keyed(
             rows, ["id"], keyed.rise_step(delay_ms, rearm), keyed.RISE_OUTPUT, keyed.RISE_STATE,
             GroupStateTimeout.EventTimeTimeout,

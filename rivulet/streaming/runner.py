@@ -51,21 +51,22 @@ def end_of_input(df: DataFrame, time_col: str = "arrival_time", at: datetime = E
     return df.sparkSession.range(0, 1, 1, 1).select(*cols)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 600) -> None:
+def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int | None = None) -> None:
     """Run a streaming query until it has read everything available, then stop it."""
     run_all_available({"": (writer, checkpoint)}, timeout_s)
 
 
-def run_all_available(writers: dict[str, tuple[DataStreamWriter, str]], timeout_s: int = 600) -> None:
+def run_all_available(writers: dict[str, tuple[DataStreamWriter, str]], timeout_s: int | None = None) -> None:
     """Start several queries together, each until it has read everything
-    available, wait for all of them, and stop them; the first failure is raised."""
+    available, wait for all of them, and stop them; the first failure is raised.
+    They may take as long as they need unless ``timeout_s`` is given."""
     queries = [w.option("checkpointLocation", ck).trigger(availableNow=True).start() for w, ck in writers.values()]
     try:
         for query in queries:
-            finished = query.awaitTermination(timeout_s)
+            finished = query.awaitTermination(timeout_s)  # None where there is no limit
             if query.exception() is not None:
                 raise query.exception()
-            if not finished:
+            if finished is False:
                 raise TimeoutError(f"streaming query did not finish in {timeout_s} s")
     finally:
         for query in queries:
@@ -113,7 +114,7 @@ def replay(
     # Nullable throughout: the end-of-input record has a null key.
     schema = StructType([StructField(f.name, f.dataType, True) for f in table.schema.fields])
     pieces = [table.where((F.col(order) >= lo) & (F.col(order) < hi)) for lo, hi in order_ranges(table, order, chunks)]
-    for piece in pieces:
+    for piece in pieces or [table.limit(0)]:  # an empty feed runs once, to give an empty result
         piece.write.mode("append").parquet(src)
         stream = spark.readStream.schema(schema).parquet(src)
         _run_all(build(stream, out), ck)
