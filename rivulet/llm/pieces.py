@@ -29,7 +29,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 NORMAL, UNKNOWN, BYTE, UNIGRAM, BPE = 1, 2, 6, 1, 2
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+#: Rows whose words or ids a worker holds as Python objects at a time.
+ROWS = 128
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -55,6 +57,13 @@ def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS``."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 class Model:
     """What a SentencePiece model file says: pieces (text, score, type) and how to normalise."""
 
@@ -160,7 +169,7 @@ def encode(docs: DataFrame, model_path: str, keep: list[str], text_col: str = "t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
-        for batch in batches:
+        for batch in _few(batches):
             found = list(encoder(model_path, threads).encode([t or "" for t in batch.column(1).to_pylist()]))
             ends = np.r_[0, np.cumsum([ids.size for ids, _ in found])].astype(np.int32)
             flat = np.concatenate([ids for ids, _ in found] or [np.zeros(0, "<u4")]).astype(np.int32)
@@ -175,7 +184,7 @@ def decode(tokens: DataFrame, model_path: str) -> DataFrame:
     """Add ``text`` to rows with ``ids``; null ids give a null text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             ids = batch.column("ids").to_pylist()
             texts = iter(encoder(model_path).tokenizer.decode_batch([x for x in ids if x is not None], skip_special_tokens=False))
             yield batch.append_column("text", pa.array([None if x is None else next(texts) for x in ids], pa.string()))
