@@ -20,6 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,8 @@ from rivulet.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 NORMAL, UNKNOWN, BYTE, UNIGRAM, BPE = 1, 2, 6, 1, 2
-#: Words whose ids a Python worker remembers.
-REMEMBERED = 200_000
+#: Words whose ids a Python worker remembers; each takes about 200 bytes.
+REMEMBERED = 600_000
 #: Rows whose words or ids a worker holds as Python objects at a time.
 ROWS = 128
 
@@ -130,16 +131,16 @@ class PieceEncoder:
     def _learn(self, words: list[str]) -> None:
         share = -(-len(words) // self.threads)
         lists = [words[at : at + share] for at in range(0, len(words), share)]
-        found = []
         for one, mine in zip(self.tokenizer.encode_batch(lists, is_pretokenized=True, add_special_tokens=False), lists, strict=True):
-            ends = np.cumsum(np.bincount(np.array(one.word_ids, int), minlength=len(mine))).tolist()
-            ids = one.ids
-            found += [ids[a:b] for a, b in pairwise([0, *ends])]
-        self.known.update((w, np.array(ids, "<u4").tobytes()) for w, ids in zip(words, found, strict=True))
+            ends = np.cumsum(np.bincount(np.array(one.word_ids, int), minlength=len(mine))) * 4
+            ids = np.array(one.ids, "<u4").tobytes()
+            self.known.update((w, ids[a:b]) for w, (a, b) in zip(mine, pairwise([0, *ends.tolist()]), strict=True))
         # The peer puts a space before what it gets, if anything, so words that start with one are given without it.
-        asked = [(w, ids) for w, ids in zip(words, found, strict=True) if w[0] == SPACE < w or not self.model.prefix]
-        theirs = self.peer.encode([w[self.model.prefix :].replace(SPACE, " ") for w, _ in asked], num_threads=1)
-        other = {w: np.array(right, "<u4").tobytes() for (w, ids), right in zip(asked, theirs, strict=True) if ids != right}
+        asked = [w for w in words if w[0] == SPACE < w or not self.model.prefix]
+        theirs = self.peer.encode([w[self.model.prefix :].replace(SPACE, " ") for w in asked], num_threads=1)
+        pack = struct.pack
+        found = ((w, pack(f"<{len(ids)}I", *ids)) for w, ids in zip(asked, theirs, strict=True))
+        other = {w: ids for w, ids in found if ids != self.known[w]}
         self.known.update(other)
         self.different.update(other)
 
@@ -155,6 +156,32 @@ class PieceEncoder:
             yield ids, not self.different or self.different.isdisjoint(words)
 
 
+class PieceDecoder:
+    """Texts of ids: the bytes that each piece stands for, joined; the tokenizer decodes what isn't UTF-8 then."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as file:
+            self.model = Model(file.read())
+        self.tokenizer = self.model.backend()
+        self.pieces = pa.array([bytes([int(p[1:-1], 16)]) if t == BYTE else p.replace(SPACE, " ").encode() for p, _, t in self.model.pieces], pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        ends = pa.array(np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))], pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(ends, self.pieces.take(ids.flatten())), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([None if x is None else self.tokenizer.decode(x, skip_special_tokens=False) for x in ids.to_pylist()], pa.string())
+        if self.model.prefix:
+            texts = pc.replace_substring_regex(texts, r"\A ", "", max_replacements=1)
+        return pc.if_else(ids.is_valid(), texts, None)
+
+
+@cache
+def decoder(path: str) -> PieceDecoder:
+    return PieceDecoder(path)
+
+
 @cache
 def encoder(path: str, threads: int = 1) -> PieceEncoder:
     return PieceEncoder(path, threads)
@@ -185,9 +212,7 @@ def decode(tokens: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _few(batches):
-            ids = batch.column("ids").to_pylist()
-            texts = iter(encoder(model_path).tokenizer.decode_batch([x for x in ids if x is not None], skip_special_tokens=False))
-            yield batch.append_column("text", pa.array([None if x is None else next(texts) for x in ids], pa.string()))
+            yield batch.append_column("text", decoder(model_path).decode(batch.column("ids")))
 
     return tokens.mapInArrow(run, tokens.withColumn("text", F.lit("").cast("string")).schema)
 

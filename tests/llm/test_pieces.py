@@ -2,9 +2,10 @@ import os
 import random
 import struct
 
+import pyarrow as pa
 import sentencepiece
 
-from rivulet.llm.pieces import PieceEncoder, decode, encode
+from rivulet.llm.pieces import PieceDecoder, PieceEncoder, decode, encode
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 TEXTS = [None, "", " ", "   ", "a", "Hello, world!\n\n  It's  12.5% – naïve 日本語 𝄞\t▁x", "<s> </s> <0x0A> <unk>", "x" * 3000, "word. " * 3000, "a\r\nb\x00c", " lead and trail  "]
@@ -45,6 +46,17 @@ def test_ids_equal_those_of_the_sentencepiece_library(tmp_path):
             assert parity or "<0x0A>" in text  # a unigram text that spells a byte piece's name
 
 
+def test_ids_decode_as_the_tokenizer_decodes_them(tmp_path):
+    rng = random.Random(7)
+    for path in (PATH, unigram_model(tmp_path / "unigram.model")):
+        ours = PieceDecoder(path)
+        size = len(ours.pieces)
+        lists = [None, []] + [[rng.randrange(size if n % 2 else min(size, 259)) for _ in range(n)] for n in range(40)]
+        for ids in lists:  # random ids hold bytes that are no UTF-8
+            expected = None if ids is None else ours.tokenizer.decode(ids, skip_special_tokens=False)
+            assert ours.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [expected]
+
+
 def test_texts_come_back_and_odd_rows_stay(spark):
     docs = spark.createDataFrame([(i % 9 or None, t, "clash") for i, t in enumerate(TEXTS)] * 2, "doc_id long, text string, ids string")
     found = decode(encode(docs, PATH, ["doc_id", "ids"]), PATH).collect()
