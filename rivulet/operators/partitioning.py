@@ -26,14 +26,20 @@ def rebalance(df: DataFrame, n: int) -> DataFrame:
     return _tag(df.repartition(n))
 
 
-def rescale(df: DataFrame, n: int) -> DataFrame:
-    """Neighbour layout: merge adjacent partitions without a shuffle when shrinking.
+def rescale(df: DataFrame, n: int | None = None) -> DataFrame:
+    """Neighbour layout: each source partition deals its rows in turn to its own stretch of targets.
 
-    ``coalesce`` joins neighbouring input partitions; growing needs a shuffle,
-    which is round robin.
+    With S source partitions, partition i owns the targets from i*n/S up to
+    (i+1)*n/S; where that stretch is empty, neighbours share a target. The rule
+    is the same for growing and shrinking. ``n`` defaults to 2*S.
     """
-    current = df.rdd.getNumPartitions()
-    return _tag(df.coalesce(n) if n <= current else df.repartition(n))
+    sources = df.rdd.getNumPartitions()
+    n = n or max(1, 2 * sources)
+    source, nth = F.spark_partition_id().cast("long"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    first = F.floor(source * n / sources)
+    width = F.greatest(F.floor((source + 1) * n / sources) - first, F.lit(1))
+    placed = df.withColumn("_target", (first + F.pmod(nth, width)).cast("int"))
+    return _tag(placed.repartitionById(n, "_target").drop("_target"))
 
 
 def shuffle(df: DataFrame, n: int, order: str = "seq", seed: int = 42) -> DataFrame:

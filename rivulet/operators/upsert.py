@@ -13,6 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def changes(events: DataFrame, key: str = "id", order: str = "seq", name: str = "name", score: str = "score") -> DataFrame:
+    """What events leave to write, one row per key: the last ``name``, and the first ``score`` for a new key."""
+    return events.groupBy(key).agg(
+        F.max_by(F.col(name), F.col(order)).alias(name), F.min_by(F.col(score), F.col(order)).alias(score))
+
+
 def upsert_name(
     store: DataFrame,
     events: DataFrame,
@@ -24,11 +30,8 @@ def upsert_name(
     """Apply events in ``order``: a known key gets its ``name`` replaced (the
     score is never updated); an unknown key is inserted with the event's name
     and score. Output: the final table, one row per key of either input."""
-    per_key = events.groupBy(key).agg(
-        F.max_by(F.col(name), F.col(order)).alias("_last_name"),
-        F.min_by(F.col(score), F.col(order)).alias("_first_score"),
-        F.lit(True).alias("_has_events"),
-    )
+    per_key = changes(events, key, order, name, score).select(
+        key, F.col(name).alias("_last_name"), F.col(score).alias("_first_score"), F.lit(True).alias("_has_events"))
     before = store.select(key, name, score, F.lit(True).alias("_stored"))
     joined = before.join(per_key, on=key, how="full_outer")
     return joined.select(

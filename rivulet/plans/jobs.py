@@ -233,7 +233,7 @@ def repartition_layout_job(spark: SparkSession, src: str, n: int = 8, out: str |
     lines = read_table(spark, src, "sensor_lines").select("seq", "value")
     layouts = {
         "rebalance": partitioning.rebalance(lines, n),
-        "rescale": partitioning.rescale(lines, max(1, n // 4)),
+        "rescale": partitioning.rescale(lines),
         "shuffle": partitioning.shuffle(lines, n),
         "custom": partitioning.custom(lines, n, partitioning.string_hash_partition(F.col("value"), n)),
     }
@@ -289,12 +289,15 @@ def kafka_people_sink_job(spark: SparkSession, src: str, topic: str = "console-t
     return out
 
 
-def jdbc_upsert_job(spark: SparkSession, src: str, jdbc_url: str | None = None, out: str | None = None) -> DataFrame:
+def jdbc_upsert_job(spark: SparkSession, src: str, connect=None, out: str | None = None) -> DataFrame:
     """People stream upserted into the keyed people table (name-only updates)."""
     folder = out or run_folder(spark, "jdbc_upsert")
-    final = upsert.upsert_name(read_table(spark, src, "people_store"), read_table(spark, src, "people_events"))
+    events = read_table(spark, src, "people_events")
+    final = upsert.upsert_name(read_table(spark, src, "people_store"), events)
     out = _finish(spark, final, folder)
-    keyed.write_table(out, path=None if jdbc_url else f"{folder}/people", jdbc_url=jdbc_url)
+    keyed.write_table(out, f"{folder}/people")
+    if connect is not None:
+        keyed.upsert_table(upsert.changes(events), connect)
     return out
 
 
@@ -329,7 +332,7 @@ def jdbc_redis_fanout_job(spark: SparkSession, src: str, out: str | None = None)
     people.write.mode("overwrite").parquet(f"{folder}/input")
     shared = spark.read.parquet(f"{folder}/input")
     table = upsert.upsert_name(read_table(spark, src, "people_store"), shared)
-    keyed.write_table(table, path=f"{folder}/people")
+    keyed.write_table(table, f"{folder}/people")
     out = _finish(spark, peoples_hash(shared), folder)
     keyed.write_hash(out, path=f"{folder}/hash")
     return out

@@ -28,8 +28,8 @@ def partition_rebalance(spark: SparkSession, folder: str, n: int = 8) -> DataFra
     return partitioning.rebalance(rows, n).select("seq", "part")
 
 
-def partition_rescale(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
-    """Raw lines merged into ``n`` neighbouring partitions."""
+def partition_rescale(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
+    """Raw lines dealt among neighbouring partitions, twice as many as the input has by default."""
     rows = read_table(spark, folder, "sensor_lines").select("seq", "value")
     return partitioning.rescale(rows, n).select("seq", "part")
 

@@ -309,12 +309,13 @@ def _archive(spark: SparkSession, src: str) -> DataFrame:
     return topic_plans.archive(spark, src)
 
 
-def kafka_relay_job(spark: SparkSession, src: str) -> DataFrame:
+def kafka_relay_job(spark: SparkSession, src: str, servers: str | None = None) -> DataFrame:
     """Sensor topic from the earliest offsets -> every record once to the sink topic.
 
     Copies read twice are dropped by their (partition, offset) identity in the
     state store; each batch's published records and quarantine are written
-    under its batch id, with the source position in record headers.
+    under its batch id, with the source position in record headers. With
+    ``servers`` the records also go to that broker.
     """
 
     def process_for(out: str):
@@ -323,9 +324,10 @@ def kafka_relay_job(spark: SparkSession, src: str) -> DataFrame:
             good = framed.where(F.col("_ok")).drop("_ok")
             good.write.mode("overwrite").parquet(f"{out}/result/batch={batch_id}")
             headers = {"source_partition": "source_partition", "source_offset": "source_offset"}
-            topic_sink.outgoing(good, "sink-topic", headers=headers).write.mode("overwrite").parquet(
-                f"{out}/sink-topic/batch={batch_id}"
-            )
+            sent = topic_sink.outgoing(good, "sink-topic", headers=headers)
+            sent.write.mode("overwrite").parquet(f"{out}/sink-topic/batch={batch_id}")
+            if servers:
+                topic_sink.publish(sent, servers=servers)
             framed.where(~F.col("_ok")).drop("_ok").write.mode("overwrite").parquet(
                 f"{out}/quarantine/batch={batch_id}"
             )
@@ -377,12 +379,12 @@ def kafka_people_sink_job(spark: SparkSession, src: str, topic: str = "console-t
     return _result(spark, replay(spark, _people(spark, src), "seq", build, "kafka_people_sink_job", CHUNKS))
 
 
-def jdbc_upsert_job(spark: SparkSession, src: str, jdbc_url: str | None = None) -> DataFrame:
+def jdbc_upsert_job(spark: SparkSession, src: str, connect=None) -> DataFrame:
     """People stream upserted into the keyed people table, one table version per batch."""
     store = read_table(spark, src, "people_store")
 
     def build(stream: DataFrame, out: str):
-        step = keyed_sinks.upsert_batches(f"{out}/people", store, jdbc_url=jdbc_url)
+        step = keyed_sinks.upsert_batches(f"{out}/people", store, connect)
         return stream.select("seq", "id", "name", "score").writeStream.foreachBatch(step)
 
     base = replay(spark, _people(spark, src), "seq", build, "jdbc_upsert_job", CHUNKS)
@@ -401,14 +403,14 @@ def redis_people_sink_job(spark: SparkSession, src: str, client_factory=None) ->
     return keyed_sinks.latest_version(spark, f"{base}/out/hash")
 
 
-def jdbc_redis_fanout_job(spark: SparkSession, src: str) -> DataFrame:
+def jdbc_redis_fanout_job(spark: SparkSession, src: str, connect=None, client_factory=None) -> DataFrame:
     """One people stream into the keyed table and the ``peoples`` hash; returns the hash."""
     from rivulet.plans.jobs import peoples_hash
 
     store = read_table(spark, src, "people_store")
 
     def build(stream: DataFrame, out: str):
-        step = keyed_sinks.fanout_batches(f"{out}/people", f"{out}/hash", store, peoples_hash)
+        step = keyed_sinks.fanout_batches(f"{out}/people", f"{out}/hash", store, peoples_hash, connect, client_factory)
         return stream.select("seq", "id", "name", "score").writeStream.foreachBatch(step)
 
     base = replay(spark, _people(spark, src), "seq", build, "jdbc_redis_fanout_job", CHUNKS)
@@ -513,7 +515,7 @@ def repartition_layout_job(spark: SparkSession, src: str, n: int = 8) -> DataFra
             lines = batch.where(F.col("seq").isNotNull()).select("seq", "value").persist()
             layouts = {
                 "rebalance": partitioning.rebalance(lines, n),
-                "rescale": partitioning.rescale(lines, max(1, n // 4)),
+                "rescale": partitioning.rescale(lines),
                 "shuffle": partitioning.shuffle(lines, n),
                 "custom": partitioning.custom(lines, n, partitioning.string_hash_partition(F.col("value"), n)),
             }

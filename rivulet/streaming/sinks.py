@@ -3,8 +3,8 @@
 Each micro-batch is merged into the target's previous contents and the
 result is written as the target's version for that batch id. A batch that
 is run again after a failure rewrites the same version from the same input,
-so replaying a batch leaves the target unchanged. With a JDBC URL or a Redis
-client the same contents go to the database or the hash as well.
+so replaying a batch leaves the target unchanged. With a database connection or a
+Redis client the batch's changes go to the database or the hash as well.
 
 Rewriting a whole version per batch suits targets that fit a scan per
 micro-batch; a large table would take a MERGE-capable store instead.
@@ -43,8 +43,12 @@ def merge_hash(previous: DataFrame | None, batch_hash: DataFrame) -> DataFrame:
     return merged.select("hash", "field", F.coalesce(F.col("value"), F.col("_old")).alias("value"))
 
 
-def upsert_batches(folder: str, initial: DataFrame, jdbc_url: str | None = None, table: str = "people"):
-    """foreachBatch step: upsert people events into the keyed table (name-only updates)."""
+def upsert_batches(folder: str, initial: DataFrame, connect: Callable[[], object] | None = None,
+                   table: str = "people"):
+    """foreachBatch step: upsert people events into the keyed table (name-only updates).
+
+    ``connect`` returns a connection to a database whose table takes the same changes.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -52,8 +56,8 @@ def upsert_batches(folder: str, initial: DataFrame, jdbc_url: str | None = None,
         store = initial if previous is None else previous
         merged = upsert.upsert_name(store, batch)
         _write_version(merged, folder, batch_id)
-        if jdbc_url:
-            keyed.write_table(spark.read.parquet(f"{folder}/batch={batch_id}"), jdbc_url=jdbc_url, table=table)
+        if connect is not None:
+            keyed.upsert_table(upsert.changes(batch), connect, table)
 
     return process
 
@@ -72,14 +76,14 @@ def hash_batches(folder: str, to_hash: Callable[[DataFrame], DataFrame], client_
 
 
 def fanout_batches(table_folder: str, hash_folder: str, initial: DataFrame,
-                   to_hash: Callable[[DataFrame], DataFrame]):
+                   to_hash: Callable[[DataFrame], DataFrame], connect=None, client_factory=None):
     """foreachBatch step writing one batch to the keyed table and to a hash.
 
     The batch is read once and kept for both writes; the two targets share
     no transaction, and each is versioned by batch id on its own.
     """
-    table_step = upsert_batches(table_folder, initial)
-    hash_step = hash_batches(hash_folder, to_hash)
+    table_step = upsert_batches(table_folder, initial, connect)
+    hash_step = hash_batches(hash_folder, to_hash, client_factory)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         shared = batch.persist()

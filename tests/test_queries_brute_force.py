@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.operators import partitioning
 from rivulet.operators.heavy_hitters import heavy_hitters
 from rivulet.plans import jobs, layouts, people, text, topics
 from tests.conftest import data_dir
@@ -171,7 +172,21 @@ def test_layouts(spark, sf):
     assert a == b
     sizes = collections.Counter(r.part for r in layouts.partition_rebalance(spark, folder, 8).collect())
     assert max(sizes.values()) - min(sizes.values()) <= 8
-    assert {r.part for r in layouts.partition_rescale(spark, folder, 2).collect()} <= {0, 1}
+    assert sorted(r.seq for r in layouts.partition_rescale(spark, folder).collect()) == sorted(lines)
+
+
+@pytest.mark.parametrize("sources, targets", [(3, 6), (3, 7), (6, 3), (7, 3), (4, 4), (1, 5), (5, 1), (3, None)])
+def test_rescale_deals_rows_to_neighbours_in_turn(spark, sources, targets):
+    rows = spark.range(0, 420, numPartitions=sources).withColumn("source", F.spark_partition_id())
+    got = collections.defaultdict(collections.Counter)
+    for r in partitioning.rescale(rows, targets).collect():
+        got[r.source][r.part] += 1
+    n = targets or 2 * sources
+    for source, per in got.items():
+        first = source * n // sources
+        assert sorted(per) == list(range(first, max(first + 1, (source + 1) * n // sources)))
+        assert max(per.values()) - min(per.values()) <= 1
+    assert sum(sum(per.values()) for per in got.values()) == 420 and len(got) == sources
 
 
 @pytest.mark.parametrize("sf", SCALES)
