@@ -39,26 +39,36 @@ class Triples:
     """Vectors of the letter triples seen so far, kept between texts."""
 
     def __init__(self) -> None:
-        self.keys, self.vectors = np.zeros(0, np.int64), np.zeros((0, DIMENSIONS), np.float32)
+        self.keys, self.places = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.vectors = np.zeros((1024, DIMENSIONS), np.float32)
 
     @staticmethod
     @cache
-    def letter(code: int) -> np.ndarray:
-        return np.random.default_rng([SEED, code]).choice(np.array([-1, 1], np.int8), DIMENSIONS)
+    def letter(code: int, place: int = 0) -> np.ndarray:
+        """A letter's vector, permuted by its place."""
+        return np.roll(np.random.default_rng([SEED, code]).choice(np.array([-1, 1], np.int8), DIMENSIONS), place)
 
     def rows(self, keys: np.ndarray) -> np.ndarray:
         """Row numbers of sorted distinct triples in ``vectors``."""
-        new = keys[~np.isin(keys, self.keys, assume_unique=True)]
+        at = np.searchsorted(self.keys, keys)
+        known = at < self.keys.size
+        known[known] = self.keys[at[known]] == keys[known]
+        new = keys[~known]
         if new.size:
             if self.keys.size > 30_000:  # unusual scripts; start afresh to bound the memory
                 self.__init__()
                 new = keys
-            bound = [np.roll(self.letter(k >> 42), 2) * np.roll(self.letter(k >> 21 & 0x1FFFFF), 1) * self.letter(k & 0x1FFFFF)
-                     for k in new.tolist()]
-            together = np.r_[self.keys, new]
+            first = self.keys.size
+            if first + new.size > len(self.vectors):
+                more = np.zeros((max(new.size, len(self.vectors)), DIMENSIONS), np.float32)
+                self.vectors = np.concatenate([self.vectors, more])
+            for row, k in enumerate(new.tolist(), first):
+                self.vectors[row] = self.letter(k >> 42, 2) * self.letter(k >> 21 & 0x1FFFFF, 1) * self.letter(k & 0x1FFFFF)
+            together, places = np.r_[self.keys, new], np.r_[self.places, first : first + new.size]
             order = np.argsort(together)
-            self.keys, self.vectors = together[order], np.concatenate([self.vectors, np.array(bound, np.float32)])[order]
-        return np.searchsorted(self.keys, keys)
+            self.keys, self.places = together[order], places[order]
+            at = np.searchsorted(self.keys, keys)
+        return self.places[at]
 
     def profile(self, keys: np.ndarray) -> np.ndarray:
         """Sum of the vectors of all triples, repeats included."""
