@@ -1,8 +1,8 @@
 """Secrets in texts: three known forms, and random strings told apart by character Markov models.
 
 Known forms are assignments of a value to a name like ``password``, access key
-ids that start with AKIA, and long lower-case hex strings. Other long tokens are
-scored by two first-order Markov models over characters, one trained on random
+ids that start with AKIA, and long lower-case hex strings. Other long tokens, and
+the long parts that known forms leave of a token, are scored by two first-order Markov models over characters, one trained on random
 strings and one on ordinary identifiers. A token is a secret if the logarithm of
 the models' likelihood ratio exceeds ``MIN_RATIO``.
 
@@ -30,7 +30,9 @@ KNOWN = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+#: Length from which a token, or what a known secret leaves of it, is scored.
+LEAST_TOKEN = 20
+TOKEN = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{LEAST_TOKEN},}}+"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Strings of each label that train the models, those with the smallest hashes.
 SAMPLES = 20_000
@@ -123,11 +125,27 @@ def _ratio(value: Column, model: Column) -> Column:
     return F.aggregate(steps, F.lit(0.0), lambda s, i: s + F.get(model, (code(i) - 1) * len(ALPHABET) + code(i + 1) - 1))
 
 
+def _apart(token: Column) -> Column:
+    """The parts of a token outside all known secrets that are long enough to score; often the whole token."""
+    def part(start: Column, end: Column) -> Column:
+        value = F.substring(token["value"], start - token["start"] + 1, end - start)
+        span = F.struct(start.alias("start"), token["rank"].alias("rank"), end.alias("end"),
+                        token["kind"].alias("kind"), value.alias("value"))
+        return F.when(end - start >= LEAST_TOKEN, F.array(span)).otherwise(F.array().cast(_SPAN))
+
+    def step(done: Column, known: Column) -> Column:
+        return F.struct(F.greatest(done["at"], known["end"]).alias("at"),
+                        F.concat(done["parts"], part(done["at"], known["start"])).alias("parts"))
+
+    within = F.filter("known", lambda k: (k["start"] < token["end"]) & (token["start"] < k["end"]))
+    start = F.struct(token["start"].alias("at"), F.array().cast(_SPAN).alias("parts"))
+    return F.aggregate(within, start, step, lambda done: F.concat(done["parts"], part(done["at"], token["end"])))
+
+
 def judge(scanned: DataFrame, ratios: list[float], min_ratio: float = MIN_RATIO) -> DataFrame:
-    """Turn ``known`` and ``tokens`` into ``spans``: known secrets, and tokens apart from them that look random."""
+    """Turn ``known`` and ``tokens`` into ``spans``: known secrets, and what looks random in the tokens outside them."""
     model = F.from_json(F.lit(json.dumps([round(x, 4) for x in ratios])), "array<double>")
-    apart = lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))
-    random = F.filter("tokens", lambda t: apart(t) & (_ratio(t["value"], model) > min_ratio))
+    random = F.filter(F.flatten(F.transform("tokens", _apart)), lambda t: _ratio(t["value"], model) > min_ratio)
     return scanned.withColumn("spans", F.array_sort(F.concat("known", random))).drop("known", "tokens")
 
 
@@ -137,8 +155,8 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text", strin
 
     A span has a start, an end (exclusive, in characters), a kind and a value;
     they come by start. ``strings`` holds labelled samples (value, random); by
-    default they come from ``docs``. Tokens that overlap a known secret aren't
-    reported again. A null or empty text has no spans; repeated rows stay
+    default they come from ``docs``. Where a token overlaps a known secret, only
+    its other parts are scored. A null or empty text has no spans; repeated rows stay
     repeated; an empty table gives an empty result.
     """
     texts = docs.select(F.struct(*keep).alias("row"), F.col(text_col).alias("text"))
