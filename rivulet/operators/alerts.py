@@ -51,13 +51,22 @@ def jump_alert(
 ALERT_SCHEMA = "id string, alert_ms long"
 
 
+TIMER_SCHEMA = ALERT_SCHEMA + ", fired boolean"
+#: What a row of ``rise_timers`` is: a reading, or a key's state with no timer, a pending or a fired one.
+READING, IDLE, PENDING, FIRED = range(4)
+
+
 def _alerts_frame(ids: list, alert_ms: list) -> pd.DataFrame:
     return pd.DataFrame(
         {"id": pd.Series(ids, dtype="string"), "alert_ms": pd.Series(alert_ms, dtype="int64")}
     )
 
 
-def _walk_runs(delay_ms: int, rearm: bool):
+def _timer_frame(key: str, deadline: int, fired: bool) -> pd.DataFrame:
+    return _alerts_frame([key], [deadline]).assign(fired=pd.Series([fired], dtype="boolean"))
+
+
+def _walk_runs(delay_ms: int, rearm: bool, resume: bool = False):
     """Walk runs of readings (rows sorted by id, run, seq) and emit alerts.
 
     A run starts with no deadline. Per reading, in order: a set, unfired
@@ -67,6 +76,11 @@ def _walk_runs(delay_ms: int, rearm: bool):
     deadline still unfired when its run ends fires. Rows stream through in
     Arrow batches and only the current run's state is held, so a long run
     costs time, not memory.
+
+    With ``resume`` a run may begin with a key's earlier state, and a timer
+    still set when its run ends is returned with its flag ``fired`` instead;
+    alerts have a null there. Only a key's last run can end so, because the
+    fall that ends any other clears the timer.
     """
 
     def walk(batches):
@@ -81,14 +95,21 @@ def _walk_runs(delay_ms: int, rearm: bool):
             with np.errstate(invalid="ignore"):
                 rise = v > prev
                 clear = (v < prev) | (prev == 0.0)
+            if resume:
+                kind, until = pdf["kind"].to_numpy(np.int64), pdf["until"].to_numpy(np.int64)
             out_ids, out_ms = [], []
             for i in range(len(v)):
                 if ids[i] != cur_id or runs[i] != cur_run:
-                    if deadline is not None and not fired:
+                    if resume and deadline is not None:
+                        yield _timer_frame(cur_id, deadline, fired)
+                    elif deadline is not None and not fired:
                         out_ids.append(cur_id)
                         out_ms.append(deadline)
                     cur_id, cur_run = ids[i], runs[i]
                     deadline, fired = None, False
+                if resume and kind[i] != READING:
+                    deadline, fired = (None if kind[i] == IDLE else int(until[i])), bool(kind[i] == FIRED)
+                    continue
                 if deadline is not None and not fired and deadline <= now[i]:
                     out_ids.append(cur_id)
                     out_ms.append(deadline)
@@ -102,8 +123,11 @@ def _walk_runs(delay_ms: int, rearm: bool):
                 elif clear[i]:
                     deadline, fired = None, False
             if out_ids:
-                yield _alerts_frame(out_ids, out_ms)
-        if deadline is not None and not fired:
+                alerts = _alerts_frame(out_ids, out_ms)
+                yield alerts.assign(fired=pd.Series([None] * len(alerts), dtype="boolean")) if resume else alerts
+        if resume and deadline is not None:
+            yield _timer_frame(cur_id, deadline, fired)
+        elif deadline is not None and not fired:
             yield _alerts_frame([cur_id], [deadline])
 
     return walk
@@ -126,8 +150,10 @@ def clock_prev_and_run(rows: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) ->
     values; a table with one row per (key, block) carries the clock, the last
     value and the fall count from earlier blocks -- the first row of a block
     falls or not against the previous block's last value -- and is joined
-    back on (key, block), the partitioning the window already has.
+    back on (key, block), the partitioning the window already has. Other
+    columns are kept.
     """
+    others = [c for c in rows.columns if c not in ("id", "seq", "t", "v")]
     # Never null, so the join infers no extra filter on one branch and the
     # window's shuffle is computed once and reused by the block table.
     blk = F.coalesce(F.floor(F.col("seq") / F.lit(block_span)).cast("long"), F.lit(-1))
@@ -168,7 +194,7 @@ def clock_prev_and_run(rows: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) ->
     out = data.join(carry, on=["id", "_blk"], how="inner")
     first = F.col("_first")
     return out.select(
-        "id", "seq", "t", "v",
+        "id", "seq", "t", "v", *others,
         F.greatest(F.col("_cnow"), F.col("_now")).alias("now"),
         F.when(first, F.col("_fprev")).otherwise(F.col("_lp")).alias("prev"),
         (F.col("_cfalls") + F.when(first, F.lit(0)).otherwise(F.col("_ffall") + F.col("_lf_before")))
@@ -208,3 +234,23 @@ def rise_alert(
         .sortWithinPartitions("id", "run", "seq")
         .mapInPandas(_walk_runs(delay_ms, rearm), ALERT_SCHEMA)
     )
+
+
+def rise_timers(rows: DataFrame, delay_ms: int, rearm: bool, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """``rise_alert`` over a part of a feed, resumed from each key's earlier state.
+
+    ``rows`` have ``id, seq, t, v, kind, until``. A key's state, if it has one,
+    is its first row: largest time, last value, and the timer in ``kind`` and
+    ``until``. Output: ``id, alert_ms, fired``, where ``fired`` is null for an
+    alert and otherwise tells whether the timer that the key is left with fired.
+    """
+    runs = clock_prev_and_run(rows, block_span)
+    # A first value below 0.0 counts as a fall, after which a new run starts. Earlier state belongs to that run.
+    state_run = (F.col("v") < 0.0).cast("long")
+    return (
+        runs.withColumn("run", F.when(F.col("kind") == READING, F.col("run")).otherwise(state_run))
+        .select("id", "run", "seq", "now", "v", "prev", "kind", "until")
+        .repartition("id", "run")
+        .sortWithinPartitions("id", "run", "seq")
+        .mapInPandas(_walk_runs(delay_ms, rearm, resume=True), TIMER_SCHEMA)
+    )

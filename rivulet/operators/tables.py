@@ -48,6 +48,11 @@ def retract_changelog(
         running={"_c": ("count", F.lit(1))},
         block_span=block_span,
     )
+    return count_changes(counted, key, order)
+
+
+def count_changes(counted: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:
+    """The changes of ``retract_changelog`` from rows with their key's running count ``_c``."""
     changes = F.when(
         F.col("_c") > 1,
         F.array(

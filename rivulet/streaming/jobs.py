@@ -1,8 +1,8 @@
 """The feed jobs as Structured Streaming queries.
 
 Each job reads its feed as a stream, parses it, sends unparsable lines to a
-quarantine, runs its operator -- keyed state in the state store where the
-job keeps state -- and writes its result and a labelled text copy per
+quarantine, runs its operator -- with state per key where the job keeps
+state -- and writes its result and a labelled text copy per
 micro-batch id, so a retried batch replaces its own output. The functions of
 (spark, folder) backfill the job from the feed's archive table in chunks,
 stopping and restarting it between chunks, and return the result.
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rivulet.functions.parsing import parse_people_lines, parse_sensor_lines, sensor_columns
 from rivulet.functions.text import parse_long
@@ -60,10 +59,9 @@ def jump_alert_job(spark: SparkSession, src: str) -> DataFrame:
 
     def build(stream: DataFrame, out: str):
         parsed = parse_sensor_lines(stream, keep=("seq", "arrival_time"))
-        rows = keyed.with_null_flags(parsed.good.select("seq", "id", "temperature"), "temperature")
-        alerts = keyed.apply_keyed(rows, ["id"], keyed.jump_step(), keyed.JUMP_OUTPUT, keyed.JUMP_STATE)
+        step = keyed.jump_alert_batches(result_batches(out, "alert"), f"{out}/state")
         return {
-            "alerts": alerts.writeStream.foreachBatch(result_batches(out, "alert")),
+            "alerts": parsed.good.select("seq", "id", "temperature").writeStream.foreachBatch(step),
             "quarantine": _file_sink(parsed.bad, f"{out}/quarantine"),
         }
 
@@ -80,20 +78,15 @@ def _rise_job(spark: SparkSession, src: str, delay_ms: int, rearm: bool, name: s
         cols = sensor_columns(F.col("value"))
         ok = cols["_ok"] & cols["ts_ms"].isNotNull() & cols["temperature"].isNotNull()
         # Bad lines stay in the stream under a null key, which the step skips:
-        # a filter here would be pushed below the watermark and hide the
-        # end-of-input record from it.
-        rows = stream.withWatermark("arrival_time", "1 millisecond").select(
+        # a filter here would hide the end-of-input record from it.
+        rows = stream.select(
             "seq", F.when(ok, cols["id"]).alias("id"), cols["ts_ms"].alias("ts_ms"),
             cols["temperature"].alias("temperature"), "arrival_time",
         )
-        rows = keyed.with_null_flags(rows, "temperature").withColumn("ts_null", F.col("ts_ms").isNull())
-        alerts = keyed.apply_keyed(
-            rows, ["id"], keyed.rise_step(delay_ms, rearm), keyed.RISE_OUTPUT, keyed.RISE_STATE,
-            GroupStateTimeout.EventTimeTimeout,
-        )
+        step = keyed.rise_alert_batches(result_batches(out, "alert", text_of=alert_text), f"{out}/state", delay_ms, rearm)
         bad = parse_sensor_lines(stream, keep=("seq", "arrival_time")).bad
         return {
-            "alerts": alerts.writeStream.foreachBatch(result_batches(out, "alert", text_of=alert_text)),
+            "alerts": rows.writeStream.foreachBatch(step),
             "quarantine": _file_sink(bad, f"{out}/quarantine"),
         }
 
@@ -102,12 +95,12 @@ def _rise_job(spark: SparkSession, src: str, delay_ms: int, rearm: bool, name: s
 
 
 def rise_alert_latched_job(spark: SparkSession, src: str) -> DataFrame:
-    """Sensor feed -> latched rise alerts (1 s), per-key state and timers in the state store."""
+    """Sensor feed -> latched rise alerts (1 s), state and timers kept per key."""
     return _rise_job(spark, src, 1000, False, "rise_alert_latched_job")
 
 
 def rise_alert_rearming_job(spark: SparkSession, src: str) -> DataFrame:
-    """Sensor feed -> re-arming rise alerts (5 s), per-key state and timers in the state store."""
+    """Sensor feed -> re-arming rise alerts (5 s), state and timers kept per key."""
     return _rise_job(spark, src, 5000, True, "rise_alert_rearming_job")
 
 
@@ -195,7 +188,7 @@ def sensor_arrival_window_max_job(spark: SparkSession, src: str) -> DataFrame:
         cols = sensor_columns(F.col("value"))
         ok = cols["_ok"] & cols["ts_ms"].isNotNull() & cols["temperature"].isNotNull()
         # Bad lines group under a null key rather than being filtered, so no
-        # filter can be pushed below the watermark (see ``_rise_job``).
+        # filter can be pushed below the watermark and hide the end-of-input record.
         windows = _native_window(stream, F.when(ok, cols["id"]), F.when(ok, cols["temperature"]), F.max, 10000)
         windows = windows.withColumnsRenamed({"k": "id", "v": "max_temperature"})
         bad = parse_sensor_lines(stream, keep=("seq", "arrival_time")).bad
@@ -241,9 +234,8 @@ def table_sql_job(spark: SparkSession, src: str) -> DataFrame:
     def build(stream: DataFrame, out: str):
         parsed = parse_people_lines(stream, keep=("seq", "arrival_time"))
         kept = select_filter(parsed.good)
-        changes = keyed.apply_keyed(
-            kept.select("seq", "id"), ["id"], keyed.retract_count_step, keyed.RETRACT_OUTPUT, keyed.COUNT_STATE
-        )
+        changes = keyed.retract_count_batches(result_batches(out, "retract", ["is_add", "id", "cnt"]), f"{out}/state")
+
         def append(batch: DataFrame, batch_id: int) -> None:
             batch.write.mode("overwrite").parquet(f"{out}/append/batch={batch_id}")
             text.labelled(batch.select("id", "name", "score"), "append").write.mode("overwrite").text(
@@ -252,7 +244,7 @@ def table_sql_job(spark: SparkSession, src: str) -> DataFrame:
 
         return {
             "append": kept.writeStream.foreachBatch(append),
-            "retract": changes.writeStream.foreachBatch(result_batches(out, "retract", ["is_add", "id", "cnt"])),
+            "retract": kept.select("seq", "id").writeStream.foreachBatch(changes),
             "quarantine": _file_sink(parsed.bad, f"{out}/quarantine"),
         }
 
@@ -264,9 +256,8 @@ def keyed_running_sum_job(spark: SparkSession, src: str) -> DataFrame:
     people = read_table(spark, src, "people_events")
 
     def build(stream: DataFrame, out: str):
-        rows = keyed.with_null_flags(stream.select("seq", "id", "name", "score"), "score")
-        sums = keyed.apply_keyed(rows, ["id"], keyed.running_sum_step, keyed.SUM_OUTPUT, keyed.SUM_STATE)
-        return sums.writeStream.foreachBatch(result_batches(out, "sum", ["id", "name", "score_sum"]))
+        step = keyed.running_sum_batches(result_batches(out, "sum", ["id", "name", "score_sum"]), f"{out}/state")
+        return stream.select("seq", "id", "name", "score").writeStream.foreachBatch(step)
 
     return _result(spark, replay(spark, people, "seq", build, "keyed_running_sum_job", CHUNKS))
 

@@ -1,258 +1,158 @@
-"""Keyed state across micro-batches with ``applyInPandasWithState``.
+"""Stream operators with state per key, run per micro-batch.
 
-Each function here is the per-key step of a stream operator: it receives the
-key's rows of one micro-batch and the key's state, handles the rows in
-arrival order, updates the state and returns its output rows. Spark keeps
-the state in its checkpointed state store, so it survives restarts, and
-routes each key to one task per micro-batch.
+A micro-batch may hold any share of one key's rows, so no step gathers a key's
+rows in memory. Each function here gives a ``foreachBatch`` step that runs the
+blocked scans of the batch operators over the micro-batch. What earlier
+batches leave of a key is one row, which is put before the key's new rows; the
+rows for the next batch are written to a state folder, one entry per batch id.
+A batch re-run after a failure reads the same state and overwrites its own.
 
-Doubles reach pandas with null and NaN both as NaN, so the frames carry an
-explicit ``<col>_null`` flag wherever the two must differ.
-
-Rows whose key is null are the end-of-input record (see
-``rivulet.streaming.runner``); steps produce nothing for them.
+``emit(rows, batch_id)`` writes a step's result. Rows whose key is null are
+skipped; one of them is the end-of-input record (see ``rivulet.streaming.runner``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from rivulet.streaming.runner import FLUSH_AT_MS
-
-
-def _rows(pdfs: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return pd.DataFrame()
-    return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
-
-
-def _frame(columns: dict[str, tuple[object, str]]) -> pd.DataFrame:
-    return pd.DataFrame({k: pd.Series(v, dtype=t) for k, (v, t) in columns.items()})
-
-
-def _nullable(values: np.ndarray, nulls: np.ndarray) -> pd.Series:
-    s = pd.Series(values, dtype="Float64")
-    s[nulls] = pd.NA
-    return s
-
-
-JUMP_OUTPUT = "seq long, id string, prev_temperature double, temperature double"
-JUMP_STATE = "prev double, has_prev boolean"
-
-
-def jump_step(threshold: float = 10.0, initial: float | None = None):
-    """Alert when a reading differs from the stored one by more than ``threshold``."""
-
-    def step(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _rows(pdfs, "seq")
-        if key[0] is None or rows.empty:
-            return
-        rows = rows[~rows["temperature_null"].to_numpy(bool)]
-        if rows.empty:
-            return
-        if state.exists:
-            prev, has_prev = state.get
-        else:
-            prev, has_prev = (initial if initial is not None else np.nan), initial is not None
-        temps = rows["temperature"].to_numpy(np.float64)
-        prevs = np.concatenate([[prev], temps[:-1]])
-        known = np.concatenate([[has_prev], np.ones(len(temps) - 1, dtype=bool)])
-        with np.errstate(invalid="ignore"):
-            diff = np.abs(temps - prevs)
-            alert = known & ~np.isnan(diff) & (diff > threshold)
-        state.update((float(temps[-1]), True))
-        if alert.any():
-            yield _frame({
-                "seq": (rows["seq"].to_numpy(np.int64)[alert], "int64"),
-                "id": ([key[0]] * int(alert.sum()), "string"),
-                "prev_temperature": (prevs[alert], "float64"),
-                "temperature": (temps[alert], "float64"),
-            })
-
-    return step
-
-
-RISE_OUTPUT = "id string, alert_ms long"
-RISE_STATE = "prev double, now long, deadline long, has_deadline boolean, fired boolean"
-
-
-def rise_step(delay_ms: int, rearm: bool):
-    """Per-key rise timer: deadlines checked against the key's own clock before
-    each reading; a pending deadline also waits on an event-time timeout, which
-    fires when the end-of-input record moves the watermark past ``FLUSH_AT``."""
-
-    def step(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
-        if key[0] is None:
-            return
-        if state.exists:
-            prev, now, deadline, has_deadline, fired = state.get
-        else:
-            prev, now, deadline, has_deadline, fired = 0.0, None, 0, False, False
-        out: list[int] = []
-        if state.hasTimedOut:
-            if has_deadline and not fired:
-                out.append(int(deadline))
-                if rearm:
-                    has_deadline = False
-                else:
-                    fired = True
-            state.update((prev, now, deadline, has_deadline, fired))
-        else:
-            rows = _rows(pdfs, "seq")
-            if not rows.empty:
-                keep = ~(rows["ts_null"].to_numpy(bool) | rows["temperature_null"].to_numpy(bool))
-                rows = rows[keep]
-            ts = rows["ts_ms"].to_numpy(np.int64) if not rows.empty else np.array([], np.int64)
-            vs = rows["temperature"].to_numpy(np.float64) if not rows.empty else np.array([])
-            for t, v in zip(ts, vs):
-                now = int(t) if now is None else max(now, int(t))
-                if has_deadline and not fired and deadline <= now:
-                    out.append(int(deadline))
-                    if rearm:
-                        has_deadline = False
-                    else:
-                        fired = True
-                rise = (not np.isnan(v)) and (not np.isnan(prev)) and v > prev
-                clear = ((not np.isnan(v)) and (not np.isnan(prev)) and v < prev) or prev == 0.0
-                if rise and not has_deadline:
-                    deadline, has_deadline, fired = now + delay_ms, True, False
-                elif clear:
-                    has_deadline, fired = False, False
-                prev = float(v)
-            state.update((prev, now, deadline, has_deadline, fired))
-            if has_deadline and not fired:
-                state.setTimeoutTimestamp(FLUSH_AT_MS)
-        if out:
-            yield _frame({"id": ([key[0]] * len(out), "string"), "alert_ms": (out, "int64")})
-
-    return step
+
+from rivulet.operators import alerts
+from rivulet.operators.scan import keyed_scan
+from rivulet.operators.tables import count_changes
+from rivulet.operators.windows import with_sliding_windows
+from rivulet.streaming.batches import _carried, _write_batch
+from rivulet.streaming.runner import FLUSH_AT
+
+Emit = Callable[[DataFrame, int], None]
+Write = Callable[[DataFrame], None]
+
+
+def _resumed(emit: Emit, state: str, columns: list[Column], handle: Callable[[DataFrame, Column, bool, Write, Write], None]):
+    """foreachBatch step over ``columns`` of the rows with a key, after one row per key from earlier batches.
+
+    ``handle(rows, new, ends, write, keep)`` passes the result to ``write`` and
+    the rows to carry on, without ``seq``, to ``keep``. ``new`` is true for the
+    batch's own rows, ``ends`` if the end-of-input record is among them.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        late = F.col("arrival_time") >= F.lit(FLUSH_AT) if "arrival_time" in batch.columns else F.lit(False)
+        first, ends = batch.agg(F.min("seq"), F.max(late)).first()
+        first = first or 0
+        rows = batch.where(F.col("id").isNotNull()).select("seq", "id", *columns)
+        prior = _carried(batch.sparkSession, state, batch_id)
+        if prior is not None:
+            rows = rows.unionByName(prior.withColumn("seq", F.lit(first - 1).cast("long")), allowMissingColumns=True)
+        handle(rows, F.col("seq") >= first, bool(ends), lambda out: emit(out, batch_id),
+               lambda left: _write_batch(left, state, batch_id))
+
+    return process
+
+
+def jump_alert_batches(emit: Emit, state: str, threshold: float = 10.0):
+    """Alert when a reading differs from the key's previous one by more than ``threshold``."""
+
+    def handle(rows: DataFrame, new: Column, ends: bool, write: Write, keep: Write) -> None:
+        write(alerts.jump_alert(rows, threshold=threshold))
+        known = rows.where(F.col("temperature").isNotNull())
+        keep(known.groupBy("id").agg(F.max_by("temperature", "seq").alias("temperature")))
+
+    return _resumed(emit, state, [F.col("temperature")], handle)
+
+
+def rise_alert_batches(emit: Emit, state: str, delay_ms: int, rearm: bool):
+    """Alert when a key's value rose and did not fall for ``delay_ms``; see ``alerts.rise_alert``.
+
+    Timers still pending fire once the end-of-input record arrives.
+    """
+
+    def handle(rows: DataFrame, new: Column, ends: bool, write: Write, keep: Write) -> None:
+        rows = rows.where(F.col("t").isNotNull() & F.col("v").isNotNull())
+        walked = alerts.rise_timers(rows, delay_ms, rearm).persist()
+        fires = F.col("fired").isNull() | (~F.col("fired") & F.lit(ends))
+        write(walked.where(fires).select("id", "alert_ms"))
+        pending = alerts.PENDING if not ends else alerts.IDLE if rearm else alerts.FIRED
+        timers = walked.where(F.col("fired").isNotNull()).select(
+            "id", F.when(F.col("fired"), alerts.FIRED).otherwise(pending).alias("kind"), F.col("alert_ms").alias("until"))
+        last = rows.groupBy("id").agg(F.max("t").alias("t"), F.max_by("v", "seq").alias("v"))
+        keep(last.join(timers, "id", "left").fillna({"kind": alerts.IDLE, "until": 0}))
+        walked.unpersist()
+
+    columns = [F.col("ts_ms").alias("t"), F.col("temperature").alias("v"),
+               F.lit(alerts.READING).alias("kind"), F.lit(0).cast("long").alias("until")]
+    return _resumed(emit, state, columns, handle)
 
 
 SUM_OUTPUT = "seq long, id long, name string, score_sum double"
-SUM_STATE = "total double, has_total boolean, name string, has_name boolean"
-
-
-def running_sum_step(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
-    """Running score sum per id; the name is the id's first row's."""
-    rows = _rows(pdfs, "seq")
-    if key[0] is None or rows.empty:
-        return
-    if state.exists:
-        total, has_total, name, has_name = state.get
-    else:
-        total, has_total, name, has_name = 0.0, False, None, False
-    if not has_name:
-        first = rows["name"].iloc[0]
-        name, has_name = (None if pd.isna(first) else str(first)), True
-    nulls = rows["score_null"].to_numpy(bool)
-    scores = np.where(nulls, 0.0, rows["score"].to_numpy(np.float64))
-    seen = np.cumsum(~nulls) + (1 if has_total else 0)
-    # Added one by one from the carried total, so that restarts don't change how the sum rounds.
-    sums = np.cumsum(np.r_[total if has_total else 0.0, scores])[1:]
-    state.update((float(sums[-1]), bool(seen[-1] > 0), name, True))
-    yield pd.DataFrame({
-        "seq": pd.Series(rows["seq"].to_numpy(np.int64), dtype="int64"),
-        "id": pd.Series([key[0]] * len(rows), dtype="int64"),
-        "name": pd.Series([name] * len(rows), dtype="string"),
-        "score_sum": _nullable(sums, seen == 0),
-    })
-
-
-RETRACT_OUTPUT = "seq long, is_add boolean, id long, cnt long"
-COUNT_STATE = "cnt long"
-
-
-def retract_count_step(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
+
+
+def walk_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Running score sum over rows sorted by id and seq; the name is the id's first row's.
+
+    Scores are added one by one, so that cuts between batches don't change how
+    a sum rounds. Only the current id's total and name are held.
+    """
+    last, total, seen, name = None, 0.0, False, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ids = batch.column("id").to_numpy(zero_copy_only=False)
+        valid = batch.column("score").is_valid().to_numpy(zero_copy_only=False)
+        scores = pc.fill_null(batch.column("score"), 0.0).to_numpy(zero_copy_only=False)
+        sums, known, names = np.empty(len(ids)), np.empty(len(ids), dtype=bool), []
+        starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)]):
+            if ids[a] != last:
+                last, total, seen, name = ids[a], 0.0, False, batch.column("name")[a].as_py()
+            sums[a:b] = np.cumsum(np.r_[total, scores[a:b]])[1:]
+            known[a:b] = np.logical_or.accumulate(valid[a:b]) | seen
+            total, seen = sums[b - 1], known[b - 1]
+            names += [name] * (b - a)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("seq"), batch.column("id"), pa.array(names, pa.string()), pa.array(sums, mask=~known, from_pandas=False)],
+            names=["seq", "id", "name", "score_sum"])
+
+
+def running_sum_batches(emit: Emit, state: str):
+    """Running score sum per id. An id's rows pass through one task, in order, which takes time but not memory."""
+
+    def handle(rows: DataFrame, new: Column, ends: bool, write: Write, keep: Write) -> None:
+        ordered = rows.repartition("id").sortWithinPartitions("id", "seq").select("seq", "id", "name", "score")
+        sums = ordered.mapInArrow(walk_sums, SUM_OUTPUT).persist()
+        write(sums.where(new))
+        last = F.max_by(F.struct("name", F.col("score_sum").alias("score")), "seq").alias("last")
+        keep(sums.groupBy("id").agg(last).select("id", "last.*"))
+        sums.unpersist()
+
+    return _resumed(emit, state, [F.col("name"), F.col("score")], handle)
+
+
+def _count_batches(emit: Emit, state: str, columns: list[Column], result_of: Callable[[DataFrame], DataFrame]):
+    """``result_of`` rows with their key's running count ``_c``; the row carried for a key weighs as much as all its earlier rows."""
+
+    def handle(rows: DataFrame, new: Column, ends: bool, write: Write, keep: Write) -> None:
+        write(result_of(keyed_scan(rows, ["id"], ["seq"], running={"_c": ("sum", F.col("n"))}).where(new)))
+        keep(rows.groupBy("id").agg(F.sum("n").alias("n")))
+
+    return _resumed(emit, state, [F.lit(1).cast("long").alias("n"), *columns], handle)
+
+
+def retract_count_batches(emit: Emit, state: str):
     """Per-id count as a retract changelog: withdraw the old count, add the new."""
-    rows = _rows(pdfs, "seq")
-    if key[0] is None or rows.empty:
-        return
-    start = state.get[0] if state.exists else 0
-    seqs = rows["seq"].to_numpy(np.int64)
-    counts = start + np.arange(1, len(seqs) + 1, dtype=np.int64)
-    state.update((int(counts[-1]),))
-    later = counts > 1
-    adds = pd.DataFrame({"seq": seqs, "is_add": True, "cnt": counts})
-    withdraws = pd.DataFrame({"seq": seqs[later], "is_add": False, "cnt": counts[later] - 1})
-    out = pd.concat([adds, withdraws], ignore_index=True)
-    yield pd.DataFrame({
-        "seq": out["seq"].astype("int64"),
-        "is_add": out["is_add"].astype("bool"),
-        "id": pd.Series([key[0]] * len(out), dtype="int64"),
-        "cnt": out["cnt"].astype("int64"),
-    })
-
-
-DEDUP_STATE = "seen boolean"
-
-
-def first_arrival_step(columns: list[str]):
-    """Emit a reading's first arrival; later copies in any micro-batch are dropped."""
-
-    def step(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _rows(pdfs, "seq")
-        if rows.empty or state.exists:
-            return
-        state.update((True,))
-        first = rows.iloc[[0]]
-        yield first[columns]
-
-    return step
-
-
-SLIDING_OUTPUT = "id string, window_start_ms long, window_end_ms long, max_count long"
-
-
-def sliding_count_step(size_ms: int, slide_ms: int):
-    """Running count per key, reported as the largest count per sliding window
-    among this micro-batch's rows (partial maxima; merge them with ``max``)."""
-
-    def step(key, pdfs, state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _rows(pdfs, "seq")
-        if key[0] is None or rows.empty:
-            return
-        start = state.get[0] if state.exists else 0
-        counts = start + np.arange(1, len(rows) + 1, dtype=np.int64)
-        state.update((int(counts[-1]),))
-        t = rows["t"].to_numpy(np.int64)
-        last = t - np.mod(t, slide_ms)
-        low = t - size_ms
-        first = low - np.mod(low, slide_ms) + slide_ms
-        starts, values = [], []
-        for f, l_, c in zip(first, last, counts):
-            for s in range(int(f), int(l_) + 1, slide_ms):
-                starts.append(s)
-                values.append(c)
-        part = pd.DataFrame({"s": starts, "c": values}).groupby("s", as_index=False)["c"].max()
-        yield pd.DataFrame({
-            "id": pd.Series([key[0]] * len(part), dtype="string"),
-            "window_start_ms": part["s"].astype("int64"),
-            "window_end_ms": (part["s"] + size_ms).astype("int64"),
-            "max_count": part["c"].astype("int64"),
-        })
-
-    return step
-
-
-def with_null_flags(df: DataFrame, *cols: str) -> DataFrame:
-    """Add ``<col>_null`` flags so pandas steps can tell null from NaN."""
-    return df.withColumns({f"{c}_null": F.col(c).isNull() for c in cols})
-
-
-def apply_keyed(
-    stream: DataFrame,
-    keys: list[str],
-    step,
-    output: str,
-    state: str,
-    timeout: str = GroupStateTimeout.NoTimeout,
-) -> DataFrame:
-    """Group a stream by ``keys`` and run ``step`` with per-key state, append mode."""
-    return stream.groupBy(*keys).applyInPandasWithState(step, output, state, "append", timeout)
+    return _count_batches(emit, state, [], count_changes)
+
+
+def sliding_count_batches(emit: Emit, state: str, size_ms: int, slide_ms: int):
+    """Running count per key, reported as the largest count per sliding window of
+    times ``t`` among this micro-batch's rows (partial maxima; merge them with ``max``)."""
+
+    def largest(counted: DataFrame) -> DataFrame:
+        windows = with_sliding_windows(counted, "t", size_ms, slide_ms).groupBy("id", "window_start_ms", "window_end_ms")
+        return windows.agg(F.max("_c").alias("max_count"))
+
+    return _count_batches(emit, state, [F.col("t")], largest)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rivulet.functions.text import epoch_ms, split_words
 from rivulet.operators.aggregates import floor_int
@@ -33,6 +32,18 @@ def _parquet_sink(df: DataFrame, out: str, mode: str = "append"):
     return df.writeStream.outputMode(mode).format("parquet").option("path", out)
 
 
+def _replay_keyed(spark: SparkSession, table: DataFrame, name: str, rows_of, step_of, chunks: int,
+                  close_with_time: str | None = None) -> DataFrame:
+    """Output of the keyed step ``step_of(emit, state)`` over the stream ``rows_of(source)``."""
+
+    def build(stream: DataFrame, out: str):
+        state = out.rsplit("/", 1)[0] + "/state"
+        return rows_of(stream).writeStream.foreachBatch(step_of(batches.update_batches(out), state))
+
+    base = replay(spark, table, "seq", build, name, chunks, close_with_time=close_with_time)
+    return spark.read.parquet(f"{base}/out").drop("batch")
+
+
 def stream_table_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append stream of the people rows with a score above 80."""
     table = read_table(spark, folder, "people_events")
@@ -45,31 +56,15 @@ def stream_table_append(spark: SparkSession, folder: str) -> DataFrame:
 def stream_jump_alert(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
     """Jump alerts with the previous reading kept as keyed state."""
     table = read_table(spark, folder, "sensor_readings")
-
-    def build(stream: DataFrame, out: str):
-        rows = keyed.with_null_flags(stream.select("seq", "id", "temperature"), "temperature")
-        alerts = keyed.apply_keyed(rows, ["id"], keyed.jump_step(threshold), keyed.JUMP_OUTPUT, keyed.JUMP_STATE)
-        return _parquet_sink(alerts, out)
-
-    return _read(spark, replay(spark, table, "seq", build, "stream_jump_alert", CHUNKS))
+    return _replay_keyed(spark, table, "stream_jump_alert", lambda s: s.select("seq", "id", "temperature"),
+                         lambda emit, state: keyed.jump_alert_batches(emit, state, threshold), CHUNKS)
 
 
 def _stream_rise(spark: SparkSession, folder: str, delay_ms: int, rearm: bool, name: str) -> DataFrame:
     table = read_table(spark, folder, "sensor_readings")
-
-    def build(stream: DataFrame, out: str):
-        rows = keyed.with_null_flags(
-            stream.select("seq", "id", "ts_ms", "temperature", "arrival_time"), "temperature"
-        ).withColumn("ts_null", F.col("ts_ms").isNull())
-        rows = rows.withWatermark("arrival_time", "1 millisecond")
-        alerts = keyed.apply_keyed(
-            rows, ["id"], keyed.rise_step(delay_ms, rearm), keyed.RISE_OUTPUT, keyed.RISE_STATE,
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        return _parquet_sink(alerts, out)
-
-    base = replay(spark, table, "seq", build, name, CHUNKS, close_with_time="arrival_time")
-    return _read(spark, base)
+    return _replay_keyed(spark, table, name, lambda s: s.select("seq", "id", "ts_ms", "temperature", "arrival_time"),
+                         lambda emit, state: keyed.rise_alert_batches(emit, state, delay_ms, rearm), CHUNKS,
+                         close_with_time="arrival_time")
 
 
 def stream_rise_alert_latched(spark: SparkSession, folder: str, delay_ms: int = 1000) -> DataFrame:
@@ -84,13 +79,7 @@ def stream_rise_alert_rearming(spark: SparkSession, folder: str, delay_ms: int =
 
 def _keyed_running_sum(spark: SparkSession, folder: str, name: str, chunks: int) -> DataFrame:
     table = read_table(spark, folder, "people_events")
-
-    def build(stream: DataFrame, out: str):
-        rows = keyed.with_null_flags(stream.select("seq", "id", "name", "score"), "score")
-        sums = keyed.apply_keyed(rows, ["id"], keyed.running_sum_step, keyed.SUM_OUTPUT, keyed.SUM_STATE)
-        return _parquet_sink(sums, out)
-
-    return _read(spark, replay(spark, table, "seq", build, name, chunks))
+    return _replay_keyed(spark, table, name, lambda s: s.select("seq", "id", "name", "score"), keyed.running_sum_batches, chunks)
 
 
 def checkpoint_resume_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,13 +90,8 @@ def checkpoint_resume_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_people_count_retract(spark: SparkSession, folder: str) -> DataFrame:
     """Retract changelog of the per-id count of people rows above 80, as a stream."""
     table = read_table(spark, folder, "people_events")
-
-    def build(stream: DataFrame, out: str):
-        kept = select_filter(stream).select("seq", "id")
-        changes = keyed.apply_keyed(kept, ["id"], keyed.retract_count_step, keyed.RETRACT_OUTPUT, keyed.COUNT_STATE)
-        return _parquet_sink(changes, out)
-
-    return _read(spark, replay(spark, table, "seq", build, "stream_count_retract", CHUNKS))
+    return _replay_keyed(spark, table, "stream_count_retract", lambda s: select_filter(s).select("seq", "id"),
+                         keyed.retract_count_batches, CHUNKS)
 
 
 def stream_readings_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,14 +118,9 @@ def stream_sliding_max_count(
     """
     table = read_table(spark, folder, "sensor_readings")
 
-    def build(stream: DataFrame, out: str):
-        rows = stream.select("seq", "id", epoch_ms(F.col("arrival_time")).alias("t"))
-        partial = keyed.apply_keyed(
-            rows, ["id"], keyed.sliding_count_step(size_ms, slide_ms), keyed.SLIDING_OUTPUT, keyed.COUNT_STATE
-        )
-        return _parquet_sink(partial, out)
-
-    partials = _read(spark, replay(spark, table, "seq", build, "stream_sliding_max", CHUNKS))
+    partials = _replay_keyed(
+        spark, table, "stream_sliding_max", lambda s: s.select("seq", "id", epoch_ms(F.col("arrival_time")).alias("t")),
+        lambda emit, state: keyed.sliding_count_batches(emit, state, size_ms, slide_ms), CHUNKS)
     return partials.groupBy("id", "window_start_ms", "window_end_ms").agg(F.max("max_count").alias("max_count"))
 
 

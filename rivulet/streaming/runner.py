@@ -26,11 +26,10 @@ from pyspark.sql.types import StructField, StructType
 
 from rivulet.session import run_folder
 
-# Arrival time of the end-of-input record, and the time keys with pending
-# timers wait for: far beyond any real arrival.
+# Arrival time of the end-of-input record, and the time from which an arrival
+# means that the feed has ended: far beyond any real arrival.
 END_OF_INPUT = datetime(2200, 1, 2, tzinfo=timezone.utc)
 FLUSH_AT = datetime(2200, 1, 1, tzinfo=timezone.utc)
-FLUSH_AT_MS = int(FLUSH_AT.timestamp() * 1000)
 
 
 def order_ranges(df: DataFrame, order: str, chunks: int) -> list[tuple[int, int]]:
