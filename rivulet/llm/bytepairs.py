@@ -50,6 +50,16 @@ def _new_letters() -> frozenset[str]:
     return frozenset(c for c in regex.findall(r"[\p{L}\p{N}]", every) if unicodedata.category(c) == "Cn")
 
 
+def stretches(text: str, pattern: regex.Pattern, break_after: regex.Pattern) -> Iterator[list[str]]:
+    """All matches of ``pattern``, a bounded stretch of text at a time; stretches end only where ``break_after`` does."""
+    at = 0
+    while at < len(text):
+        cut = break_after.search(text, at + TOGETHER)
+        end = cut.end() if cut else len(text)
+        yield pattern.findall(text, at, end)
+        at = end
+
+
 class BytePairs:
     """Ids of whole texts, and back, from a table of token ranks."""
 
@@ -143,12 +153,7 @@ class BytePairs:
             cut = pre_tokenizers.Split(Regex(self.pattern.pattern), "isolated")
             yield [word for word, _ in cut.pre_tokenize_str(text)]
             return
-        at = 0
-        while at < len(text):
-            cut = self.break_after.search(text, at + TOGETHER)
-            end = cut.end() if cut else len(text)
-            yield self.pattern.findall(text, at, end)
-            at = end
+        yield from stretches(text, self.pattern, self.break_after)
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """Ids of each text, in order."""
@@ -159,7 +164,7 @@ class BytePairs:
         def encoded() -> Iterator[np.ndarray]:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            self._learn(set().union(*(words for words in held if words)) - self.known.keys())
+            self._learn([word for word in set().union(*(words for words in held if words)) if word not in self.known])
             for words in held:
                 if words is None:  # the end of a text
                     yield np.frombuffer(b"".join(parts), "<u4")

@@ -19,6 +19,17 @@ def written(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def split_common(totals: DataFrame, rows: str) -> tuple[DataFrame, DataFrame]:
+    """Common and rare keys of a written table with one row per key, which counts in ``rows`` what has that key.
+
+    A common key has at least one in 65,536 of all those rows, so common keys are
+    at most 65,536 and may be broadcast. No rare key makes a large group.
+    """
+    total = totals.agg(F.sum(rows)).first()[0] or 0
+    common = F.col(rows) >= total / 65_536
+    return totals.where(common), totals.where(~common)
+
+
 def mark_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """Add a column ``listed``, false only for rows whose long ``key`` is surely not in ``listed``.
 
