@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.parsing import parse_sensor_lines
 from rivulet.functions.text import epoch_ms
 from rivulet.operators import alerts, dedup, routing, windows
+from rivulet.operators.reduce import Columns, Merge, reduce_windows
 from rivulet.sources.tables import read_table
 
 
@@ -20,6 +24,21 @@ def window_tumbling_max(spark: SparkSession, folder: str, size_ms: int = 8000) -
     return windows.window_max(readings(spark, folder), "id", "ts_ms", "temperature", size_ms)
 
 
+def hotter(left: pa.RecordBatch, right: pa.RecordBatch) -> Columns:
+    """Merge pairs of records: the larger temperature, NaN if either is NaN, and the sum of the counts."""
+    return {
+        "max_temperature": np.maximum(left["max_temperature"], right["max_temperature"]),
+        "cnt": pc.add(left["cnt"], right["cnt"]),
+    }
+
+
+def window_user_reduce(spark: SparkSession, folder: str, merge: Merge = hotter, size_ms: int = 10_000) -> DataFrame:
+    """Readings of each sensor and arrival-time window reduced to one record by ``merge``."""
+    rows = readings(spark, folder).where("temperature is not null").select(
+        "id", epoch_ms(F.col("arrival_time")).alias("t"), F.col("temperature").alias("max_temperature"), F.lit(1).cast("long").alias("cnt"))
+    return reduce_windows(rows, "id", "t", size_ms, merge)
+
+
 def window_tumbling_count(spark: SparkSession, folder: str, size_ms: int = 5000) -> DataFrame:
     """Readings per sensor per tumbling window of arrival time."""
     rows = readings(spark, folder).select("id", epoch_ms(F.col("arrival_time")).alias("t"))
