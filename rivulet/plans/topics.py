@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.parsing import Parsed, parse_people_message, parse_sensor_lines
 from rivulet.functions.text import parse_long, split_fields
 from rivulet.operators import windows
-from rivulet.sources import topics
+from rivulet.sources import offsets, topics
 from rivulet.sources.tables import read_table
 
 SENSOR_TOPIC = "sensor-source"
@@ -119,3 +119,14 @@ def union_all(spark: SparkSession, folder: str) -> DataFrame:
 def kafka_sensor_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor-topic records that cannot be read as a reading: null values and bad lines."""
     return sensor_records(archive(spark, folder)).bad.select("partition", "offset", "timestamp", "value_text")
+
+
+def kafka_people_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """People-topic records that cannot be decoded, with their raw bytes, one per record identity."""
+    recs = topics.decoded(topics.topic_records(archive(spark, folder), PEOPLE_TOPIC))
+    return parse_people_message(recs, keep=("partition", "offset", "timestamp", "value")).bad.select("partition", "offset", "timestamp", "value")
+
+
+def topic_delivery_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each partition of the archive delivered, delivered again or lost."""
+    return offsets.delivery_audit(archive(spark, folder))

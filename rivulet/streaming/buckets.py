@@ -17,7 +17,7 @@ from rivulet.streaming.batches import _carried, _write_batch
 
 
 class BucketTable:
-    """Rows by ``keys``, which must not be null."""
+    """One row per different ``keys``; null keys are equal."""
 
     def __init__(self, folder: str, keys: list[str], schema: StructType | str, buckets: int = 16):
         self.folder, self.keys, self.buckets = folder, keys, buckets
@@ -52,8 +52,9 @@ class BucketTable:
         touched = {r.bucket for r in changed.select("bucket").distinct().collect()}
         before = self.versions(spark, batch_id)
         if touched:
-            old = self._rows(spark, {b: v for b, v in before.items() if b in touched}).join(changed, self.keys, "left_anti")
-            rows = old.withColumn("bucket", self._bucket()).unionByName(changed).repartition("bucket")
+            old = self._rows(spark, {b: v for b, v in before.items() if b in touched})
+            kept = old.join(changed, [old[k].eqNullSafe(changed[k]) for k in self.keys], "left_anti")
+            rows = kept.withColumn("bucket", self._bucket()).unionByName(changed).repartition("bucket")
             rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder}/rows/batch={batch_id}")
         changed.unpersist()
         now = before | dict.fromkeys(touched, batch_id)

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.parsing import parse_people_lines, parse_sensor_lines, sensor_columns
-from rivulet.functions.text import parse_long
 from rivulet.operators import routing
 from rivulet.operators.tables import select_filter
 from rivulet.plans import topics as topic_plans
 from rivulet.sinks import text
 from rivulet.sinks import topics as topic_sink
+from rivulet.sources import offsets
 from rivulet.sources import topics as topic_source
 from rivulet.sources.tables import read_table
 from rivulet.streaming import batches, keyed
@@ -300,58 +300,62 @@ def _archive(spark: SparkSession, src: str) -> DataFrame:
     return topic_plans.archive(spark, src)
 
 
-def kafka_relay_job(spark: SparkSession, src: str, servers: str | None = None) -> DataFrame:
-    """Sensor topic from the earliest offsets -> every record once to the sink topic.
+def read_once(step, state: str):
+    """foreachBatch step that passes on each record of a topic once, however often it is delivered.
 
-    Copies read twice are dropped by their (partition, offset) identity in the
-    state store; each batch's published records and quarantine are written
-    under its batch id, with the source position in record headers. With
-    ``servers`` the records also go to that broker.
+    What was read is kept as ranges of offsets, a few rows per partition.
     """
 
-    def process_for(out: str):
-        def process(batch: DataFrame, batch_id: int) -> None:
-            framed = batch.persist()
-            good = framed.where(F.col("_ok")).drop("_ok")
-            good.write.mode("overwrite").parquet(f"{out}/result/batch={batch_id}")
-            headers = {"source_partition": "source_partition", "source_offset": "source_offset"}
-            sent = topic_sink.outgoing(good, "sink-topic", headers=headers)
-            sent.write.mode("overwrite").parquet(f"{out}/sink-topic/batch={batch_id}")
-            if servers:
-                topic_sink.publish(sent, servers=servers)
-            framed.where(~F.col("_ok")).drop("_ok").write.mode("overwrite").parquet(
-                f"{out}/quarantine/batch={batch_id}"
-            )
-            framed.unpersist()
+    def process(batch: DataFrame, batch_id: int) -> None:
+        read = batches._carried(batch.sparkSession, state, batch_id)
+        records = topic_source.topic_records(batch)
+        records = (records if read is None else offsets.unread(records, read)).persist()
+        step(records, batch_id)
+        new = offsets.offset_ranges(records)
+        batches._write_batch(offsets.merged_ranges(new if read is None else new.unionByName(read)).coalesce(1), state, batch_id)
+        records.unpersist()
 
-        return process
+    return process
 
-    def build(stream: DataFrame, out: str):
-        ok = F.col("value").isNotNull() & F.col("event_ms").isNotNull()
-        recs = topic_source.decoded(topic_source.topic_records(stream, topic_plans.SENSOR_TOPIC))
-        fields = F.split(F.col("value_text"), ",", -1)
-        framed = recs.select(
-            F.lit("sink-topic").alias("topic"),
-            F.col("partition").alias("source_partition"),
-            F.col("offset").alias("source_offset"),
-            "value",
-            parse_long(F.get(fields, 1)).alias("event_ms"),
-        ).withColumn("_ok", ok)
-        return framed.writeStream.foreachBatch(process_for(out))
 
-    return _result(spark, replay(spark, _archive(spark, src), "offset", build, "kafka_relay_job", CHUNKS))
+def relay_writer(stream: DataFrame, out: str, topic: str = topic_plans.SENSOR_TOPIC, sink_topic: str = "sink-topic", servers: str | None = None):
+    """Publish every record of ``topic`` unchanged and once; the source position goes into record headers.
 
+    ``stream`` is a live topic or any stream of its frames. Records without an event
+    time are quarantined. With ``servers`` the records also go to that broker.
+    """
 
-def kafka_consume_job(spark: SparkSession, src: str, topic: str = "sensor-source") -> DataFrame:
-    """One topic from the earliest offsets -> each record's value as text, once per identity."""
+    def process(records: DataFrame, batch_id: int) -> None:
+        good, bad = topic_plans.relay_frame(records, topic, sink_topic)
+        batches._write_batch(good, f"{out}/result", batch_id)
+        headers = {"source_partition": "source_partition", "source_offset": "source_offset"}
+        sent = topic_sink.outgoing(good, sink_topic, headers=headers)
+        batches._write_batch(sent, f"{out}/{sink_topic}", batch_id)
+        if servers:
+            topic_sink.publish(sent, servers=servers)
+        batches._write_batch(bad, f"{out}/quarantine", batch_id)
 
-    def build(stream: DataFrame, out: str):
-        recs = topic_source.decoded(topic_source.topic_records(stream, topic))
-        rows = recs.select("topic", "partition", "offset", "timestamp", "value_text")
-        return rows.writeStream.foreachBatch(result_batches(out, "record", ["value_text"]))
+    return stream.where(F.col("topic") == topic).writeStream.foreachBatch(read_once(process, f"{out}/offsets"))
+
+
+def kafka_relay_job(spark: SparkSession, src: str) -> DataFrame:
+    """Sensor topic from the earliest offsets -> every record once to the sink topic."""
+    return _result(spark, replay(spark, _archive(spark, src), "offset", relay_writer, "kafka_relay_job", CHUNKS))
+
+
+def consume_writer(stream: DataFrame, out: str, topic: str = topic_plans.SENSOR_TOPIC):
+    """Each record's value as text, once per record; ``stream`` is a live topic or any stream of its frames."""
+    write = result_batches(out, "record", ["value_text"])
+
+    def process(records: DataFrame, batch_id: int) -> None:
+        write(topic_source.decoded(records).select("topic", "partition", "offset", "timestamp", "value_text"), batch_id)
+
+    return stream.where(F.col("topic") == topic).writeStream.foreachBatch(read_once(process, f"{out}/offsets"))
 
-    return _result(spark, replay(spark, _archive(spark, src), "offset", build, "kafka_consume_job", CHUNKS))
 
+def kafka_consume_job(spark: SparkSession, src: str) -> DataFrame:
+    """Sensor topic from the earliest offsets -> each record's value as text, once per identity."""
+    return _result(spark, replay(spark, _archive(spark, src), "offset", consume_writer, "kafka_consume_job", CHUNKS))
 
 
 def _people(spark: SparkSession, src: str) -> DataFrame:
@@ -379,7 +383,7 @@ def jdbc_upsert_job(spark: SparkSession, src: str, connect=None) -> DataFrame:
         return stream.select("seq", "id", "name", "score").writeStream.foreachBatch(step)
 
     base = replay(spark, _people(spark, src), "seq", build, "jdbc_upsert_job", CHUNKS)
-    return keyed_sinks.latest_version(spark, f"{base}/out/people")
+    return keyed_sinks.people_table(f"{base}/out/people").latest(spark)
 
 
 def redis_people_sink_job(spark: SparkSession, src: str, client_factory=None) -> DataFrame:
@@ -391,7 +395,7 @@ def redis_people_sink_job(spark: SparkSession, src: str, client_factory=None) ->
         return stream.select("seq", "id", "name", "score").writeStream.foreachBatch(step)
 
     base = replay(spark, _people(spark, src), "seq", build, "redis_people_sink_job", CHUNKS)
-    return keyed_sinks.latest_version(spark, f"{base}/out/hash")
+    return keyed_sinks.hash_table(f"{base}/out/hash").latest(spark)
 
 
 def jdbc_redis_fanout_job(spark: SparkSession, src: str, connect=None, client_factory=None) -> DataFrame:
@@ -405,7 +409,7 @@ def jdbc_redis_fanout_job(spark: SparkSession, src: str, connect=None, client_fa
         return stream.select("seq", "id", "name", "score").writeStream.foreachBatch(step)
 
     base = replay(spark, _people(spark, src), "seq", build, "jdbc_redis_fanout_job", CHUNKS)
-    return keyed_sinks.latest_version(spark, f"{base}/out/hash")
+    return keyed_sinks.hash_table(f"{base}/out/hash").latest(spark)
 
 
 def connect_comap_job(spark: SparkSession, src: str) -> DataFrame:

@@ -1,61 +1,49 @@
 """Keyed targets fed by a stream: upserted tables, last-write hashes, topics.
 
-Each micro-batch is merged into the target's previous contents and the
-result is written as the target's version for that batch id. A batch that
-is run again after a failure rewrites the same version from the same input,
-so replaying a batch leaves the target unchanged. With a database connection or a
-Redis client the batch's changes go to the database or the hash as well.
-
-Rewriting a whole version per batch suits targets that fit a scan per
-micro-batch; a large table would take a MERGE-capable store instead.
+Tables and hashes lie in hash buckets, and a micro-batch writes anew only the
+buckets that hold one of its keys. A batch that is run again after a failure starts
+from what the batch before it left, so replaying a batch leaves the target
+unchanged. With a database connection or a Redis client the batch's changes go to
+the database or the hash as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rivulet.operators import upsert
 from rivulet.sinks import keyed
 from rivulet.sinks import topics as topic_sink
-from rivulet.streaming.batches import _carried
+from rivulet.streaming.buckets import BucketTable
 
 
-def _write_version(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+def people_table(folder: str) -> BucketTable:
+    """The keyed people table below ``folder``."""
+    return BucketTable(folder, ["id"], "id long, name string, score double")
 
 
-def latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """The contents written by the latest batch."""
-    versions = spark.read.parquet(folder)
-    last = versions.agg(F.max("batch")).first()[0]
-    return versions.where(F.col("batch") == last).drop("batch")
-
-
-def merge_hash(previous: DataFrame | None, batch_hash: DataFrame) -> DataFrame:
-    """A hash after applying a batch's last writes over its previous contents."""
-    if previous is None:
-        return batch_hash
-    old = previous.select("hash", "field", F.col("value").alias("_old"))
-    merged = old.join(batch_hash, on=["hash", "field"], how="full_outer")
-    return merged.select("hash", "field", F.coalesce(F.col("value"), F.col("_old")).alias("value"))
+def hash_table(folder: str) -> BucketTable:
+    """The key-value hash below ``folder``."""
+    return BucketTable(folder, ["hash", "field"], "hash string, field string, value string")
 
 
 def upsert_batches(folder: str, initial: DataFrame, connect: Callable[[], object] | None = None,
                    table: str = "people"):
     """foreachBatch step: upsert people events into the keyed table (name-only updates).
 
-    ``connect`` returns a connection to a database whose table takes the same changes.
+    The table starts as ``initial``. Events without an id are skipped. ``connect`` returns a connection to a database whose table takes the same changes.
     """
 
+    target = people_table(folder)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = _carried(spark, folder, batch_id)
-        store = initial if previous is None else previous
-        merged = upsert.upsert_name(store, batch)
-        _write_version(merged, folder, batch_id)
+        spark, events = batch.sparkSession, batch.where("id is not null")
+        stored = initial
+        if target.versions(spark, batch_id):
+            stored = target.read(spark, batch_id).join(events.select("id").distinct(), "id", "left_semi")
+        target.write(upsert.upsert_name(stored, events), batch_id)
         if connect is not None:
             keyed.upsert_table(upsert.changes(batch), connect, table)
 
@@ -65,10 +53,10 @@ def upsert_batches(folder: str, initial: DataFrame, connect: Callable[[], object
 def hash_batches(folder: str, to_hash: Callable[[DataFrame], DataFrame], client_factory=None):
     """foreachBatch step: apply a batch's writes to a hash, the last write per field winning."""
 
+    target = hash_table(folder)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merged = merge_hash(_carried(spark, folder, batch_id), to_hash(batch))
-        _write_version(merged, folder, batch_id)
+        target.write(to_hash(batch), batch_id)
         if client_factory is not None:
             keyed.write_hash(to_hash(batch), client_factory=client_factory)
 

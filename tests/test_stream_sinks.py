@@ -19,9 +19,9 @@ def test_replayed_batch_leaves_table_unchanged(spark, scratch):
     step = sinks.upsert_batches(f"{scratch}/people", store)
     step(_people(spark, [(1, 1, "bo", 70.0), (2, 3, "cy", 80.0)]), 0)
     step(_people(spark, [(3, 3, "dee", 90.0), (4, 2, "ed", 10.0)]), 1)
-    first = rows_of(sinks.latest_version(spark, f"{scratch}/people").toPandas(), ["id", "name", "score"])
+    first = rows_of(sinks.people_table(f"{scratch}/people").latest(spark).toPandas(), ["id", "name", "score"])
     step(_people(spark, [(3, 3, "dee", 90.0), (4, 2, "ed", 10.0)]), 1)
-    again = rows_of(sinks.latest_version(spark, f"{scratch}/people").toPandas(), ["id", "name", "score"])
+    again = rows_of(sinks.people_table(f"{scratch}/people").latest(spark).toPandas(), ["id", "name", "score"])
     assert first == again == [(1, "bo", 50.0), (2, "ed", 60.0), (3, "dee", 80.0)]
 
 
@@ -30,7 +30,7 @@ def test_hash_last_write_wins_across_batches(spark, scratch):
     step(_people(spark, [(1, 1, "ann", 85.0), (2, 2, None, 1e7)]), 0)
     step(_people(spark, [(3, 1, "ann", 86.5)]), 1)
     step(_people(spark, [(3, 1, "ann", 86.5)]), 1)
-    got = {r.field: r.value for r in sinks.latest_version(spark, f"{scratch}/hash").collect()}
+    got = {r.field: r.value for r in sinks.hash_table(f"{scratch}/hash").latest(spark).collect()}
     assert got == {"1": "ann-86.5", "2": "null-1.0E7"}
 
 
