@@ -36,12 +36,6 @@ def side_output(routed: DataFrame, route: str) -> DataFrame:
     return routed.where(F.col("route") == F.lit(route))
 
 
-def cold_alert_text(id_col: Column, value: Column) -> Column:
-    """Side-output message for a cold reading: ``cold报警<id>\\t<temperature>``."""
-    return F.concat(F.lit("cold报警"), F.coalesce(id_col, F.lit("null")),
-                    F.lit("\t"), F.coalesce(value.cast("string"), F.lit("null")))
-
-
 def label_routes(df: DataFrame, labels: dict[str, Column]) -> DataFrame:
     """Attach every label whose condition holds, as an array column ``labels``."""
     tags = [F.when(cond, F.lit(name)) for name, cond in labels.items()]

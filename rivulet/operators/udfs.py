@@ -1,21 +1,22 @@
 """Extension points for logic the built-in expressions cannot state.
 
-``map_with_setup`` runs a user function over Arrow batches with per-task
-setup and teardown (a connection, a model), ``tagged_outputs`` emits zero or
-more tagged rows per input row with a Python table function, and
-``filter_with`` in ``rivulet.operators.routing`` keeps rows by a vectorised
-predicate. All three run batches of rows per call; none works row by row.
+``map_with_setup`` runs a user function over whole batches with per-task setup and
+teardown (a connection, a model), ``emit_with`` runs one that emits any number of
+records per row to outputs that it names, and ``filter_with`` in
+``rivulet.operators.routing`` keeps rows by a vectorised predicate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.functions import udtf
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def map_with_setup(
@@ -45,26 +46,39 @@ def map_with_setup(
     return df.mapInPandas(run, schema)
 
 
-@udtf(returnType="tag string, message string")
-class ColdReadingRoutes:
-    """One tagged row per reading: ``cold`` with its alert text below the
-    threshold, ``main`` otherwise (null and NaN included)."""
+class RowFunction:
+    """A caller's function that takes one row and emits any number of records, each to an output that it names.
 
-    def eval(self, sensor: str, temperature: float, threshold: float):
-        cold = temperature is not None and temperature == temperature and temperature < threshold
-        if cold:
-            yield "cold", f"cold报警{sensor}\t{_jvm_text(temperature)}"
-        else:
-            yield "main", None
+    Subclass it and give ``output``, the schema of its records. ``open`` and ``close``
+    are called once per task, ``close`` also after a failure.
+    """
+
+    output: str
+
+    def open(self, partition: int) -> None:
+        pass
+
+    def emit(self, row: dict[str, Any]) -> Iterable[tuple[str, tuple]]:
+        """(output name, record) pairs for one row."""
+        raise NotImplementedError
 
+    def close(self) -> None:
+        pass
 
-def _jvm_text(x: float) -> str:
-    if x == int(x) and abs(x) < 1e7:
-        return f"{x:.1f}"
-    return repr(x)
 
+def emit_with(df: DataFrame, function: RowFunction) -> DataFrame:
+    """What ``function`` emits for the rows of ``df``: the name of the ``output``, then the record's columns."""
+    schema = StructType([StructField("output", StringType(), False), *StructType.fromDDL(function.output)])
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function.open(TaskContext.get().partitionId())
+        try:
+            for batch in batches:
+                records = [(name, *record) for row in batch.to_pylist() for name, record in function.emit(row)]
+                columns = zip(*records, strict=True) if records else [[]] * len(arrow)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
+        finally:
+            function.close()
 
-def tagged_outputs(df: DataFrame, sensor: str = "id", value: str = "temperature", threshold: float = 30.0) -> DataFrame:
-    """Every row joined laterally with the tagged rows the table function emits for it."""
-    call = ColdReadingRoutes(F.col(sensor).outer(), F.col(value).outer(), F.lit(float(threshold)))
-    return df.lateralJoin(call)
+    return df.mapInArrow(run, schema)

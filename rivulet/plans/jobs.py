@@ -115,10 +115,7 @@ def _rise_job(spark: SparkSession, src: str, name: str, delay_ms: int, rearm: bo
     folder = out or run_folder(spark, name)
     good = _sensor_feed(spark, src, folder)
     out = _finish(spark, alerts.rise_alert(good, delay_ms, rearm), folder)
-    # Alert line of the timer jobs: fixed prefix, sensor id, deadline in ms, fixed suffix.
-    message = F.concat(F.lit("FBI-WARNING "), F.col("id"), F.col("alert_ms").cast("string"),
-                       F.lit(" 此时高温报警！～"))
-    out.select(message.alias("value")).write.mode("overwrite").text(f"{folder}/labelled")
+    text.write_labelled(out, f"{folder}/labelled", "alert")
     return out
 
 
@@ -138,10 +135,7 @@ def cold_side_output_job(spark: SparkSession, src: str, out: str | None = None)
     good = _sensor_feed(spark, src, folder)
     routed = routing.route_by_threshold(good, "temperature", 30.0)
     out = _finish(spark, routed.select("seq", "route", "id", "ts_ms", "temperature"), folder)
-    cold = routing.side_output(out, "cold")
-    cold.select(routing.cold_alert_text(F.col("id"), F.col("temperature")).alias("value")).write.mode(
-        "overwrite"
-    ).text(f"{folder}/side")
+    text.write_labelled(routing.side_output(out, "cold"), f"{folder}/side", "cold")
     text.write_labelled(routing.side_output(out, "main"), f"{folder}/main", "main")
     return out
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.parsing import parse_people_lines
 from rivulet.operators import aggregates, routing, tables, upsert
+from rivulet.operators.scan import DEFAULT_BLOCK_SPAN, keyed_scan
 from rivulet.sources.tables import read_table
 
 
@@ -107,3 +108,30 @@ def people_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Final keyed people table after upserting the parsed people lines."""
     good = parse_people_lines(read_table(spark, folder, "people_lines")).good
     return upsert.upsert_name(read_table(spark, folder, "people_store"), good)
+
+
+def score_lists(events: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """``id, base, scores``: each id's non-null scores in seq order, a hot id's in several lists.
+
+    ``base`` is the place of a list's first score among all of the id's, so no task
+    has to hold a hot id's whole history.
+    """
+    rows = events.where(F.col("score").isNotNull()).select("seq", "id", "score")
+    numbered = keyed_scan(rows, ["id"], ["seq"], running={"_n": ("count", F.lit(1))}, block_span=block_span)
+    chunked = numbered.withColumn("_blk", F.floor(F.col("seq") / F.lit(block_span)).cast("long"))
+    lists = chunked.groupBy("id", "_blk").agg(
+        F.min("_n").alias("_first_n"),
+        F.sort_array(F.collect_list(F.struct("seq", "score"))).alias("_items"),
+    )
+    return lists.select(
+        "id",
+        (F.col("_first_n") - 1).cast("int").alias("base"),
+        F.transform("_items", lambda x: x["score"]).alias("scores"),
+    )
+
+
+def flatmap_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person id paired with every element of its score list."""
+    lists = score_lists(people(spark, folder))
+    pairs = routing.pair_with_elements(lists, "id", "scores", base="base")
+    return pairs.select("id", "idx", F.col("element").alias("score"))

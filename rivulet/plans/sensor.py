@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from typing import Any
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +16,7 @@ from rivulet.functions.parsing import parse_sensor_lines
 from rivulet.functions.text import epoch_ms
 from rivulet.operators import alerts, dedup, routing, windows
 from rivulet.operators.reduce import Columns, Merge, reduce_windows
+from rivulet.operators.udfs import RowFunction, emit_with
 from rivulet.sources.tables import read_table
 
 
@@ -83,6 +88,27 @@ def rise_alert_rearming(spark: SparkSession, folder: str, delay_ms: int = 5000)
     return alerts.rise_alert(readings(spark, folder), delay_ms, rearm=True)
 
 
+class TemperatureRoutes(RowFunction):
+    """Known temperatures to ``cold`` below 30 degrees, else to ``main``; those below 0 to ``frost`` as well."""
+
+    output = "seq long, id string, temperature double"
+
+    def emit(self, row: dict[str, Any]) -> Iterator[tuple[str, tuple]]:
+        value = row["temperature"]
+        if value is None or math.isnan(value):
+            return
+        record = (row["seq"], row["id"], value)
+        yield "cold" if value < 30 else "main", record
+        if value < 0:
+            yield "frost", record
+
+
+def reading_user_function(spark: SparkSession, folder: str, function: RowFunction | None = None) -> DataFrame:
+    """Each reading passed through a caller's function, which names the output of every record that it emits."""
+    found = emit_with(readings(spark, folder), function or TemperatureRoutes())
+    return found if function else found.select("seq", "output", "id", "temperature")
+
+
 def side_output_cold(spark: SparkSession, folder: str, threshold: float = 30.0) -> DataFrame:
     """Every reading tagged ``cold`` (below the threshold) or ``main``."""
     routed = routing.route_by_threshold(readings(spark, folder), "temperature", threshold)

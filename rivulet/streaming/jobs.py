@@ -69,11 +69,6 @@ def jump_alert_job(spark: SparkSession, src: str) -> DataFrame:
 
 
 def _rise_job(spark: SparkSession, src: str, delay_ms: int, rearm: bool, name: str) -> DataFrame:
-    def alert_text(df: DataFrame) -> DataFrame:
-        # Alert line of the timer jobs: fixed prefix, sensor id, deadline in ms, fixed suffix.
-        msg = F.concat(F.lit("FBI-WARNING "), F.col("id"), F.col("alert_ms").cast("string"), F.lit(" 此时高温报警！～"))
-        return df.select(msg.alias("value"))
-
     def build(stream: DataFrame, out: str):
         cols = sensor_columns(F.col("value"))
         ok = cols["_ok"] & cols["ts_ms"].isNotNull() & cols["temperature"].isNotNull()
@@ -83,7 +78,7 @@ def _rise_job(spark: SparkSession, src: str, delay_ms: int, rearm: bool, name: s
             "seq", F.when(ok, cols["id"]).alias("id"), cols["ts_ms"].alias("ts_ms"),
             cols["temperature"].alias("temperature"), "arrival_time",
         )
-        step = keyed.rise_alert_batches(result_batches(out, "alert", text_of=alert_text), f"{out}/state", delay_ms, rearm)
+        step = keyed.rise_alert_batches(result_batches(out, "alert"), f"{out}/state", delay_ms, rearm)
         bad = parse_sensor_lines(stream, keep=("seq", "arrival_time")).bad
         return {
             "alerts": rows.writeStream.foreachBatch(step),
@@ -111,13 +106,8 @@ def cold_side_output_job(spark: SparkSession, src: str) -> DataFrame:
         def process(batch: DataFrame, batch_id: int) -> None:
             routed = batch.persist()
             routed.write.mode("overwrite").parquet(f"{out}/result/batch={batch_id}")
-            cold = routing.side_output(routed, "cold")
-            cold.select(routing.cold_alert_text(F.col("id"), F.col("temperature")).alias("value")).write.mode(
-                "overwrite"
-            ).text(f"{out}/side/batch={batch_id}")
-            text.labelled(routing.side_output(routed, "main"), "main").write.mode("overwrite").text(
-                f"{out}/main/batch={batch_id}"
-            )
+            for route, part in (("cold", "side"), ("main", "main")):
+                text.labelled(routing.side_output(routed, route), route).write.mode("overwrite").text(f"{out}/{part}/batch={batch_id}")
             routed.unpersist()
 
         return process

@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from _checks.flatmap.lists import PAIRS_SQL, score_lists
 from rivulet.operators.routing import pair_with_elements
+from rivulet.plans import result_sql
+from rivulet.plans.people import score_lists
 from tests.compare import assert_same
 
 DATA = os.environ["TEST_DATA_DIR"]
@@ -18,4 +19,4 @@ def test_chunked_lists_pair_like_whole_lists(spark, sf, span):
     people = spark.read.parquet(f"{folder}/people_events.parquet")
     lists = score_lists(people, block_span=span)
     pairs = pair_with_elements(lists, "id", "scores", base="base").withColumnRenamed("element", "score")
-    assert_same(pairs, PAIRS_SQL, folder)
+    assert_same(pairs, result_sql.load("people_scores_numbered"), folder)
