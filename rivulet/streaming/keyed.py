@@ -3,9 +3,10 @@
 A micro-batch may hold any share of one key's rows, so no step gathers a key's
 rows in memory. Each function here gives a ``foreachBatch`` step that runs the
 blocked scans of the batch operators over the micro-batch. What earlier
-batches leave of a key is one row, which is put before the key's new rows; the
-rows for the next batch are written to a state folder, one entry per batch id.
-A batch re-run after a failure reads the same state and overwrites its own.
+batches leave of a key is one row, which is put before the key's new rows. These
+rows are kept in buckets, and a batch reads only the keys that it has rows of and
+rewrites only their buckets. A batch re-run after a failure reads the same state
+and overwrites its own.
 
 ``emit(rows, batch_id)`` writes a step's result. Rows whose key is null are
 skipped; one of them is the end-of-input record (see ``rivulet.streaming.runner``).
@@ -25,7 +26,7 @@ from rivulet.operators import alerts
 from rivulet.operators.scan import keyed_scan
 from rivulet.operators.tables import count_changes
 from rivulet.operators.windows import with_sliding_windows
-from rivulet.streaming.batches import _carried, _write_batch
+from rivulet.streaming.buckets import BucketTable
 from rivulet.streaming.runner import FLUSH_AT
 
 Emit = Callable[[DataFrame, int], None]
@@ -40,16 +41,25 @@ def _resumed(emit: Emit, state: str, columns: list[Column], handle: Callable[[Da
     batch's own rows, ``ends`` if the end-of-input record is among them.
     """
 
+    tables: list[BucketTable] = []
+
     def process(batch: DataFrame, batch_id: int) -> None:
         late = F.col("arrival_time") >= F.lit(FLUSH_AT) if "arrival_time" in batch.columns else F.lit(False)
         first, ends = batch.agg(F.min("seq"), F.max(late)).first()
         first = first or 0
         rows = batch.where(F.col("id").isNotNull()).select("seq", "id", *columns)
-        prior = _carried(batch.sparkSession, state, batch_id)
-        if prior is not None:
-            rows = rows.unionByName(prior.withColumn("seq", F.lit(first - 1).cast("long")), allowMissingColumns=True)
-        handle(rows, F.col("seq") >= first, bool(ends), lambda out: emit(out, batch_id),
-               lambda left: _write_batch(left, state, batch_id))
+        if not tables:
+            tables.append(BucketTable(state, ["id"], rows.drop("seq").schema))
+        prior = tables[0].read(batch.sparkSession, batch_id)
+        if not ends:  # at the end of the feed every key may have something left to report
+            prior = prior.join(rows.select("id").distinct(), "id", "left_semi")
+        rows = rows.unionByName(prior.withColumn("seq", F.lit(first - 1).cast("long")))
+
+        def keep(left: DataFrame) -> None:
+            missing = {f.name: F.lit(None).cast(f.dataType) for f in tables[0].schema if f.name not in left.columns}
+            tables[0].write(left.withColumns(missing), batch_id)
+
+        handle(rows, F.col("seq") >= first, bool(ends), lambda out: emit(out, batch_id), keep)
 
     return process
 
