@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.bytepairs import stretches
+from rivulet.llm.bytepairs import PATTERN, stretches
 from rivulet.llm.packing import _WS as WHITE
 from rivulet.llm.packing import _ranks as ids_by_bytes
 from rivulet.llm.pieces import BYTE, NORMAL, SPACE, Model
@@ -30,8 +30,10 @@ from rivulet.sources.tables import read_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Chunks of text whose groups a Python worker remembers; each takes about 500 bytes.
-REMEMBERED = 250_000
+REMEMBERED = 300_000
 ROWS = 256
+#: Marks that end a word where no piece joins them to one.
+MARKS = ".,;:!?#$%&*|\"()<>="
 #: Added to the size of a text that either tokenizer changes; sizes hold both numbers of tokens, 32 bits each.
 CHANGED = 1 << 64
 #: Appended to a piece model: don't put a space before what is encoded. Later fields of a protobuf message win.
@@ -62,31 +64,37 @@ def align_ids(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int])
 class Aligner:
     """Groups and links of whole texts, working out each different chunk of text once.
 
-    A chunk starts at white space after another character. Neither tokenizer has a
-    token across such a place, so a text's groups are those of its chunks in a row.
+    A chunk starts at white space after another character, or at a mark after a
+    word. Neither tokenizer has a token across such a place, so a text's groups are
+    those of its chunks in a row. The byte-level ids come from the merge ranks in the
+    tokenizer's file.
     """
 
     def __init__(self, byte_path: str, piece_path: str):
         import sentencepiece
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.byte = Tokenizer.from_file(byte_path)
-        self.byte.encode_special_tokens = True
-        special = {t.content for t in self.byte.get_added_tokens_decoder().values()}
-        named = ids_by_bytes({t: i for t, i in self.byte.get_vocab().items() if t not in special})
-        self.byte_tokens = {i: token for token, i in named.items()}
+        byte = Tokenizer.from_file(byte_path)
+        special = {t.content for t in byte.get_added_tokens_decoder().values()}
+        ranks = ids_by_bytes({t: i for t, i in byte.get_vocab().items() if t not in special})
+        self.byte = tiktoken.Encoding("chunks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.byte_sizes = {i: len(token) for token, i in ranks.items()}
         with open(piece_path, "rb") as file:
             data = file.read()
         model = Model(data)
         self.piece = sentencepiece.SentencePieceProcessor(model_proto=data + NO_PREFIX)
         self.piece_tokens = [bytes([int(p[1:-1], 16)]) if t == BYTE else p.replace(SPACE, " ").encode() for p, _, t in model.pieces]
-        # White space that some piece holds behind another character doesn't start a chunk.
-        inner = {b for p, _, t in model.pieces if t == NORMAL for a, b in pairwise(p.replace(SPACE, " ")) if b.isspace() and not a.isspace()}
+        joined = {pair for p, _, t in model.pieces if t == NORMAL for pair in pairwise(p.replace(SPACE, " "))}
+        # White space that some piece holds behind another character doesn't start a chunk; marks that no piece joins to a letter do.
+        inner = {b for a, b in joined if b.isspace() and not a.isspace()}
+        marks = "".join(c for c in MARKS if not any(b == c and a.isalnum() for a, b in joined))
         if " " in inner or model.squeeze or model.charsmap:
             self.pattern, self.break_after = re.compile(r"(?s).+"), re.compile(r"(?!)")
         else:
             stuck = f"[{re.escape(''.join(inner))}]" if inner else "(?!)"
-            self.pattern = re.compile(rf"[{WHITE}]*+[^{WHITE}]++(?:{stuck}[{WHITE}]*+[^{WHITE}]*+)*+|[{WHITE}]++")
+            whole = rf"[{WHITE}]*+[^{WHITE}]++(?:{stuck}[{WHITE}]*+[^{WHITE}]*+)*+|[{WHITE}]++"
+            self.pattern = re.compile(rf"[{WHITE}]*+[^\W\d_]++(?=[ \n{re.escape(marks)}])|{whole}")
             self.break_after = re.compile(rf"[^{WHITE}](?=[{WHITE}])(?!{stuck})")
         self.texts: dict[str, str] = {}
         self.links: dict[str, bytes] = {}
@@ -94,14 +102,13 @@ class Aligner:
 
     def _learn(self, chunks: list[str]) -> None:
         """Remember each chunk's groups as text, its links, and its numbers of both kinds of tokens."""
-        coded = self.byte.encode_batch(chunks, add_special_tokens=False)
-        for chunk, mine, b in zip(chunks, coded, self.piece.encode(chunks, num_threads=1), strict=True):
-            a, data = mine.ids, chunk.encode()
-            ours, theirs = [self.byte_tokens[i] for i in a], [self.piece_tokens[i] for i in b]
-            if b"".join(ours) != data or b"".join(theirs) != data:
+        sizes, pieces = self.byte_sizes, self.piece_tokens
+        for chunk, b in zip(chunks, self.piece.encode(chunks, num_threads=1), strict=True):
+            a, theirs = self.byte.encode_ordinary(chunk), [pieces[i] for i in b]
+            if b"".join(theirs) != chunk.encode():
                 self.texts[chunk], self.links[chunk], self.sizes[chunk] = "", b"", CHANGED
                 continue
-            groups, links = align_ids(a, b, list(accumulate(map(len, ours))), list(accumulate(map(len, theirs))))
+            groups, links = align_ids(a, b, list(accumulate([sizes[i] for i in a])), list(accumulate(map(len, theirs))))
             self.texts[chunk] = ";".join([f"{x[0]}|{y[0]}" if len(x) == len(y) == 1 else f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups])
             self.links[chunk] = array("q", [x << 32 | y for x, y in links]).tobytes()
             self.sizes[chunk] = len(a) << 32 | len(b)
