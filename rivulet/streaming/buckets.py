@@ -9,6 +9,8 @@ last list nor the one before it names are removed if this object wrote them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,16 +19,18 @@ from rivulet.streaming.batches import _carried, _write_batch
 
 
 class BucketTable:
-    """One row per different ``keys``; null keys are equal."""
+    """One row per different ``keys``; null keys are equal.
+
+    Buckets go by the hash of the keys, or by ``bucket``, an integer expression on
+    them, for example a stretch of time, where batches mostly touch the latest one.
+    """
 
-    def __init__(self, folder: str, keys: list[str], schema: StructType | str, buckets: int = 16):
-        self.folder, self.keys, self.buckets = folder, keys, buckets
+    def __init__(self, folder: str, keys: list[str], schema: StructType | str, buckets: int = 16, bucket: Column | None = None):
+        self.folder, self.keys = folder, keys
+        self.bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)) if bucket is None else bucket
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.written: set[tuple[int, int]] = set()
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-
     def versions(self, spark: SparkSession, batch_id: int) -> dict[int, int]:
         """Bucket -> batch that wrote it, as of the last batch before ``batch_id``."""
         listed = _carried(spark, f"{self.folder}/versions", batch_id)
@@ -36,9 +40,9 @@ class BucketTable:
         paths = [f"{self.folder}/rows/batch={version}/bucket={bucket}" for bucket, version in sorted(versions.items())]
         return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
 
-    def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The contents that the batches before ``batch_id`` left."""
-        return self._rows(spark, self.versions(spark, batch_id))
+    def read(self, spark: SparkSession, batch_id: int, buckets: Callable[[int], bool] = lambda bucket: True) -> DataFrame:
+        """What the batches before ``batch_id`` left, in all buckets or some."""
+        return self._rows(spark, {b: v for b, v in self.versions(spark, batch_id).items() if buckets(b)})
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The contents after the last batch."""
@@ -48,17 +52,17 @@ class BucketTable:
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Put rows in the place of those with the same keys; ``changed`` has at most one row per key."""
         spark = changed.sparkSession
-        changed = changed.select(*self.schema.names).withColumn("bucket", self._bucket()).persist()
+        changed = changed.select(*self.schema.names).withColumn("bucket", self.bucket.cast("long")).persist()
         touched = {r.bucket for r in changed.select("bucket").distinct().collect()}
         before = self.versions(spark, batch_id)
         if touched:
             old = self._rows(spark, {b: v for b, v in before.items() if b in touched})
             kept = old.join(changed, [old[k].eqNullSafe(changed[k]) for k in self.keys], "left_anti")
-            rows = kept.withColumn("bucket", self._bucket()).unionByName(changed).repartition("bucket")
+            rows = kept.withColumn("bucket", self.bucket.cast("long")).unionByName(changed).repartition("bucket")
             rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder}/rows/batch={batch_id}")
         changed.unpersist()
         now = before | dict.fromkeys(touched, batch_id)
-        _write_batch(spark.createDataFrame(list(now.items()), "bucket int, version int").coalesce(1), f"{self.folder}/versions", batch_id)
+        _write_batch(spark.createDataFrame(list(now.items()), "bucket long, version long").coalesce(1), f"{self.folder}/versions", batch_id)
         self.written |= {(b, batch_id) for b in touched}
         self._remove(spark, self.written - before.items() - now.items())
 

@@ -15,7 +15,7 @@ from rivulet.functions.text import epoch_ms, split_words
 from rivulet.operators.aggregates import floor_int
 from rivulet.operators.tables import select_filter
 from rivulet.sources.tables import read_table
-from rivulet.streaming import batches, keyed
+from rivulet.streaming import batches, keyed, late
 from rivulet.streaming.runner import replay
 
 CHUNKS = 3
@@ -44,6 +44,17 @@ def _replay_keyed(spark: SparkSession, table: DataFrame, name: str, rows_of, ste
     return spark.read.parquet(f"{base}/out").drop("batch")
 
 
+def stream_window_max_late_counts(spark: SparkSession, folder: str, size_ms: int = 8000, bound_ms: int = 1000) -> DataFrame:
+    """Window maxima with counts of kept, dropped and out-of-order readings, corrected when a late reading is dropped."""
+
+    def build(stream: DataFrame, out: str):
+        return stream.writeStream.foreachBatch(late.late_count_batches(f"{out}/result", f"{out}/state", size_ms, bound_ms))
+
+    base = replay(spark, read_table(spark, folder, "sensor_readings"), "seq", build, "stream_window_max_late_counts", CHUNKS,
+                  close_with_time="arrival_time")
+    return late.last_emitted(spark.read.parquet(f"{base}/out/result"))
+
+
 def stream_table_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append stream of the people rows with a score above 80."""
     table = read_table(spark, folder, "people_events")
