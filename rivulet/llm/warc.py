@@ -23,7 +23,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import written
+from rivulet.llm.tables import mark_listed, split_common, written
 from rivulet.session import run_folder
 from rivulet.sources.tables import read_table
 
@@ -45,14 +45,14 @@ def capture_key(url: F.Column) -> F.Column:
 
 def _record(row: dict) -> bytes:
     """One record: a response with its payload, or a revisit that names the response."""
-    body = b"" if row["record_type"] == "revisit" else row["payload"]
+    body = row["payload"] or b""
     head = {
         "WARC-Type": row["record_type"],
         "WARC-Record-ID": f"<urn:page:{row['page_id']}>",
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": quote(row["url"] or "", safe=":/?#[]@!$&'()*+,;=%~"),
         "WARC-Payload-Digest": f"sha1:{row['digest']}",
-        "X-Payload-Length": len(row["payload"]),
+        "X-Payload-Length": row["payload_bytes"],
     }
     if row["record_type"] == "revisit":
         head |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
@@ -92,21 +92,25 @@ def parse_record(data: bytes) -> dict:
 
 
 def with_record_types(pages: DataFrame, least: int = LEAST_REVISIT) -> DataFrame:
-    """Add payload, digest, record_type and refers_to to (page_id, url, html).
+    """Add payload, payload_bytes, digest, record_type and refers_to to (page_id, url, html).
 
     Of equal payloads of at least ``least`` bytes, the page with the largest id
-    is the response and the others revisit it. A null html is an empty payload.
+    is the response and the others revisit it, without a payload of their own. A null html is an empty payload.
     Rows that repeat the largest id are responses too; a payload that only pages
     without an id have is a response each time.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
-    rows = rows.withColumn("digest", F.sha1("payload"))
-    shared = rows.where(F.octet_length("payload") >= least).groupBy("digest").agg(
-        F.max("page_id").alias("newest"), F.count("*").alias("n")).where("n > 1 and newest is not null").drop("n")
+    rows = rows.withColumn("digest", F.sha1("payload")).withColumn("payload_bytes", F.octet_length("payload").cast("long"))
+    groups = rows.where(F.col("payload_bytes") >= least).groupBy("digest").agg(F.max("page_id").alias("newest"), F.count("*").alias("n"))
+    common, rare = split_common(written(groups.where("n > 1 and newest is not null"), "shared-payloads"), "n")
+    # Few payloads are shuffled here: common ones are looked up, and most others are in neither table.
+    rows = rows.join(F.broadcast(common.drop("n")), "digest", "left").withColumn("hash", F.xxhash64("digest"))
+    rows = mark_listed(rows, rare.withColumn("hash", F.xxhash64("digest")), "hash").drop("hash")
+    asked = rows.where("listed").drop("newest").join(rare.drop("n"), "digest", "left")
     revisit = F.col("newest").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("newest"))
-    return rows.join(shared, "digest", "left").select(
-        "page_id", "url", "payload", "digest", F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.when(revisit, F.col("newest")).alias("refers_to"))
+    return rows.where("not listed").unionByName(asked).select(
+        "page_id", "url", F.when(~revisit, F.col("payload")).alias("payload"), "payload_bytes", "digest",
+        F.when(revisit, "revisit").otherwise("response").alias("record_type"), F.when(revisit, F.col("newest")).alias("refers_to"))
 
 
 def write_archives(records: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -132,7 +136,8 @@ def write_archives(records: DataFrame, folder: str, block_lines: int = BLOCK_LIN
         with system.open_output_stream(f"{root}/{archive}", compression=None) as warc, \
                 system.open_output_stream(f"{root}/{index}", compression=None) as cdx:
             for batch in batches:
-                for row in batch.to_pylist():
+                for nth in range(batch.num_rows):
+                    row = batch.slice(nth, 1).to_pylist()[0]
                     packed = _packed(_record(row))
                     warc.write(packed)
                     lines.append((row["key"], [size, len(packed)]))
@@ -157,7 +162,8 @@ def read_archives(directory: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for block in batch.to_pylist():
                 with system.open_input_file(f"{root}/{block['index']}") as cdx, system.open_input_file(f"{root}/{block['archive']}") as warc:
-                    found = [parse_record(_read_at(warc, *place)) for _, place in _lines(_read_at(cdx, block["offset"], block["size"]))]
+                    places = [place for _, place in _lines(_read_at(cdx, block["offset"], block["size"]))]
+                    found = [{n: x for n, x in parse_record(_read_at(warc, *place)).items() if n != "payload"} for place in places]
                 names = [field.split()[0] for field in _RECORD.split(", ")]
                 kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in found], t) for n, t in zip(names, kinds, strict=True)], names)
