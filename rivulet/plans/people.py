@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rivulet.functions.parsing import parse_people_lines
 from rivulet.operators import aggregates, routing, tables, upsert
 from rivulet.operators.scan import DEFAULT_BLOCK_SPAN, keyed_scan
+from rivulet.session import run_folder
+from rivulet.sinks.quarantine import quarantined
 from rivulet.sources.tables import read_table
 
 
@@ -15,9 +17,9 @@ def people(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "people_events")
 
 
-def parse_people(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed people records parsed from the raw people lines (bad lines left out)."""
-    return parse_people_lines(read_table(spark, folder, "people_lines")).good
+def parse_people(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed people records parsed from the raw people lines; bad lines are quarantined."""
+    return quarantined(parse_people_lines(read_table(spark, folder, "people_lines")), "people-lines", out)
 
 
 def people_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,10 +106,13 @@ def jdbc_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.upsert_name(read_table(spark, folder, "people_store"), people(spark, folder))
 
 
-def people_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Final keyed people table after upserting the parsed people lines."""
-    good = parse_people_lines(read_table(spark, folder, "people_lines")).good
-    return upsert.upsert_name(read_table(spark, folder, "people_store"), good)
+def people_lines_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Upsert the parsed people lines into the keyed people table, quarantine the others, and return the table written."""
+    out = out or run_folder(spark, "people-upsert")
+    good = quarantined(parse_people_lines(read_table(spark, folder, "people_lines")), "people-upsert", out)
+    table = upsert.upsert_name(read_table(spark, folder, "people_store"), good)
+    table.write.parquet(f"{out}/people")
+    return spark.read.schema(table.schema).parquet(f"{out}/people")
 
 
 def score_lists(events: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:

@@ -17,6 +17,7 @@ from rivulet.functions.text import epoch_ms
 from rivulet.operators import alerts, dedup, routing, windows
 from rivulet.operators.reduce import Columns, Merge, reduce_windows
 from rivulet.operators.udfs import RowFunction, emit_with
+from rivulet.sinks.quarantine import quarantined
 from rivulet.sources.tables import read_table
 
 
@@ -120,9 +121,9 @@ def sensor_readings_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return dedup.first_arrival(readings(spark, folder), ["id", "ts_ms", "temperature"], "seq")
 
 
-def parse_sensor(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed readings parsed from the raw sensor lines (bad lines left out)."""
-    return parse_sensor_lines(read_table(spark, folder, "sensor_lines")).good
+def parse_sensor(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed readings parsed from the raw sensor lines; bad lines are quarantined."""
+    return quarantined(parse_sensor_lines(read_table(spark, folder, "sensor_lines")), "sensor-lines", out)
 
 
 def sensor_quarantine(spark: SparkSession, folder: str) -> DataFrame:

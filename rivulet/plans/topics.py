@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.parsing import Parsed, parse_people_message, parse_sensor_lines
 from rivulet.functions.text import parse_long, split_fields
 from rivulet.operators import windows
+from rivulet.sinks.quarantine import quarantined, stored
 from rivulet.sources import offsets, topics
 from rivulet.sources.tables import read_table
 
@@ -40,20 +41,26 @@ def sensor_records(archive_df: DataFrame, topic: str = SENSOR_TOPIC) -> Parsed:
     return Parsed(good, parsed.bad.unionByName(nulls))
 
 
-def kafka_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded sensor topic: one typed reading per record identity."""
-    return sensor_records(archive(spark, folder)).good
+def kafka_sensor_readings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Sensor topic decoded into a typed table, one reading per record identity, with a quarantine beside it."""
+    return stored(sensor_records(archive(spark, folder)), "sensor-readings", out)
 
 
-def kafka_people_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded ``People(id,name,score)`` messages, one per record identity."""
-    recs = topics.decoded(topics.topic_records(archive(spark, folder), PEOPLE_TOPIC))
-    return parse_people_message(recs).good
+def people_records(archive_df: DataFrame, topic: str = PEOPLE_TOPIC) -> Parsed:
+    """Typed people of a topic, one per record identity, and the records that can't be decoded, with their raw bytes."""
+    recs = topics.decoded(topics.topic_records(archive_df, topic))
+    parsed = parse_people_message(recs, keep=("partition", "offset", "timestamp", "value"))
+    return Parsed(parsed.good.drop("timestamp", "value"), parsed.bad.select("partition", "offset", "timestamp", "value"))
+
+
+def kafka_people_decode(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Decoded ``People(id,name,score)`` messages, one per record identity; the others are quarantined."""
+    return quarantined(people_records(archive(spark, folder)), "people-messages", out)
 
 
-def kafka_sensor_window_max(spark: SparkSession, folder: str, size_ms: int = 8000) -> DataFrame:
+def kafka_sensor_window_max(spark: SparkSession, folder: str, size_ms: int = 8000, out: str | None = None) -> DataFrame:
     """Maximum temperature per sensor per event-time window over the decoded topic."""
-    good = sensor_records(archive(spark, folder)).good
+    good = quarantined(sensor_records(archive(spark, folder)), "topic-windows", out)
     return windows.window_max(good, "id", "ts_ms", "temperature", size_ms)
 
 
@@ -123,8 +130,7 @@ def kafka_sensor_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def kafka_people_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """People-topic records that cannot be decoded, with their raw bytes, one per record identity."""
-    recs = topics.decoded(topics.topic_records(archive(spark, folder), PEOPLE_TOPIC))
-    return parse_people_message(recs, keep=("partition", "offset", "timestamp", "value")).bad.select("partition", "offset", "timestamp", "value")
+    return people_records(archive(spark, folder)).bad
 
 
 def topic_delivery_audit_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,14 +182,15 @@ def sensor_arrival_window_max_job(spark: SparkSession, src: str) -> DataFrame:
         windows = _native_window(stream, F.when(ok, cols["id"]), F.when(ok, cols["temperature"]), F.max, 10000)
         windows = windows.withColumnsRenamed({"k": "id", "v": "max_temperature"})
         bad = parse_sensor_lines(stream, keep=("seq", "arrival_time")).bad
+        write = result_batches(out, "window")
         return {
-            "windows": windows.writeStream.foreachBatch(result_batches(out, "window")),
+            "windows": windows.writeStream.foreachBatch(lambda closed, batch_id: write(closed.where("id is not null"), batch_id)),
             "quarantine": _file_sink(bad, f"{out}/quarantine"),
         }
 
     base = replay(spark, _sensor_lines(spark, src), "seq", build, "sensor_arrival_window_max_job", CHUNKS,
                   close_with_time="arrival_time")
-    return _result(spark, base).where(F.col("id").isNotNull())
+    return _result(spark, base)
 
 
 def char_window_count_job(spark: SparkSession, src: str) -> DataFrame:

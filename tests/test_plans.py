@@ -23,7 +23,7 @@ JVM_ONLY = {
     "keyed_running_sum": people.keyed_running_sum,
     "jdbc_upsert": people.jdbc_upsert,
     "running_wordcount": text.running_wordcount,
-    "kafka_sensor_readings": topics.kafka_sensor_readings,
+    "decoded_sensor_topic": lambda spark, folder: topics.sensor_records(topics.archive(spark, folder)).good,
     "kafka_start_offsets": topics.kafka_start_offsets,
 }
 
