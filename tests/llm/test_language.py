@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.llm.language import DIMENSIONS, Triples, document_languages, identify, learn, triples
@@ -24,6 +25,16 @@ def test_held_out_documents_get_their_language(spark):
     assert long.where("lang_pred = lang").count() > 0.98 * long.count()
 
 
+@pytest.mark.parametrize("size,least", [(15, 0.93), (30, 0.97)])
+def test_short_texts_get_their_language(spark, size, least):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).where("length(text) > 100 and lang is not null")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    short = docs.where(held_out & (F.col("doc_id") % 3 == 0)).withColumn("text", F.substring("text", 1, size))
+    found = identify(short, learn(docs.where(~held_out)), ["lang"]).select(F.avg((F.col("lang_pred") == F.col("row.lang")).cast("int")), F.count("*")).first()
+    assert found[1] > 800
+    assert found[0] > least
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(1, None, "en", 0.5), (2, "", "en", 0.5), (3, "12 !?", "de", 0.5), (4, "the cat " * 4000, "en", 0.5), (4, "the cat", None, 0.5),
