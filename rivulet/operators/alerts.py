@@ -202,6 +202,41 @@ def clock_prev_and_run(rows: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) ->
     )
 
 
+def latched_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Alerts of latched timers over rows of ``id, seq, now, v, prev``, without walking them one by one.
+
+    A latched timer is either set or not, and each row is one of four functions of
+    that: it sets the timer, clears it, turns it over (a rise from exactly 0.0), or
+    leaves it. So the timer after a row is what the last setting or clearing row made
+    of it, turned over once for each turn since. Running scans in blocks give both,
+    and a run without a fall is spread over as many tasks as it has blocks.
+
+    A timer fires if the clock reaches its deadline by the row that clears it, or if
+    nothing clears it.
+    """
+    keys, order = ["id"], ["seq"]
+    known = _not_nan(F.col("v"), F.col("prev"))
+    rise, from_zero = known & (F.col("v") > F.col("prev")), F.col("prev") == 0.0
+    turns = rise & from_zero
+    fixed = F.when(rise & ~from_zero, 1).when((known & (F.col("v") < F.col("prev"))) | (from_zero & ~rise), 0)
+    marked = rows.select("id", "seq", "now", turns.cast("long").alias("turn"), fixed.alias("fixed"))
+    counted = keyed_scan(marked, keys, order, running={"turned": ("sum", F.col("turn"))}, block_span=block_span)
+
+    # The last fixing row, with the turns up to it; rows before any such row start with no timer.
+    last = F.when(F.col("fixed").isNotNull(), F.struct("seq", "fixed", "turned"))
+    found = keyed_scan(counted, keys, order, running={"last": ("max", last)}, block_span=block_span)
+    is_set = (F.coalesce("last.fixed", F.lit(0)) + F.col("turned") - F.coalesce("last.turned", F.lit(0))) % 2 == 1
+    states = keyed_scan(found.select("id", "seq", "now", is_set.alias("set")), keys, order, previous={"was_set": F.col("set")}, block_span=block_span)
+
+    # Only the rows that set or clear a timer are left; they alternate.
+    was_set = F.coalesce("was_set", F.lit(False))
+    changes = states.where(F.col("set") != was_set).select("id", "seq", "now", "set")
+    cleared = keyed_scan(changes, keys, order, previous={"set_at": F.col("now")}, block_span=block_span).where(~F.col("set"))
+    fired = cleared.where(F.col("now") >= F.col("set_at") + delay_ms).select("id", "set_at")
+    ends = changes.groupBy("id").agg(F.max_by(F.struct("set", "now"), "seq").alias("end")).where("end.set").select("id", F.col("end.now").alias("set_at"))
+    return fired.unionByName(ends).select("id", (F.col("set_at") + delay_ms).alias("alert_ms"))
+
+
 def rise_alert(
     df: DataFrame,
     delay_ms: int,
@@ -219,15 +254,17 @@ def rise_alert(
     the next fall; ``rearm=True`` clears the timer on firing so the next rise
     starts another. No absolute threshold is involved. Output: ``id, alert_ms``.
 
-    Every fall (a value below the previous one) clears the timer, so a key's
-    rows split into runs that each start with no timer. The clock, previous
-    value and run number come from one blocked scan; runs are hashed over
-    tasks and each task walks its runs in order in one pass.
+    The clock and the previous value come from one blocked scan. Latched timers
+    need only further scans. For timers that re-arm, every fall (a value below the
+    previous one) clears the timer, so a key's rows split into runs that each start
+    with no timer; runs are hashed over tasks and each task walks its runs in order.
     """
     rows = df.where(F.col(time_ms).isNotNull() & F.col(value).isNotNull()).select(
         F.col(key).alias("id"), F.col(order).alias("seq"), F.col(time_ms).alias("t"), F.col(value).alias("v")
     )
     runs = clock_prev_and_run(rows, block_span)
+    if not rearm:
+        return latched_alerts(runs, delay_ms, block_span)
     return (
         runs.select("id", "run", "seq", "now", "v", "prev")
         .repartition("id", "run")
