@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.scan import DEFAULT_BLOCK_SPAN, keyed_scan
@@ -214,27 +214,38 @@ def latched_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BLO
     A timer fires if the clock reaches its deadline by the row that clears it, or if
     nothing clears it.
     """
-    keys, order = ["id"], ["seq"]
     known = _not_nan(F.col("v"), F.col("prev"))
     rise, from_zero = known & (F.col("v") > F.col("prev")), F.col("prev") == 0.0
-    turns = rise & from_zero
     fixed = F.when(rise & ~from_zero, 1).when((known & (F.col("v") < F.col("prev"))) | (from_zero & ~rise), 0)
-    marked = rows.select("id", "seq", "now", turns.cast("long").alias("turn"), fixed.alias("fixed"))
-    counted = keyed_scan(marked, keys, order, running={"turned": ("sum", F.col("turn"))}, block_span=block_span)
-
-    # The last fixing row, with the turns up to it; rows before any such row start with no timer.
-    last = F.when(F.col("fixed").isNotNull(), F.struct("seq", "fixed", "turned"))
-    found = keyed_scan(counted, keys, order, running={"last": ("max", last)}, block_span=block_span)
-    is_set = (F.coalesce("last.fixed", F.lit(0)) + F.col("turned") - F.coalesce("last.turned", F.lit(0))) % 2 == 1
-    states = keyed_scan(found.select("id", "seq", "now", is_set.alias("set")), keys, order, previous={"was_set": F.col("set")}, block_span=block_span)
-
-    # Only the rows that set or clear a timer are left; they alternate.
-    was_set = F.coalesce("was_set", F.lit(False))
-    changes = states.where(F.col("set") != was_set).select("id", "seq", "now", "set")
-    cleared = keyed_scan(changes, keys, order, previous={"set_at": F.col("now")}, block_span=block_span).where(~F.col("set"))
-    fired = cleared.where(F.col("now") >= F.col("set_at") + delay_ms).select("id", "set_at")
-    ends = changes.groupBy("id").agg(F.max_by(F.struct("set", "now"), "seq").alias("end")).where("end.set").select("id", F.col("end.now").alias("set_at"))
-    return fired.unionByName(ends).select("id", (F.col("set_at") + delay_ms).alias("alert_ms"))
+    block = F.coalesce(F.floor(F.col("seq") / F.lit(block_span)).cast("long"), F.lit(-1))
+    w = Window.partitionBy("id", "_blk").orderBy("seq")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def after(last: Column, turned: Column, start: Column) -> Column:
+        """The timer after ``turned`` turns, given the last fixing row and what it was at the start."""
+        return F.when(last.isNull(), start + turned).otherwise(last["fixed"] + turned - last["turned"]) % 2
+
+    # Within a block: turns so far, and the last fixing row with the turns up to it.
+    data = rows.select("id", "seq", "now", block.alias("_blk"), (rise & from_zero).cast("long").alias("turn"), fixed.alias("fixed"))
+    data = data.withColumn("turned", F.sum("turn").over(upto))
+    data = data.withColumn("last", F.max(F.when(F.col("fixed").isNotNull(), F.struct("seq", "fixed", "turned"))).over(upto))
+
+    # Between blocks: the same again, with each block as one function.
+    earlier = Window.partitionBy("id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = data.groupBy("id", "_blk").agg(F.max("turned").alias("turns"), F.max("last").alias("last"))
+    blocks = blocks.withColumn("turned", F.coalesce(F.sum("turns").over(earlier), F.lit(0)))
+    fixing = F.struct("_blk", after(F.col("last"), F.col("turns"), F.lit(0)).alias("fixed"), (F.col("turned") + F.col("turns")).alias("turned"))
+    blocks = blocks.withColumn("before", F.max(F.when(F.col("last").isNotNull(), fixing)).over(earlier))
+    starts = blocks.select("id", "_blk", after(F.col("before"), F.col("turned"), F.lit(0)).alias("start"))
+
+    states = data.join(starts, ["id", "_blk"]).withColumn("set", after(F.col("last"), F.col("turned"), F.col("start")))
+    changes = states.withColumn("was_set", F.coalesce(F.lag("set", 1).over(w), "start")).where("set <> was_set")
+
+    # Rows that set a timer and rows that clear it alternate; going back from the end, each meets the next one first.
+    back = changes.select("id", "now", "set", (-F.col("seq")).alias("back"))
+    ended = keyed_scan(back, ["id"], ["back"], previous={"cleared": F.col("now")}, block_span=block_span).where("set = 1")
+    deadline = F.col("now") + delay_ms
+    return ended.where(F.coalesce(F.col("cleared") >= deadline, F.lit(True))).select("id", deadline.alias("alert_ms"))
 
 
 def rise_alert(

@@ -7,26 +7,34 @@ is missing in an archive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.scan import keyed_scan
 
 PARTITION = ["topic", "partition"]
+#: Offsets that are looked at together for gaps.
+STRETCH = 4096
 
 
 def offset_ranges(records: DataFrame) -> DataFrame:
-    """Ranges of one offset each: ``topic, partition, first, last``."""
-    return records.select(*PARTITION, F.col("offset").alias("first"), F.col("offset").alias("last"))
+    """The offsets of some records as ranges ``topic, partition, first, last``: one for each stretch without a gap, else one per offset."""
+    stretch = F.floor(F.col("offset") / STRETCH).alias("stretch")
+    found = records.groupBy(*PARTITION, stretch).agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last"), F.collect_set("offset").alias("offsets"))
+    whole = F.size("offsets") == F.col("last") - F.col("first") + 1
+    single = F.transform("offsets", lambda x: F.struct(x.alias("first"), x.alias("last")))
+    return found.select(*PARTITION, F.inline(F.when(whole, F.array(F.struct("first", "last"))).otherwise(single)))
 
 
 def merged_ranges(ranges: DataFrame) -> DataFrame:
     """The same offsets in as few ranges as possible; ranges that overlap or touch become one."""
     longest = ranges.groupBy(*PARTITION, "first").agg(F.max("last").alias("last"))
-    reached = keyed_scan(longest, PARTITION, ["first"], running={"_reach": ("max", F.col("last"))}, exclusive=["_reach"])
-    starts = F.coalesce(F.col("first") > F.col("_reach") + 1, F.lit(True)).cast("long")
-    runs = keyed_scan(reached.withColumn("_starts", starts), PARTITION, ["first"], running={"_run": ("sum", F.col("_starts"))})
-    return runs.groupBy(*PARTITION, "_run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_run")
+    w = Window.partitionBy(*PARTITION).orderBy("first")
+    reach = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = longest.withColumn("starts", F.coalesce(F.col("first") > reach + 1, F.lit(True)).cast("long"))
+    runs = starts.withColumn("run", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return runs.groupBy(*PARTITION, "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
 def unread(records: DataFrame, read: DataFrame) -> DataFrame:
