@@ -226,7 +226,8 @@ def latched_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BLO
         return F.when(last.isNull(), start + turned).otherwise(last["fixed"] + turned - last["turned"]) % 2
 
     # Within a block: turns so far, and the last fixing row with the turns up to it.
-    data = rows.select("id", "seq", "now", block.alias("_blk"), (rise & from_zero).cast("long").alias("turn"), fixed.alias("fixed"))
+    # Each step reads the rows before it twice, so they are kept in between instead of being worked out again.
+    data = rows.select("id", "seq", "now", block.alias("_blk"), (rise & from_zero).cast("long").alias("turn"), fixed.alias("fixed")).checkpoint()
     data = data.withColumn("turned", F.sum("turn").over(upto))
     data = data.withColumn("last", F.max(F.when(F.col("fixed").isNotNull(), F.struct("seq", "fixed", "turned"))).over(upto))
 
@@ -242,7 +243,7 @@ def latched_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BLO
     changes = states.withColumn("was_set", F.coalesce(F.lag("set", 1).over(w), "start")).where("set <> was_set")
 
     # Rows that set a timer and rows that clear it alternate; going back from the end, each meets the next one first.
-    back = changes.select("id", "now", "set", (-F.col("seq")).alias("back"))
+    back = changes.select("id", "now", "set", (-F.col("seq")).alias("back")).checkpoint()
     ended = keyed_scan(back, ["id"], ["back"], previous={"cleared": F.col("now")}, block_span=block_span).where("set = 1")
     deadline = F.col("now") + delay_ms
     return ended.where(F.coalesce(F.col("cleared") >= deadline, F.lit(True))).select("id", deadline.alias("alert_ms"))

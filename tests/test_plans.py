@@ -16,7 +16,6 @@ JVM_ONLY = {
     "window_sliding_max_count": sensor.window_sliding_max_count,
     "window_late_drop": sensor.window_late_drop,
     "jump_alert": sensor.jump_alert,
-    "rise_alert_latched": sensor.rise_alert_latched,
     "sensor_readings_dedup": sensor.sensor_readings_dedup,
     "parse_sensor_lines": sensor.parse_sensor,
     "table_retract_stream": people.table_retract_stream,
