@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,29 +41,80 @@ SAMPLES = 20_000
 SAMPLE_DOCS = 2_000
 #: Natural logarithm of the likelihood ratio above which a token counts as random.
 MIN_RATIO = 15.0
+#: Texts are cut into pieces of two to this power characters where parts of them are replaced.
+_PIECE_BITS = 10
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(numbers: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each number of an array merged with all before it, from 0 on.
+
+    Appending copies what is there, so the array goes in blocks as long as there are blocks.
+    """
+    none = F.array().cast("array<int>")
+
+    def walk(some: Column, start: Column) -> Column:
+        def step(done: Column, number: Column) -> Column:
+            now = merge(done["now"], number)
+            return F.struct(now.alias("now"), F.concat(done["all"], F.array(now)).alias("all"))
+
+        return F.aggregate(some, F.struct(start.alias("now"), none.alias("all")), step, lambda done: done["all"])
+
+    def in_blocks(every: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(every))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(every), width), lambda at: F.slice(every, at, width))
+        total = lambda block: F.aggregate(block, F.lit(0), merge)
+        starts = lambda cut: F.slice(F.concat(F.array(F.lit(0)), walk(F.transform(cut, total), F.lit(0))), F.lit(1), F.size(cut))
+        placed = _once(blocks, lambda cut: F.flatten(F.zip_with(cut, starts(cut), walk)))
+        return F.when(F.size(every) > 0, placed).otherwise(none)
+
+    return _once(numbers, in_blocks)
+
+
 def _matches(text: Column, pattern: str, kind: str, rank: int, sign: str | None = None) -> Column:
     """Leftmost non-overlapping matches with their places, counted in characters.
 
     The text between the matches, from a split by the same pattern, gives the places.
     Only texts that hold ``sign`` are searched, a quicker pattern that all matches hold.
     """
+    def span(hit: Column, end: Column) -> Column:
+        return F.struct((end - F.length(hit)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
+                        F.lit(kind).alias("kind"), hit.alias("value"))
+
+    def placed(found: Column) -> Column:
+        between = F.slice(F.split(text, pattern), F.lit(1), F.size(found))
+        lengths = F.zip_with(found, between, lambda hit, gap: F.length(gap) + F.length(hit))
+        return F.zip_with(found, _running(lengths, lambda a, b: a + b), span)
+
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.zip_with(found, F.slice(F.split(text, pattern), F.lit(1), F.size(found)),
-                        lambda hit, gap: F.struct(hit.alias("hit"), F.length(gap).alias("gap")))
-    none = F.array().cast(_SPAN)
+    return F.when(text.rlike(sign or pattern), _once(found, placed)).otherwise(F.array().cast(_SPAN))
+
 
-    def step(done: Column, piece: Column) -> Column:
-        start = done["at"] + piece["gap"]
-        end = start + F.length(piece["hit"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                        F.lit(kind).alias("kind"), piece["hit"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+def _replaced(text: Column, spans: Column, mark: Callable[[Column, Column], Column]) -> Column:
+    """The text with other text in place of its spans, which come by start and may overlap.
+
+    ``mark(span, at)`` gives that text; ``at`` is the end of what earlier spans cover.
+    Finding a character means counting from the start, so the text is cut into pieces
+    of equal length first, and each part is looked for in its own pieces.
+    """
+    def rebuilt(pieces: Column) -> Column:
+        def part(span: Column, at: Column) -> Column:
+            end = F.coalesce(span["start"], F.length(text))  # after the last span comes the rest
+            first = F.shiftright(at, _PIECE_BITS)
+            own = F.slice(pieces, first + 1, F.shiftright(end - 1, _PIECE_BITS) - first + 1)
+            kept = F.substring(F.array_join(own, ""), at - F.shiftleft(first, _PIECE_BITS) + 1, end - at)
+            return F.concat(F.when(end > at, kept).otherwise(""), F.coalesce(mark(span, at), F.lit("")))
 
-    placed = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(sign or pattern), placed).otherwise(none)
+        covered = _running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        return F.array_join(F.zip_with(spans, F.concat(F.array(F.lit(0)), covered), part), "")
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << _PIECE_BITS}}}+"), F.lit(0))
+    return F.when(F.size(spans) > 0, _once(pieces, rebuilt)).otherwise(text)
 
 
 def _known(text: Column, kind: str) -> Column:
@@ -72,10 +124,12 @@ def _known(text: Column, kind: str) -> Column:
 
 
 def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``known``, the spans of the known forms, and ``tokens``, those of all long tokens."""
+    """Add ``known``, the spans of the known forms, and ``tokens``, those of all long tokens outside them."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    known = F.array_sort(F.concat(*(_known(text, kind) for kind in KNOWN)))
-    return docs.select("*", known.alias("known"), _matches(text, TOKEN, "random", len(KNOWN)).alias("tokens"))
+    found = docs.select("*", F.sort_array(F.concat(*(_known(text, kind) for kind in KNOWN))).alias("known"))
+    blank = lambda span, at: F.repeat(F.lit(" "), span["end"] - F.greatest(at, span["start"]))
+    tokens = _once(_replaced(text, F.col("known"), blank), lambda rest: _matches(rest, TOKEN, "random", len(KNOWN)))
+    return found.select("*", tokens.alias("tokens"))
 
 
 def labelled_strings(scanned: DataFrame, texts: DataFrame, samples: int = SAMPLES, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
@@ -120,33 +174,20 @@ def train(strings: DataFrame) -> list[float]:
 
 def _ratio(value: Column, model: Column) -> Column:
     """Log-likelihood ratio of a token's characters under the two models."""
-    code = lambda i: F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1)))
-    steps = F.sequence(F.lit(1), F.length(value) - 1)
-    return F.aggregate(steps, F.lit(0.0), lambda s, i: s + F.get(model, (code(i) - 1) * len(ALPHABET) + code(i + 1) - 1))
-
+    codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
 
-def _apart(token: Column) -> Column:
-    """The parts of a token outside all known secrets that are long enough to score; often the whole token."""
-    def part(start: Column, end: Column) -> Column:
-        value = F.substring(token["value"], start - token["start"] + 1, end - start)
-        span = F.struct(start.alias("start"), token["rank"].alias("rank"), end.alias("end"),
-                        token["kind"].alias("kind"), value.alias("value"))
-        return F.when(end - start >= LEAST_TOKEN, F.array(span)).otherwise(F.array().cast(_SPAN))
+    def step(done: Column, code: Column) -> Column:
+        gain = F.coalesce(F.get(model, (done["last"] - 1) * len(ALPHABET) + code - 1), F.lit(0.0))
+        return F.struct(code.alias("last"), (done["sum"] + gain).alias("sum"))
 
-    def step(done: Column, known: Column) -> Column:
-        return F.struct(F.greatest(done["at"], known["end"]).alias("at"),
-                        F.concat(done["parts"], part(done["at"], known["start"])).alias("parts"))
-
-    within = F.filter("known", lambda k: (k["start"] < token["end"]) & (token["start"] < k["end"]))
-    start = F.struct(token["start"].alias("at"), F.array().cast(_SPAN).alias("parts"))
-    return F.aggregate(within, start, step, lambda done: F.concat(done["parts"], part(done["at"], token["end"])))
+    return F.aggregate(codes, F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("sum")), step, lambda done: done["sum"])
 
 
 def judge(scanned: DataFrame, ratios: list[float], min_ratio: float = MIN_RATIO) -> DataFrame:
-    """Turn ``known`` and ``tokens`` into ``spans``: known secrets, and what looks random in the tokens outside them."""
+    """Turn ``known`` and ``tokens`` into ``spans``: known secrets, and the tokens that look random."""
     model = F.from_json(F.lit(json.dumps([round(x, 4) for x in ratios])), "array<double>")
-    random = F.filter(F.flatten(F.transform("tokens", _apart)), lambda t: _ratio(t["value"], model) > min_ratio)
-    return scanned.withColumn("spans", F.array_sort(F.concat("known", random))).drop("known", "tokens")
+    random = F.filter("tokens", lambda t: _ratio(t["value"], model) > min_ratio)
+    return scanned.withColumn("spans", F.sort_array(F.concat("known", random))).drop("known", "tokens")
 
 
 def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text", strings: DataFrame | None = None,
@@ -155,7 +196,8 @@ def find_secrets(docs: DataFrame, keep: list[str], text_col: str = "text", strin
 
     A span has a start, an end (exclusive, in characters), a kind and a value;
     they come by start. ``strings`` holds labelled samples (value, random); by
-    default they come from ``docs``. Where a token overlaps a known secret, only
+    default they come from ``docs``. Time grows with a text's length, also where it
+    is one long token or holds many secrets. Where a token overlaps a known secret, only
     its other parts are scored. A null or empty text has no spans; repeated rows stay
     repeated; an empty table gives an empty result.
     """
@@ -168,15 +210,8 @@ def redact(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> D
     """Replace each secret by ``mark``; other texts, null ones and all other columns stay as they are."""
     found = find_secrets(docs, docs.columns, text_col).withColumn("text", F.col("row")[text_col])
 
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring("text", done["at"] + 1, span["start"] - done["at"])
-        cut = F.struct(span["end"].alias("at"), F.concat(done["out"], F.array(before, F.lit(mark))).alias("out"))
-        within = F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["out"].alias("out"))
-        return F.when(span["start"] < done["at"], within).otherwise(cut)
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rest = lambda done: F.concat(F.array_join(done["out"], ""), F.substring("text", done["at"] + 1, F.length("text")))
-    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, rest)).otherwise(F.col("text"))
+    once = lambda span, at: F.when(span["start"] >= at, mark)  # spans that overlap share a mark
+    clean = F.when(F.col("text").isNotNull(), _replaced(F.col("text"), F.col("spans"), once))
     return found.select("row", clean.alias("clean")).select(
         *((F.col("clean") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
 
