@@ -198,7 +198,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rooted = marks.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", F.coalesce("root", "fp").alias("root"), "least")
     group = written(rooted, "roots")
-    least = group.groupBy("root").agg(F.min("least").alias("component_id"))
+    # Written first, so that a join on the root of a very large group can be split.
+    least = written(group.groupBy("root").agg(F.min("least").alias("component_id")), "least-ids")
     return marked.join(group.join(least, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
