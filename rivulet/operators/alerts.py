@@ -4,8 +4,8 @@
 ``rise_alert``   a reading rose and did not fall for a delay (a timer per sensor).
 
 A stream job keeps this state per sensor; on a table the state is recovered
-from the ordered rows with scans, so the jump alert needs no Python and the
-timer needs only a small per-run helper.
+from the ordered rows with scans, without Python. Only ``rise_timers``, which goes
+on from earlier state, walks its readings in a small helper.
 """
 
 from __future__ import annotations
@@ -48,10 +48,7 @@ def jump_alert(
     )
 
 
-ALERT_SCHEMA = "id string, alert_ms long"
-
-
-TIMER_SCHEMA = ALERT_SCHEMA + ", fired boolean"
+TIMER_SCHEMA = "id string, alert_ms long, fired boolean"
 #: What a row of ``rise_timers`` is: a reading, or a key's state with no timer, a pending or a fired one.
 READING, IDLE, PENDING, FIRED = range(4)
 
@@ -66,19 +63,17 @@ def _timer_frame(key: str, deadline: int, fired: bool) -> pd.DataFrame:
     return _alerts_frame([key], [deadline]).assign(fired=pd.Series([fired], dtype="boolean"))
 
 
-def _walk_runs(delay_ms: int, rearm: bool, resume: bool = False):
+def _walk_runs(delay_ms: int, rearm: bool):
     """Walk runs of readings (rows sorted by id, run, seq) and emit alerts.
 
-    A run starts with no deadline. Per reading, in order: a set, unfired
+    A run starts with no deadline, or with a key's earlier state. Per reading, in order: a set, unfired
     deadline at or before the key's clock fires; then a rise with no deadline
     sets one at clock + delay, while a fall or a previous value of exactly 0.0
-    clears it; a latched deadline that fired stays set until cleared. A
-    deadline still unfired when its run ends fires. Rows stream through in
-    Arrow batches and only the current run's state is held, so a long run
-    costs time, not memory.
+    clears it; a latched deadline that fired stays set until cleared. Rows
+    stream through in Arrow batches and only the current run's state is held,
+    so a long run costs time, not memory.
 
-    With ``resume`` a run may begin with a key's earlier state, and a timer
-    still set when its run ends is returned with its flag ``fired`` instead;
+    A timer still set when its run ends is returned with its flag ``fired``;
     alerts have a null there. Only a key's last run can end so, because the
     fall that ends any other clears the timer.
     """
@@ -95,19 +90,15 @@ def _walk_runs(delay_ms: int, rearm: bool, resume: bool = False):
             with np.errstate(invalid="ignore"):
                 rise = v > prev
                 clear = (v < prev) | (prev == 0.0)
-            if resume:
-                kind, until = pdf["kind"].to_numpy(np.int64), pdf["until"].to_numpy(np.int64)
+            kind, until = pdf["kind"].to_numpy(np.int64), pdf["until"].to_numpy(np.int64)
             out_ids, out_ms = [], []
             for i in range(len(v)):
                 if ids[i] != cur_id or runs[i] != cur_run:
-                    if resume and deadline is not None:
+                    if deadline is not None:
                         yield _timer_frame(cur_id, deadline, fired)
-                    elif deadline is not None and not fired:
-                        out_ids.append(cur_id)
-                        out_ms.append(deadline)
                     cur_id, cur_run = ids[i], runs[i]
                     deadline, fired = None, False
-                if resume and kind[i] != READING:
+                if kind[i] != READING:
                     deadline, fired = (None if kind[i] == IDLE else int(until[i])), bool(kind[i] == FIRED)
                     continue
                 if deadline is not None and not fired and deadline <= now[i]:
@@ -124,11 +115,9 @@ def _walk_runs(delay_ms: int, rearm: bool, resume: bool = False):
                     deadline, fired = None, False
             if out_ids:
                 alerts = _alerts_frame(out_ids, out_ms)
-                yield alerts.assign(fired=pd.Series([None] * len(alerts), dtype="boolean")) if resume else alerts
-        if resume and deadline is not None:
+                yield alerts.assign(fired=pd.Series([None] * len(alerts), dtype="boolean"))
+        if deadline is not None:
             yield _timer_frame(cur_id, deadline, fired)
-        elif deadline is not None and not fired:
-            yield _alerts_frame([cur_id], [deadline])
 
     return walk
 
@@ -249,6 +238,56 @@ def latched_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BLO
     return ended.where(F.coalesce(F.col("cleared") >= deadline, F.lit(True))).select("id", deadline.alias("alert_ms"))
 
 
+def rearming_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Alerts of timers that re-arm, over rows of ``id, seq, now, v, prev``, without walking them one by one.
+
+    A rise that finds no timer sets one. Whatever ends that timer also tells which
+    rise sets the next: the first one from the reading at which it fires, or the first
+    one after the reading that clears it. So each rise points to a later one, and those
+    that really set timers are reached from the first rise after a fall. Pointers are
+    doubled step by step, so a run of n readings takes about log2(n) joins on unique keys.
+    """
+    known = _not_nan(F.col("v"), F.col("prev"))
+    rise = known & (F.col("v") > F.col("prev"))
+    clears = (known & (F.col("v") < F.col("prev"))) | (F.col("prev") == 0.0)
+    events = rows.select("id", "seq", "now", rise.alias("rise"), clears.alias("clears")).where("rise or clears")
+
+    # Forward: number the rises of each id. One that follows no other rise finds no timer.
+    events = keyed_scan(events, ["id"], ["seq"], running={"n": ("count", F.when(F.col("rise"), 1))},
+                        previous={"follows": F.col("rise")}, block_span=block_span)
+    events = events.select((-F.col("seq")).alias("back"), "id", "now", "rise", "clears", "n",
+                           (~F.coalesce("follows", F.lit(False))).alias("first")).checkpoint()
+
+    # Backward: the next reading that clears a timer, and the last rise before no timer can be left.
+    ended = keyed_scan(
+        events, ["id"], ["back"], exclusive=["cleared", "stop"], block_span=block_span,
+        running={"cleared": ("max", F.when(F.col("clears"), F.struct("back", "now", "n"))),
+                 "stop": ("max", F.when(F.col("clears") & ~F.col("rise"), F.struct("back", "n")))})
+    deadline = F.col("now") + delay_ms
+    rises = ended.where("rise").select(
+        "id", "n", "now", "first", deadline.alias("alert_ms"), F.coalesce(F.col("cleared.now") >= deadline, F.lit(True)).alias("fires"),
+        F.col("cleared.n").alias("cleared"), F.coalesce("stop.n", F.lit(2**62)).alias("last")).checkpoint()
+
+    # A timer that fires is followed by the first rise at or after its deadline: search each deadline in the id's clock.
+    clock = rises.groupBy("id", F.col("now").alias("at")).agg(F.max("n").alias("passed")).withColumn("kind", F.lit(1))
+    sought = rises.where("fires and n < last").select("id", F.col("alert_ms").alias("at"), "n", "last", F.lit(0).alias("kind"))
+    found = keyed_scan(clock.unionByName(sought, allowMissingColumns=True), ["id"], ["at", "kind"],
+                       running={"before": ("max", F.col("passed"))}, block_span=block_span)
+    to_next = found.where("kind = 0").select("id", "n", (F.greatest("before", "n") + 1).alias("next"), "last").unionByName(
+        rises.where("not fires").select("id", "n", (F.col("cleared") + 1).alias("next"), "last"))
+    hops = to_next.where("next <= last").select("id", "n", "next").checkpoint()
+
+    reached = rises.where("first").select("id", "n")
+    others = reached.limit(0)
+    while not hops.isEmpty():
+        more = reached.join(hops, ["id", "n"]).select("id", F.col("next").alias("n"))
+        others, reached = others.unionByName(more).checkpoint(), reached.unionByName(more).checkpoint()
+        onward = hops.select("id", F.col("n").alias("next"), F.col("next").alias("then"))
+        hops = hops.join(onward, ["id", "next"]).select("id", "n", F.col("then").alias("next")).checkpoint()
+    fired = rises.where("fires")
+    return fired.where("first").unionByName(fired.join(others, ["id", "n"], "left_semi").select(fired.columns)).select("id", "alert_ms")
+
+
 def rise_alert(
     df: DataFrame,
     delay_ms: int,
@@ -266,23 +305,14 @@ def rise_alert(
     the next fall; ``rearm=True`` clears the timer on firing so the next rise
     starts another. No absolute threshold is involved. Output: ``id, alert_ms``.
 
-    The clock and the previous value come from one blocked scan. Latched timers
-    need only further scans. For timers that re-arm, every fall (a value below the
-    previous one) clears the timer, so a key's rows split into runs that each start
-    with no timer; runs are hashed over tasks and each task walks its runs in order.
+    The clock and the previous value come from one blocked scan, and the timers from
+    further ones, so a key's rows are spread over tasks however they rise and fall.
     """
     rows = df.where(F.col(time_ms).isNotNull() & F.col(value).isNotNull()).select(
         F.col(key).alias("id"), F.col(order).alias("seq"), F.col(time_ms).alias("t"), F.col(value).alias("v")
     )
-    runs = clock_prev_and_run(rows, block_span)
-    if not rearm:
-        return latched_alerts(runs, delay_ms, block_span)
-    return (
-        runs.select("id", "run", "seq", "now", "v", "prev")
-        .repartition("id", "run")
-        .sortWithinPartitions("id", "run", "seq")
-        .mapInPandas(_walk_runs(delay_ms, rearm), ALERT_SCHEMA)
-    )
+    alerts = rearming_alerts if rearm else latched_alerts
+    return alerts(clock_prev_and_run(rows, block_span), delay_ms, block_span)
 
 
 def rise_timers(rows: DataFrame, delay_ms: int, rearm: bool, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
@@ -301,5 +331,5 @@ def rise_timers(rows: DataFrame, delay_ms: int, rearm: bool, block_span: int = D
         .select("id", "run", "seq", "now", "v", "prev", "kind", "until")
         .repartition("id", "run")
         .sortWithinPartitions("id", "run", "seq")
-        .mapInPandas(_walk_runs(delay_ms, rearm, resume=True), TIMER_SCHEMA)
+        .mapInPandas(_walk_runs(delay_ms, rearm), TIMER_SCHEMA)
     )

@@ -74,6 +74,15 @@ def test_rise_alert_property(spark, data, rearm, delay):
     assert got == rise_model(rows, delay, rearm)
 
 
+def test_a_long_run_without_a_fall_alerts_again_and_again(spark):
+    data = [("hot", 700 * i + 900 * (i % 3), float(1 + i // 2)) for i in range(4000)]
+    rows, df = _frame(spark, data)
+    got = alerts.rise_alert(df, 5000, True, block_span=500)
+    expected = rise_model(rows, 5000, True)
+    assert len(expected) > 300 and sorted((r.id, r.alert_ms) for r in got.collect()) == expected
+    assert "Python" not in got._jdf.queryExecution().toString() and "InPandas" not in got._jdf.queryExecution().toString()
+
+
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(data=st.lists(row, min_size=1, max_size=40), seeded=st.booleans())
 def test_jump_alert_property(spark, data, seeded):
