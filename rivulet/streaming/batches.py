@@ -189,23 +189,25 @@ def running_count_batches(
     """foreachBatch step: running count per key across the whole stream.
 
     ``rows_of(batch)`` gives the rows to count (with ``key`` and ``order``).
-    Within a batch the counts come from a blocked scan; the totals of earlier
-    batches, one row per key, are read from the previous batch's state and
-    added. The new totals are written as this batch's state. ``after(rows,
-    batch_id)`` may write more outputs from the counted rows.
+    The counts come from a blocked scan over the batch, which begins with the
+    totals of earlier batches: one row per key, from the previous batch's state.
+    The new totals are written as this batch's state. ``after(rows, batch_id)``
+    may write more outputs from the counted rows.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = rows_of(batch)
-        scanned = keyed_scan(rows, [key], order, running={"_c": ("count", F.lit(1))}, block_span=block_span)
         prior = _carried(spark, state, batch_id)
+        counts = {"count": ("sum", F.col("_total"))}
         if prior is None:
-            counted = scanned.withColumnRenamed("_c", "count")
+            scanned = keyed_scan(rows.withColumn("_total", F.lit(1).cast("long")), [key], order, running=counts, block_span=block_span)
         else:
-            counted = scanned.join(prior, on=key, how="left").withColumn(
-                "count", F.col("_c") + F.coalesce(F.col("_total"), F.lit(0))
-            ).drop("_c", "_total")
+            # Each key's earlier total is its first row, so the scan itself adds it and no join gathers a key's rows.
+            first = prior.withColumn(order[0], F.lit(-(2**62)))
+            every = rows.withColumn("_total", F.lit(1).cast("long")).unionByName(first, allowMissingColumns=True)
+            scanned = keyed_scan(every, [key], order, running=counts, block_span=block_span).where(F.col(order[0]) != -(2**62))
+        counted = scanned.drop("_total")
         counted = counted.persist()
         _write_batch(counted, out, batch_id)
         if after is not None:
