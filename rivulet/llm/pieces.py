@@ -4,8 +4,8 @@ The model file is read field by field, without the SentencePiece library, and
 rebuilt as a tokenizer: its character map, the marker that stands for a space,
 its pieces with their scores (unigram) or the merges that these imply (BPE), and
 bytes for characters that no piece spells. New words of a batch are encoded
-together on all threads, and each is compared with what the SentencePiece
-library makes of it.
+together on all threads. Each text's normalised form and each word's ids are
+compared with what the SentencePiece library makes of them.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from rivulet.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 NORMAL, UNKNOWN, BYTE, UNIGRAM, BPE = 1, 2, 6, 1, 2
+#: Appended to a model, this turns its character map, its first space and its squeezing of spaces off.
+AS_GIVEN = bytes([3 << 3 | 2, 6, 2 << 3 | 2, 0, 3 << 3, 0, 4 << 3, 0])
 #: Words whose ids a Python worker remembers; each takes about 200 bytes.
 REMEMBERED = 600_000
 #: Rows whose words or ids a worker holds as Python objects at a time.
@@ -116,6 +118,8 @@ class PieceEncoder:
         with open(path, "rb") as file:
             data = file.read()
         self.model, self.peer = Model(data), sentencepiece.SentencePieceProcessor(model_proto=data)
+        # Words are normalised already and may start without a space, so this peer takes them as they are.
+        self.word_peer = sentencepiece.SentencePieceProcessor(model_proto=data + AS_GIVEN)
         self.tokenizer, self.pattern = self.model.backend(), self.model.words()
         self.mapped = normalizers.Precompiled(self.model.charsmap).normalize_str if self.model.charsmap else str
         self.threads = threads
@@ -135,25 +139,23 @@ class PieceEncoder:
             ends = np.cumsum(np.bincount(np.array(one.word_ids, int), minlength=len(mine))) * 4
             ids = np.array(one.ids, "<u4").tobytes()
             self.known.update((w, ids[a:b]) for w, (a, b) in zip(mine, pairwise([0, *ends.tolist()]), strict=True))
-        # The peer puts a space before what it gets, if anything, so words that start with one are given without it.
-        asked = [w for w in words if w[0] == SPACE < w or not self.model.prefix]
-        theirs = self.peer.encode([w[self.model.prefix :].replace(SPACE, " ") for w in asked], num_threads=1)
         pack = struct.pack
-        found = ((w, pack(f"<{len(ids)}I", *ids)) for w, ids in zip(asked, theirs, strict=True))
+        found = ((w, pack(f"<{len(ids)}I", *ids)) for w, ids in zip(words, self.word_peer.encode(words, num_threads=1), strict=True))
         other = {w: ids for w, ids in found if ids != self.known[w]}
         self.known.update(other)
         self.different.update(other)
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, bool]]:
-        """Each text's ids, and whether the peer agrees on all its words; where it doesn't, its ids count."""
-        split = [self.pattern.findall(self.normal(text)) for text in texts]
+        """Each text's ids, and whether the peer agrees on its normalised form and all its words; where it doesn't, the peer counts."""
+        normal = self.peer.normalize(texts)
+        split = [self.pattern.findall(text) for text in normal]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         if new := list(set().union(*split) - self.known.keys()):
             self._learn(new)
-        for words in split:
+        for text, theirs, words in zip(texts, normal, split, strict=True):
             ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
-            yield ids, not self.different or self.different.isdisjoint(words)
+            yield ids, self.normal(text) == theirs and self.different.isdisjoint(words)
 
 
 class PieceDecoder:

@@ -46,6 +46,25 @@ def test_ids_equal_those_of_the_sentencepiece_library(tmp_path):
             assert parity or "<0x0A>" in text  # a unigram text that spells a byte piece's name
 
 
+def test_words_without_a_space_before_them_are_compared_too(tmp_path):
+    path = unigram_model(tmp_path / "unigram.model")
+    text = "a\n<0x0A>"  # made up: the name of a byte piece straight after a line end
+    (ids, parity), (_, plain) = PieceEncoder(path).encode([text, "a\ncat"])
+    assert ids.tolist() == sentencepiece.SentencePieceProcessor(model_file=path).encode(text)
+    assert not parity and plain
+
+    ours = PieceEncoder(PATH)
+    right = ours.tokenizer
+    ours.tokenizer = PieceEncoder(path).tokenizer  # another model's ids for every word
+    assert [parity for _, parity in ours.encode(["", "\ncat"])] == [True, False]
+    ours.known.clear()
+    ours.different.clear()
+    ours.tokenizer = right
+    ours.mapped = str.upper  # another normalised form
+    (ids, parity), = ours.encode(["\ncat"])
+    assert ids.tolist() == ours.peer.encode("\ncat") and not parity
+
+
 def test_ids_decode_as_the_tokenizer_decodes_them(tmp_path):
     rng = random.Random(7)
     for path in (PATH, unigram_model(tmp_path / "unigram.model")):
