@@ -13,6 +13,9 @@ carry into each block, and joins that back on (key, block) -- the same columns
 the first window is already partitioned by, so the big side is not shuffled
 again.
 
+Blocks are dealt over as many partitions as the rows fill (``task_count``), so
+that a task sorts about as many rows of a large table as of a small one.
+
 The block table has one row per (key, block) that holds rows, so its size is
 at most the row count and, for a hot key, the number of its blocks.
 """
@@ -34,11 +37,23 @@ DEFAULT_BLOCK_SPAN = 1 << 24
 # what gives the scan its parallelism.
 GLOBAL_BLOCK_SPAN = 1 << 20
 
+# Rows that one task of a scan sorts and holds, about.
+ROWS_PER_TASK = 1 << 19
+
 _BLK = "_scan_block"
 
 _RUNNING = ("sum", "count", "max", "min")
 
 
+def task_count(df: DataFrame) -> int:
+    """Partitions for a scan of ``df``: one per ``ROWS_PER_TASK`` rows, and enough for every core.
+
+    This counts the rows. A stated number of partitions is kept, whereas adaptive
+    execution would merge others until there are about as many as cores.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+
+
 def _block_of(col: Column, span: int) -> Column:
     # Never null, so a join on it infers no extra filter that would keep the
     # two uses of the same shuffle from being reused.
@@ -80,6 +95,7 @@ def keyed_scan(
     first: dict[str, Column] | None = None,
     exclusive: Sequence[str] = (),
     block_span: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ordered per-key columns to ``df``.
 
@@ -93,6 +109,7 @@ def keyed_scan(
     exclusive names from ``running`` that should cover earlier rows only.
     block_span width of a block of the first order column; by default
               ``DEFAULT_BLOCK_SPAN`` with keys and ``GLOBAL_BLOCK_SPAN`` without.
+    tasks     number of partitions to scan in; by default ``task_count(df)``.
     previous  name -> expr: ``expr`` on the key's previous row (null on the
               first row); ``_has_prev_<name>`` tells the two nulls apart.
     first     name -> expr: ``expr`` on the key's first row, null included.
@@ -108,8 +125,9 @@ def keyed_scan(
     # aggregate; several are compared as a struct.
     ordering = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
 
-    data = df.withColumn(_BLK, _block_of(F.col(order[0]), block_span))
     part = [*keys, _BLK]
+    rows = df.withColumn(_BLK, _block_of(F.col(order[0]), block_span))
+    data = rows.repartition(tasks or task_count(df), *part)
     w_rows = Window.partitionBy(*part).orderBy(*order)
 
     local_cols: dict[str, Column] = {}
@@ -132,8 +150,8 @@ def keyed_scan(
         block_aggs.append(F.max_by(expr, ordering).alias(f"_t_{name}"))
     for name, expr in first.items():
         block_aggs.append(F.min_by(expr, ordering).alias(f"_t_{name}"))
-    # Aggregating the windowed frame reuses its (key, block) partitioning.
-    blocks = data.groupBy(*part).agg(*block_aggs)
+    # From the rows as they come, so that each task combines its own before the shuffle.
+    blocks = rows.groupBy(*part).agg(*block_aggs)
 
     w_blocks = Window.partitionBy(*keys).orderBy(_BLK) if keys else Window.orderBy(_BLK)
     earlier = w_blocks.rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.operators import scan
 from rivulet.operators.scan import keyed_scan
 
 
@@ -102,3 +103,14 @@ def test_composite_order_blocks_on_first_column(spark):
         seen[w] = seen.get(w, 0) + 1
         want[(line, pos)] = seen[w]
     assert {(r.line, r.pos): r.n for r in got} == want
+
+
+def _partitions(df) -> int:
+    """Partitions of the result, after adaptive execution."""
+    return df.rdd.getNumPartitions()
+
+
+def test_scans_use_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
+    rows = spark.range(3000).selectExpr("id seq", "string(id % 50) id", "id t", "double(id % 7) v")
+    assert _partitions(keyed_scan(rows, ["id"], ["seq"], running={"n": ("count", F.lit(1))}, block_span=100)) == 30
