@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.scan import DEFAULT_BLOCK_SPAN, keyed_scan
+from rivulet.operators.scan import DEFAULT_BLOCK_SPAN, keyed_scan, task_count
 
 
 def jump_alert(
@@ -130,7 +130,7 @@ def _not_nan(*cols):
     return cond
 
 
-def clock_prev_and_run(rows: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+def clock_prev_and_run(rows: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN, tasks: int | None = None) -> DataFrame:
     """Add ``now``, ``prev`` and ``run`` to rows of ``id, seq, t, v`` in one pass.
 
     ``now`` is the key's largest ``t`` so far, ``prev`` the previous ``v``
@@ -146,7 +146,7 @@ def clock_prev_and_run(rows: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) ->
     # Never null, so the join infers no extra filter on one branch and the
     # window's shuffle is computed once and reused by the block table.
     blk = F.coalesce(F.floor(F.col("seq") / F.lit(block_span)).cast("long"), F.lit(-1))
-    data = rows.withColumn("_blk", blk)
+    data = rows.withColumn("_blk", blk).repartition(tasks or task_count(rows), "id", "_blk")
     w = Window.partitionBy("id", "_blk").orderBy("seq")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -191,7 +191,7 @@ def clock_prev_and_run(rows: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) ->
     )
 
 
-def latched_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+def latched_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BLOCK_SPAN, tasks: int | None = None) -> DataFrame:
     """Alerts of latched timers over rows of ``id, seq, now, v, prev``, without walking them one by one.
 
     A latched timer is either set or not, and each row is one of four functions of
@@ -217,6 +217,7 @@ def latched_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BLO
     # Within a block: turns so far, and the last fixing row with the turns up to it.
     # Each step reads the rows before it twice, so they are kept in between instead of being worked out again.
     data = rows.select("id", "seq", "now", block.alias("_blk"), (rise & from_zero).cast("long").alias("turn"), fixed.alias("fixed")).checkpoint()
+    data = data.repartition(tasks or task_count(data), "id", "_blk")
     data = data.withColumn("turned", F.sum("turn").over(upto))
     data = data.withColumn("last", F.max(F.when(F.col("fixed").isNotNull(), F.struct("seq", "fixed", "turned"))).over(upto))
 
@@ -238,7 +239,7 @@ def latched_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BLO
     return ended.where(F.coalesce(F.col("cleared") >= deadline, F.lit(True))).select("id", deadline.alias("alert_ms"))
 
 
-def rearming_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+def rearming_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BLOCK_SPAN, tasks: int | None = None) -> DataFrame:
     """Alerts of timers that re-arm, over rows of ``id, seq, now, v, prev``, without walking them one by one.
 
     A rise that finds no timer sets one. Whatever ends that timer also tells which
@@ -254,7 +255,7 @@ def rearming_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BL
 
     # Forward: number the rises of each id. One that follows no other rise finds no timer.
     events = keyed_scan(events, ["id"], ["seq"], running={"n": ("count", F.when(F.col("rise"), 1))},
-                        previous={"follows": F.col("rise")}, block_span=block_span)
+                        previous={"follows": F.col("rise")}, block_span=block_span, tasks=tasks)
     events = events.select((-F.col("seq")).alias("back"), "id", "now", "rise", "clears", "n",
                            (~F.coalesce("follows", F.lit(False))).alias("first")).checkpoint()
 
@@ -311,8 +312,8 @@ def rise_alert(
     rows = df.where(F.col(time_ms).isNotNull() & F.col(value).isNotNull()).select(
         F.col(key).alias("id"), F.col(order).alias("seq"), F.col(time_ms).alias("t"), F.col(value).alias("v")
     )
-    alerts = rearming_alerts if rearm else latched_alerts
-    return alerts(clock_prev_and_run(rows, block_span), delay_ms, block_span)
+    alerts, tasks = rearming_alerts if rearm else latched_alerts, task_count(rows)
+    return alerts(clock_prev_and_run(rows, block_span, tasks), delay_ms, block_span, tasks)
 
 
 def rise_timers(rows: DataFrame, delay_ms: int, rearm: bool, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.operators import scan
+from rivulet.operators import alerts, scan
 from rivulet.operators.scan import keyed_scan
 
 
@@ -114,3 +114,9 @@ def test_scans_use_more_tasks_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
     rows = spark.range(3000).selectExpr("id seq", "string(id % 50) id", "id t", "double(id % 7) v")
     assert _partitions(keyed_scan(rows, ["id"], ["seq"], running={"n": ("count", F.lit(1))}, block_span=100)) == 30
+
+
+def test_alert_clocks_use_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
+    rows = spark.range(3000).selectExpr("id seq", "string(id % 50) id", "id t", "double(id % 7) v")
+    assert _partitions(alerts.clock_prev_and_run(rows, 100)) == 30
