@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.scan import DEFAULT_BLOCK_SPAN, keyed_scan
+from rivulet.operators.scan import DEFAULT_BLOCK_SPAN, keyed_scan, task_count
 
 
 def window_start(t: Column, size_ms: int) -> Column:
@@ -104,6 +104,7 @@ def with_lateness(
     size_ms: int,
     bound_ms: int,
     block_span: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Flag rows that arrive after their window closed.
 
@@ -121,6 +122,7 @@ def with_lateness(
         running={"_max_before": ("max", F.col(time_ms))},
         exclusive=["_max_before"],
         block_span=block_span,
+        tasks=tasks,
     )
     scanned = with_tumbling_window(scanned, time_ms, size_ms)
     watermark = F.col("_max_before") - F.lit(bound_ms)
@@ -147,7 +149,10 @@ def late_drop_window_max(
     rows = df.where(F.col(time_ms).isNotNull() & F.col(value).isNotNull()).select(
         key, order, time_ms, value
     )
-    flagged = with_lateness(rows, order, time_ms, size_ms, bound_ms, block_span)
+    tasks = task_count(rows)
+    flagged = with_lateness(rows, order, time_ms, size_ms, bound_ms, block_span, tasks)
+    # Most windows hold a row or two, so there is one group for nearly every row: tasks grow in number, not in size.
+    flagged = flagged.repartition(tasks, key, "window_start_ms")
     kept = ~F.col("late")
     return flagged.groupBy(key, "window_start_ms", "window_end_ms").agg(
         F.max(F.when(kept, F.col(value))).alias("max_temperature"),

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.operators import alerts, scan
+from rivulet.operators import alerts, scan, windows
 from rivulet.operators.scan import keyed_scan
 
 
@@ -120,3 +120,9 @@ def test_alert_clocks_use_more_tasks_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
     rows = spark.range(3000).selectExpr("id seq", "string(id % 50) id", "id t", "double(id % 7) v")
     assert _partitions(alerts.clock_prev_and_run(rows, 100)) == 30
+
+
+def test_window_groups_use_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 100)
+    rows = spark.range(3000).selectExpr("id seq", "string(id % 50) id", "id * 1000 t", "double(id % 7) v")
+    assert _partitions(windows.late_drop_window_max(rows, "id", "seq", "t", "v", 8000, 1000, 100)) == 30
