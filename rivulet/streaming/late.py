@@ -70,6 +70,6 @@ def late_count_batches(out: str, state: str, size_ms: int = 8000, bound_ms: int
 
 def last_emitted(rows: DataFrame) -> DataFrame:
     """The row of the latest ``batch`` for each window."""
-    values = ["max_temperature", *COUNTS]
-    last = rows.groupBy("id", "window_start_ms", "window_end_ms").agg(F.max_by(F.struct(*values), "batch").alias("last"))
-    return last.select("id", "window_start_ms", "window_end_ms", *(f"last.{c}" for c in values))
+    # One value at a time: Spark hashes groups of plain numbers, but sorts all rows for a struct.
+    return rows.groupBy("id", "window_start_ms", "window_end_ms").agg(
+        *(F.max_by(c, "batch").alias(c) for c in ["max_temperature", *COUNTS]))

@@ -4,7 +4,7 @@ import pytest
 
 from rivulet.plans import result_sql
 from rivulet.streaming import queries as streamq
-from rivulet.streaming.late import late_count_batches
+from rivulet.streaming.late import last_emitted, late_count_batches
 from tests.compare import assert_same
 from tests.conftest import data_dir
 from tests.test_stream_edges import NOW, READINGS
@@ -26,3 +26,11 @@ def test_a_window_is_emitted_when_it_closes_and_again_when_a_reading_is_dropped(
             step(batch, batch_id)
         emitted.append([tuple(r)[1:] for r in spark.read.parquet(f"{scratch}/out/batch={batch_id}").collect()])
     assert emitted == [[], [(0, 8000, 25.0, 2, 0, 0)], [(0, 8000, 25.0, 2, 1, 0)], []]
+
+
+def test_last_rows_are_found_without_sorting_all_of_them(spark):
+    columns = "id string, window_start_ms long, window_end_ms long, max_temperature double, kept long, dropped long, out_of_order long, batch int"
+    last = last_emitted(spark.createDataFrame([("a", 0, 8000, 25.0, 2, 0, 0, 1), ("a", 0, 8000, None, 0, 3, 0, 2)], columns))
+    assert [tuple(r) for r in last.collect()] == [("a", 0, 8000, None, 0, 3, 0)]
+    plan = last._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
