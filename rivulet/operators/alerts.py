@@ -53,14 +53,10 @@ TIMER_SCHEMA = "id string, alert_ms long, fired boolean"
 READING, IDLE, PENDING, FIRED = range(4)
 
 
-def _alerts_frame(ids: list, alert_ms: list) -> pd.DataFrame:
-    return pd.DataFrame(
-        {"id": pd.Series(ids, dtype="string"), "alert_ms": pd.Series(alert_ms, dtype="int64")}
-    )
-
-
-def _timer_frame(key: str, deadline: int, fired: bool) -> pd.DataFrame:
-    return _alerts_frame([key], [deadline]).assign(fired=pd.Series([fired], dtype="boolean"))
+def _timer_frame(found: list[tuple[str, int, bool | None]]) -> pd.DataFrame:
+    ids, alert_ms, fired = zip(*found)
+    return pd.DataFrame({"id": pd.Series(ids, dtype="string"), "alert_ms": pd.Series(alert_ms, dtype="int64"),
+                         "fired": pd.Series(fired, dtype="boolean")})
 
 
 def _walk_runs(delay_ms: int, rearm: bool):
@@ -75,49 +71,46 @@ def _walk_runs(delay_ms: int, rearm: bool):
 
     A timer still set when its run ends is returned with its flag ``fired``;
     alerts have a null there. Only a key's last run can end so, because the
-    fall that ends any other clears the timer.
+    fall that ends any other clears the timer. What a batch of rows gives is
+    returned as one frame, however many keys end in it.
     """
 
     def walk(batches):
         cur_id, cur_run = None, None
         deadline, fired = None, False
         for pdf in batches:
-            ids = pdf["id"].to_numpy(dtype=object)
-            runs = pdf["run"].to_numpy(np.int64)
-            now = pdf["now"].to_numpy(np.int64)
             v = pdf["v"].to_numpy(np.float64)
             prev = pdf["prev"].to_numpy(np.float64)
             with np.errstate(invalid="ignore"):
                 rise = v > prev
                 clear = (v < prev) | (prev == 0.0)
-            kind, until = pdf["kind"].to_numpy(np.int64), pdf["until"].to_numpy(np.int64)
-            out_ids, out_ms = [], []
-            for i in range(len(v)):
-                if ids[i] != cur_id or runs[i] != cur_run:
+            found = []
+            # Plain lists: reading single values from arrays takes several times as long.
+            columns = [pdf[name].tolist() for name in ("id", "run", "now", "kind", "until")]
+            for key, run, now, kind, until, rises, clears in zip(*columns, rise.tolist(), clear.tolist()):
+                if run != cur_run or key != cur_id:
                     if deadline is not None:
-                        yield _timer_frame(cur_id, deadline, fired)
-                    cur_id, cur_run = ids[i], runs[i]
+                        found.append((cur_id, deadline, fired))
+                    cur_id, cur_run = key, run
                     deadline, fired = None, False
-                if kind[i] != READING:
-                    deadline, fired = (None if kind[i] == IDLE else int(until[i])), bool(kind[i] == FIRED)
+                if kind != READING:
+                    deadline, fired = (None if kind == IDLE else until), kind == FIRED
                     continue
-                if deadline is not None and not fired and deadline <= now[i]:
-                    out_ids.append(cur_id)
-                    out_ms.append(deadline)
+                if deadline is not None and not fired and deadline <= now:
+                    found.append((cur_id, deadline, None))
                     if rearm:
                         deadline = None
                     else:
                         fired = True
-                if rise[i] and deadline is None:
-                    deadline = int(now[i]) + delay_ms
+                if rises and deadline is None:
+                    deadline = now + delay_ms
                     fired = False
-                elif clear[i]:
+                elif clears:
                     deadline, fired = None, False
-            if out_ids:
-                alerts = _alerts_frame(out_ids, out_ms)
-                yield alerts.assign(fired=pd.Series([None] * len(alerts), dtype="boolean"))
+            if found:
+                yield _timer_frame(found)
         if deadline is not None:
-            yield _timer_frame(cur_id, deadline, fired)
+            yield _timer_frame([(cur_id, deadline, fired)])
 
     return walk
 
