@@ -1,27 +1,27 @@
 """Alignment of two tokenizers: which tokens of one cover the same bytes as which of the other.
 
-A text is cut into groups wherever a token of both tokenizers ends. The ends of
-each token list are keys of a dictionary that gives the token's place; the keys
-that both dictionaries have, in order, slice both lists into groups. Tokens of a
-group whose bytes overlap are linked. How many documents of the corpus hold a
-link says how well the two ids stand for each other.
+A text is cut into groups wherever a token of both tokenizers ends. Between two
+neighbouring ends of either tokenizer lies one token of each, and these two are
+linked, so the groups and links of thousands of words are found at once. How many
+documents of the corpus hold a link says how well the two ids stand for each other.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import accumulate, count, pairwise, product
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.bytepairs import PATTERN, stretches
+from rivulet.llm.bytepairs import PATTERN, TOGETHER, stretches
 from rivulet.llm.packing import _WS as WHITE
 from rivulet.llm.packing import _ranks as ids_by_bytes
 from rivulet.llm.pieces import BYTE, NORMAL, SPACE, Model
@@ -29,36 +29,47 @@ from rivulet.llm.tables import split_common, written
 from rivulet.sources.tables import read_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: Chunks of text whose groups a Python worker remembers; each takes about 500 bytes.
+#: Chunks of text whose groups a Python worker remembers; each takes about 220 bytes.
 REMEMBERED = 300_000
 ROWS = 256
 #: Marks that end a word where no piece joins them to one.
 MARKS = ".,;:!?#$%&*|\"()<>="
-#: Added to the size of a text that either tokenizer changes; sizes hold both numbers of tokens, 32 bits each.
-CHANGED = 1 << 64
+#: What stands behind an id in the text of groups: another id of its side, the other side, the next group, or nothing.
+BEHIND = (",", "|", ";", "")
 #: Appended to a piece model: don't put a space before what is encoded. Later fields of a protobuf message win.
 NO_PREFIX = b"\x1a\x02\x18\x00"
 
 
-def align_ids(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> tuple[list[tuple[list[int], list[int]]], list[tuple[int, int]]]:
-    """Groups and links of two id lists that cover the same bytes, given where each token ends."""
-    first, second = dict(zip(a_ends, count(1))), dict(zip(b_ends, count(1)))
-    groups, links = [], []
-    i = j = 0
-    for end in sorted(first.keys() & second.keys()):
-        k, m = first[end], second[end]
-        ours, theirs = a[i:k], b[j:m]
-        groups.append((ours, theirs))
-        if k - i == 1 or m - j == 1:  # one token faces all others
-            links += product(ours, theirs)
-        else:
-            x, y = i, j
-            while x < k and y < m:
-                links.append((a[x], b[y]))
-                mine, other = a_ends[x], b_ends[y]
-                x, y = x + (mine <= other), y + (other <= mine)
-        i, j = k, m
-    return groups, links
+def align_ids(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Links and groups of two id lists that cover the same bytes, given where each token ends.
+
+    Returns the links (the first id times 2**32 plus the second) and the byte where
+    each ends, then the ids of all groups in order, each group's first ids before its
+    second ones, and for each the place in ``BEHIND`` of what follows it.
+    """
+    in_a, in_b = np.zeros((2, a_ends.max(initial=0) + 1), bool)
+    in_a[a_ends], in_b[b_ends] = True, True
+    ends = np.flatnonzero(in_a | in_b)
+    in_a, in_b = in_a[ends], in_b[ends]
+    upto_a, upto_b, both = np.cumsum(in_a), np.cumsum(in_b), in_a & in_b
+    links = a[upto_a - in_a] << 32 | b[upto_b - in_b]
+    group = np.cumsum(both) - both
+    # An id moves back by the ids of the other side that are listed before it.
+    a_at = np.arange(len(a)) + np.r_[0, upto_b[both]][group[in_a]]
+    b_at = np.arange(len(b)) + upto_a[both][group[in_b]]
+    ids, behind = np.empty((2, len(a) + len(b)), np.int64)
+    ids[a_at], ids[b_at] = a, b
+    behind[a_at], behind[b_at] = both[in_a], both[in_b] * 2
+    return links, ends, ids, behind
+
+
+def join_rows(rows: pa.RecordBatch, counts: list[int]) -> pa.RecordBatch:
+    """Add up neighbouring rows of what is known of chunks: the first ``counts[0]`` rows become one, and so on."""
+    ends = np.r_[0, np.cumsum(counts)].astype(np.int32)
+    sums = [pa.array(np.diff(np.r_[0, np.cumsum(rows[name])][ends])) for name in ("changed", "n_a", "n_b")]
+    groups = pc.binary_join(pa.ListArray.from_arrays(ends, rows["groups"]), ";")
+    links = pa.ListArray.from_arrays(rows["links"].offsets.take(pa.array(ends)), rows["links"].values)
+    return pa.RecordBatch.from_arrays([*sums, groups, links], rows.schema.names)
 
 
 class Aligner:
@@ -79,12 +90,15 @@ class Aligner:
         special = {t.content for t in byte.get_added_tokens_decoder().values()}
         ranks = ids_by_bytes({t: i for t, i in byte.get_vocab().items() if t not in special})
         self.byte = tiktoken.Encoding("chunks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.byte_sizes = {i: len(token) for token, i in ranks.items()}
+        self.byte_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.byte_sizes[list(ranks.values())] = list(map(len, ranks))
         with open(piece_path, "rb") as file:
             data = file.read()
         model = Model(data)
         self.piece = sentencepiece.SentencePieceProcessor(model_proto=data + NO_PREFIX)
         self.piece_tokens = [bytes([int(p[1:-1], 16)]) if t == BYTE else p.replace(SPACE, " ").encode() for p, _, t in model.pieces]
+        self.piece_sizes = np.array(list(map(len, self.piece_tokens)))
+        self.names = pa.array([f"{i}{end}" for i in range(max(len(self.byte_sizes), len(self.piece_sizes))) for end in BEHIND])
         joined = {pair for p, _, t in model.pieces if t == NORMAL for pair in pairwise(p.replace(SPACE, " "))}
         # White space that some piece holds behind another character doesn't start a chunk; marks that no piece joins to a letter do.
         inner = {b for a, b in joined if b.isspace() and not a.isspace()}
@@ -96,39 +110,74 @@ class Aligner:
             whole = rf"[{WHITE}]*+[^{WHITE}]++(?:{stuck}[{WHITE}]*+[^{WHITE}]*+)*+|[{WHITE}]++"
             self.pattern = re.compile(rf"[{WHITE}]*+[^\W\d_]++(?=[ \n{re.escape(marks)}])|{whole}")
             self.break_after = re.compile(rf"[^{WHITE}](?=[{WHITE}])(?!{stuck})")
-        self.texts: dict[str, str] = {}
-        self.links: dict[str, bytes] = {}
-        self.sizes: dict[str, int] = {}
-
-    def _learn(self, chunks: list[str]) -> None:
-        """Remember each chunk's groups as text, its links, and its numbers of both kinds of tokens."""
-        sizes, pieces = self.byte_sizes, self.piece_tokens
-        for chunk, b in zip(chunks, self.piece.encode(chunks, num_threads=1), strict=True):
-            a, theirs = self.byte.encode_ordinary(chunk), [pieces[i] for i in b]
-            if b"".join(theirs) != chunk.encode():
-                self.texts[chunk], self.links[chunk], self.sizes[chunk] = "", b"", CHANGED
-                continue
-            groups, links = align_ids(a, b, list(accumulate([sizes[i] for i in a])), list(accumulate(map(len, theirs))))
-            self.texts[chunk] = ";".join([f"{x[0]}|{y[0]}" if len(x) == len(y) == 1 else f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups])
-            self.links[chunk] = array("q", [x << 32 | y for x, y in links]).tobytes()
-            self.sizes[chunk] = len(a) << 32 | len(b)
+        # A chunk that is looked up for the first time gets the next row of what is learned.
+        self.known: defaultdict[str, int] = defaultdict()
+        self.known.default_factory = self.known.__len__
+        self.learned = self._learn([])
+
+    def _learn(self, chunks: list[str]) -> pa.RecordBatch:
+        """Per chunk: whether the piece model changes it, its numbers of both kinds of tokens, its groups as text, and its links."""
+        a, b = [self.byte.encode_ordinary(chunk) for chunk in chunks], self.piece.encode(chunks, num_threads=1)
+        changed = [b"".join([self.piece_tokens[i] for i in ids]) != chunk.encode() for chunk, ids in zip(chunks, b, strict=True)]
+        for nth in np.flatnonzero(changed):
+            a[nth] = b[nth] = []
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(chunks)) for ids in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b))
+        a_ends = np.cumsum(self.byte_sizes[a])
+        links, link_ends, ids, behind = align_ids(a, b, a_ends, np.cumsum(self.piece_sizes[b]))
+        listed = np.r_[0, np.cumsum(n_a + n_b)]
+        behind[listed[1:][n_a > 0] - 1] = BEHIND.index("")
+        names = pa.ListArray.from_arrays(listed.astype(np.int32), self.names.take(pa.array(ids * len(BEHIND) + behind)))
+        bytes_upto = np.r_[0, a_ends][np.r_[0, np.cumsum(n_a)]]
+        held = pa.ListArray.from_arrays(np.searchsorted(link_ends, bytes_upto, "right").astype(np.int32), links)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.array(changed, np.int64)), pa.array(n_a), pa.array(n_b), pc.binary_join(names, ""), held], ["changed", "n_a", "n_b", "groups", "links"])
+
+    def _find(self, lists: list[list[str]]) -> pa.RecordBatch:
+        """What is known of each list of chunks, after learning the new ones together."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+            self.learned = self._learn([])
+        rows = np.fromiter(map(self.known.__getitem__, chain.from_iterable(lists)), np.int64)
+        if new := list(islice(reversed(self.known), len(self.known) - len(self.learned))):
+            self.learned = pa.concat_batches([self.learned, self._learn(new[::-1])])
+        return join_rows(self.learned.take(pa.array(rows)), list(map(len, lists)))
+
+    def align_all(self, texts: Iterable[str]) -> Iterator[tuple[int, int, str, np.ndarray, np.ndarray]]:
+        """Per text: numbers of tokens of both kinds, the groups as text, and the different links with how often each occurs."""
+        held: list[list[str]] = []
+        found: list[pa.RecordBatch] = []
+        parts: list[int] = []
+        size = 0
+
+        def finished() -> Iterator[tuple[int, int, str, np.ndarray, np.ndarray]]:
+            rows = join_rows(pa.concat_batches([*found, self._find(held)]), parts)
+            links = rows["links"].values.to_numpy()
+            for changed, n_a, n_b, groups, (low, high) in zip(*(rows[i].to_pylist() for i in range(4)), pairwise(rows["links"].offsets.to_pylist()), strict=True):
+                if changed:
+                    n_a, n_b, groups, high = 0, 0, "", low
+                yield n_a, n_b, groups, *np.unique(links[low:high], return_counts=True)
+            for done in (held, found, parts):
+                done.clear()
+
+        for text in texts:
+            parts.append(0)
+            for chunks in stretches(f" {text}" if text else "", self.pattern, self.break_after):
+                held.append(chunks)
+                parts[-1] += 1
+                size += min(len(text), TOGETHER)
+                if size >= TOGETHER:
+                    found.append(self._find(held))
+                    held.clear()
+                    size = 0
+            if found:
+                yield from finished()
+                size = 0
+        yield from finished()
 
     def align(self, text: str) -> tuple[int, int, str, np.ndarray, np.ndarray]:
-        """Numbers of tokens of both kinds, the groups as text, and the different links with how often each occurs."""
-        size, texts, found = 0, [], []
-        for chunks in stretches(f" {text}" if text else "", self.pattern, self.break_after):
-            if len(self.sizes) > REMEMBERED:
-                for known in (self.texts, self.links, self.sizes):
-                    known.clear()
-            if new := {chunk for chunk in chunks if chunk not in self.sizes}:
-                self._learn(list(new))
-            size += sum(map(self.sizes.__getitem__, chunks))
-            texts.append(";".join(map(self.texts.__getitem__, chunks)))
-            found.append(b"".join(map(self.links.__getitem__, chunks)))
-        if size >= CHANGED:
-            size, texts, found = 0, [], []
-        links, times = np.unique(np.frombuffer(b"".join(found), np.int64), return_counts=True)
-        return size >> 32, size & 0xFFFFFFFF, ";".join(texts), links, times
+        """The same of one text."""
+        return next(self.align_all([text]))
 
 
 @cache
@@ -154,7 +203,7 @@ def align(docs: DataFrame, byte_path: str, piece_path: str, keep: list[str], tex
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                n_a, n_b, texts, found, times = zip(*(work.align(text.as_py() or "") for text in part.column(1)), strict=True)
+                n_a, n_b, texts, found, times = zip(*work.align_all(text.as_py() or "" for text in part.column(1)), strict=True)
                 ends = pa.array(np.r_[0, np.cumsum([len(x) for x in found])], pa.int32())
                 links = pa.StructArray.from_arrays([np.concatenate(found), np.concatenate(times).astype(np.int32)], fields=list(link))
                 columns = [part.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(texts), pa.ListArray.from_arrays(ends, links)]

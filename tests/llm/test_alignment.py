@@ -72,6 +72,27 @@ def test_stretches_and_forgetting_change_nothing(monkeypatch):
     assert [(groups, n) for n, _, groups, *_ in found] == expected
 
 
+def test_new_chunks_of_many_texts_are_learned_together(monkeypatch):
+    texts = [t or "" for t in TEXTS] + made_texts(4, 60) + ["the cat. " * 5 + "▁ " + "sat; " * 5, "", "the end"]
+    expected = [(len(a), len(b), groups, pairs) for a, b, groups, pairs in whole_texts(texts)]
+    work, learned = alignment.Aligner(BYTE_PATH, PIECE_PATH), []
+    learn = work._learn
+    monkeypatch.setattr(work, "_learn", lambda chunks: learned.append(chunks) or learn(chunks))
+
+    def check():
+        for (n_a, n_b, groups, links, times), (*wanted, pairs) in zip(work.align_all(texts), expected, strict=True):
+            assert [n_a, n_b, groups] == wanted
+            assert pairs is None or dict(zip(links.tolist(), times.tolist(), strict=True)) == Counter(x << 32 | y for x, y in pairs)
+
+    check()
+    assert len(learned) == 1 and len(set(learned[0])) == len(learned[0])
+    for module in (alignment, bytepairs):  # texts are worked out piece by piece
+        monkeypatch.setattr(module, "TOGETHER", 7)
+    check()
+    monkeypatch.setattr(alignment, "REMEMBERED", 3)
+    check()
+
+
 def test_counts_over_all_documents(spark, scratch, monkeypatch):
     texts = [t for t in TEXTS if not t or len(t) < 2000] + made_texts(3, 80) + ["the cat"] * 30
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).write.parquet(f"{scratch}/documents.parquet")
