Streamed late counts: read each micro-batch and its window state less often

Symptom: stream_window_max_late_counts read every micro-batch five times and the windows kept from earlier batches up to three times.
Evidence: over 3.5 million readings it read 34.3 million rows and shuffled 592 MB. Separate passes found the end of input, the largest time and the row count, and three joins compared old and new windows.
Fix: one pass now answers all questions about the batch. Buckets that a batch touches are read once, merged with the new counts in one grouping, and written back as a whole. Windows whose start or end doesn't fit 64 bits now keep the counts of earlier batches, as in window_late_drop.
Effect: at 1 GB of input CPU 1642 -> 1323 s, shuffle 5.60 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 10.75 -> 6.90 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 1845 -> 336 MB; at 6 GB of input CPU 7622 -> 6035 s, shuffle 33.95 -> 32.87 GB, spill 6.52 -> 7.45 GB, read 74.86 -> 44.58 GB, longest task 47 -> 39 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1450 -> 1142 s, shuffle 4.93 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 9.72 -> 6.28 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 1409 -> 336 MB.

@@ -45,13 +45,14 @@ _BLK = "_scan_block"
 _RUNNING = ("sum", "count", "max", "min")
 
 
-def task_count(df: DataFrame) -> int:
+def task_count(df: DataFrame, rows: int | None = None) -> int:
     """Partitions for a scan of ``df``: one per ``ROWS_PER_TASK`` rows, and enough for every core.
 
-    This counts the rows. A stated number of partitions is kept, whereas adaptive
+    This counts the rows, unless their number is given as ``rows``. A stated number of partitions is kept, whereas adaptive
     execution would merge others until there are about as many as cores.
     """
-    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    rows = df.count() if rows is None else rows
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
 
 
 def _block_of(col: Column, span: int) -> Column:

@@ -140,16 +140,18 @@ def late_drop_window_max(
     size_ms: int,
     bound_ms: int,
     block_span: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Window maximum with late rows dropped, and counts of what happened.
 
     One row per (key, window) that received a row: the maximum over kept rows
     (null if none was kept), and the kept, dropped and out-of-order counts.
+    ``tasks`` is the number of partitions to work in, by default ``task_count`` of the rows.
     """
     rows = df.where(F.col(time_ms).isNotNull() & F.col(value).isNotNull()).select(
         key, order, time_ms, value
     )
-    tasks = task_count(rows)
+    tasks = tasks or task_count(rows)
     flagged = with_lateness(rows, order, time_ms, size_ms, bound_ms, block_span, tasks)
     # Most windows hold a row or two, so there is one group for nearly every row: tasks grow in number, not in size.
     flagged = flagged.repartition(tasks, key, "window_start_ms")

@@ -49,17 +49,23 @@ class BucketTable:
         last = spark.read.parquet(f"{self.folder}/versions").agg(F.max("batch")).first()[0]
         return self.read(spark, last + 1)
 
-    def write(self, changed: DataFrame, batch_id: int) -> None:
-        """Put rows in the place of those with the same keys; ``changed`` has at most one row per key."""
+    def write(self, changed: DataFrame, batch_id: int, whole: set[int] | None = None) -> None:
+        """Put rows in the place of those with the same keys; ``changed`` has at most one row per key.
+
+        With ``whole``, ``changed`` holds all rows of these buckets and no others, so nothing is read to complete them.
+        """
         spark = changed.sparkSession
-        changed = changed.select(*self.schema.names).withColumn("bucket", self.bucket.cast("long")).persist()
-        touched = {r.bucket for r in changed.select("bucket").distinct().collect()}
+        changed = changed.select(*self.schema.names).withColumn("bucket", self.bucket.cast("long"))
         before = self.versions(spark, batch_id)
-        if touched:
+        rows, touched = changed, whole
+        if whole is None:
+            changed.persist()
+            touched = {r.bucket for r in changed.select("bucket").distinct().collect()}
             old = self._rows(spark, {b: v for b, v in before.items() if b in touched})
             kept = old.join(changed, [old[k].eqNullSafe(changed[k]) for k in self.keys], "left_anti")
-            rows = kept.withColumn("bucket", self.bucket.cast("long")).unionByName(changed).repartition("bucket")
-            rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder}/rows/batch={batch_id}")
+            rows = kept.withColumn("bucket", self.bucket.cast("long")).unionByName(changed)
+        if touched:
+            rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder}/rows/batch={batch_id}")
         changed.unpersist()
         now = before | dict.fromkeys(touched, batch_id)
         _write_batch(spark.createDataFrame(list(now.items()), "bucket long, version long").coalesce(1), f"{self.folder}/versions", batch_id)

@@ -54,3 +54,15 @@ def assert_same(spark_df, sql: str, folder: str, columns: list[str] | None = Non
             f"{len(got)} rows vs {len(want)} expected; extra {extra}; missing {missing}"
         )
     return len(got)
+
+
+def counting_reads(df):
+    """``df``, and an accumulator of how many rows are read from it over all passes."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read
