Re-arming rise alerts: work out clocks once and follow only rises that set timers

Symptom: rise_alert_rearming shuffled about twelve times as much as it read, and sorted all readings twice over.
Evidence: over 3.5 million readings (43 MB) it shuffled 526 MB. The scan that numbers the rises worked out every sensor's clock a second time, and each doubling step joined all rises reached so far, twice.
Fix: rows with their clock are kept on disk for the scan that reads them twice. Falls that find no timer are left out, and each doubling step goes on only with rises that have a hop of that length.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1327 -> 1098 s, shuffle 5.73 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 1.49 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 6765 -> 4014 s, shuffle 35.08 -> 21.34 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 8.81 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 1347 -> 1133 s, shuffle 5.30 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.36 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -244,13 +245,17 @@ def rearming_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BL
     known = _not_nan(F.col("v"), F.col("prev"))
     rise = known & (F.col("v") > F.col("prev"))
     clears = (known & (F.col("v") < F.col("prev"))) | (F.col("prev") == 0.0)
-    events = rows.select("id", "seq", "now", rise.alias("rise"), clears.alias("clears")).where("rise or clears")
+    # A scan reads its rows twice. They are kept on disk for it, so that clocks and previous values are worked out once.
+    changes = rows.select("id", "seq", "now", rise.alias("rise"), clears.alias("clears")).where("rise or clears").persist(StorageLevel.DISK_ONLY)
 
     # Forward: number the rises of each id. One that follows no other rise finds no timer.
-    events = keyed_scan(events, ["id"], ["seq"], running={"n": ("count", F.when(F.col("rise"), 1))},
+    events = keyed_scan(changes, ["id"], ["seq"], running={"n": ("count", F.when(F.col("rise"), 1))},
                         previous={"follows": F.col("rise")}, block_span=block_span, tasks=tasks)
     events = events.select((-F.col("seq")).alias("back"), "id", "now", "rise", "clears", "n",
-                           (~F.coalesce("follows", F.lit(False))).alias("first")).checkpoint()
+                           (~F.coalesce("follows", F.lit(False))).alias("first"))
+    # A fall that follows no rise finds no timer to clear.
+    events = events.where("rise or not first").checkpoint()
+    changes.unpersist()
 
     # Backward: the next reading that clears a timer, and the last rise before no timer can be left.
     ended = keyed_scan(
@@ -264,22 +269,26 @@ def rearming_alerts(rows: DataFrame, delay_ms: int, block_span: int = DEFAULT_BL
 
     # A timer that fires is followed by the first rise at or after its deadline: search each deadline in the id's clock.
     clock = rises.groupBy("id", F.col("now").alias("at")).agg(F.max("n").alias("passed")).withColumn("kind", F.lit(1))
-    sought = rises.where("fires and n < last").select("id", F.col("alert_ms").alias("at"), "n", "last", F.lit(0).alias("kind"))
+    sought = rises.where("fires and n < last").select("id", F.col("alert_ms").alias("at"), "n", "first", "last", F.lit(0).alias("kind"))
+    # There is at most one of each for a rise, so they needn't be counted.
     found = keyed_scan(clock.unionByName(sought, allowMissingColumns=True), ["id"], ["at", "kind"],
-                       running={"before": ("max", F.col("passed"))}, block_span=block_span)
-    to_next = found.where("kind = 0").select("id", "n", (F.greatest("before", "n") + 1).alias("next"), "last").unionByName(
-        rises.where("not fires").select("id", "n", (F.col("cleared") + 1).alias("next"), "last"))
-    hops = to_next.where("next <= last").select("id", "n", "next").checkpoint()
-
-    reached = rises.where("first").select("id", "n")
-    others = reached.limit(0)
+                       running={"before": ("max", F.col("passed"))}, block_span=block_span, tasks=task_count(rises, 2 * rises.count()))
+    to_next = found.where("kind = 0").select("id", "n", "first", (F.greatest("before", "n") + 1).alias("next"), "last").unionByName(
+        rises.where("not fires").select("id", "n", "first", (F.col("cleared") + 1).alias("next"), "last"))
+    hops = to_next.where("next <= last").select("id", "n", "first", "next").checkpoint()
+
+    # Hops from rises that set timers. One without a hop of this length has no longer one either, so only these go on.
+    taken = hops.where("first").select("id", "n", "next")
+    others = taken.select("id", F.col("next").alias("n"))
     while not hops.isEmpty():
-        more = reached.join(hops, ["id", "n"]).select("id", F.col("next").alias("n"))
-        others, reached = others.unionByName(more).checkpoint(), reached.unionByName(more).checkpoint()
         onward = hops.select("id", F.col("n").alias("next"), F.col("next").alias("then"))
         hops = hops.join(onward, ["id", "next"]).select("id", "n", F.col("then").alias("next")).checkpoint()
+        reached = taken.select("id", "n").unionByName(taken.select("id", F.col("next").alias("n")))
+        taken = reached.join(hops, ["id", "n"]).select("id", "n", "next").checkpoint()
+        others = others.unionByName(taken.select("id", F.col("next").alias("n")))
     fired = rises.where("fires")
-    return fired.where("first").unionByName(fired.join(others, ["id", "n"], "left_semi").select(fired.columns)).select("id", "alert_ms")
+    later = fired.where("not first").join(others, ["id", "n"], "left_semi")
+    return fired.where("first").select("id", "alert_ms").unionByName(later.select("id", "alert_ms"))
 
 
 def rise_alert(
