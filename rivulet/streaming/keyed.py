@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators import alerts
-from rivulet.operators.scan import keyed_scan
+from rivulet.operators.scan import keyed_scan, task_count
 from rivulet.operators.tables import count_changes
 from rivulet.operators.windows import with_sliding_windows
 from rivulet.streaming.buckets import BucketTable
@@ -146,8 +146,12 @@ def _count_batches(emit: Emit, state: str, columns: list[Column], result_of: Cal
     """``result_of`` rows with their key's running count ``_c``; the row carried for a key weighs as much as all its earlier rows."""
 
     def handle(rows: DataFrame, new: Column, ends: bool, write: Write, keep: Write) -> None:
-        write(result_of(keyed_scan(rows, ["id"], ["seq"], running={"_c": ("sum", F.col("n"))}).where(new)))
-        keep(rows.groupBy("id").agg(F.sum("n").alias("n")))
+        # One row per key gives the counts to carry on and, added up, the number of rows to scan.
+        totals = rows.groupBy("id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows")).persist()
+        tasks = task_count(rows, totals.agg(F.sum("rows")).first()[0] or 0)
+        write(result_of(keyed_scan(rows, ["id"], ["seq"], running={"_c": ("sum", F.col("n"))}, tasks=tasks).where(new)))
+        keep(totals.select("id", "n"))
+        totals.unpersist()
 
     return _resumed(emit, state, [F.lit(1).cast("long").alias("n"), *columns], handle)
 
